@@ -37,9 +37,9 @@ from collections.abc import Callable, Mapping
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import LongType, StructField, StructType
 
-from runlens.schemas import HISTORY_TABLES, MART_SCHEMAS, REFRESH_LOG, SNAPSHOTS
+from runlens.schemas import HISTORY_TABLES, MART_SCHEMAS, POLLS, REFRESH_LOG, SNAPSHOTS
 
 COMMITS_SCHEMA = "version string, committed_at timestamp_ntz, table_name string, row_count bigint"
 GENERATIONS_SCHEMA = "generation string, created_at timestamp_ntz, reason string"
@@ -224,6 +224,31 @@ class SnapshotStore:
         gen = generation or self.current_generation()
         _replace_partitions(rows.select(*REFRESH_LOG.fieldNames()), self._path(gen, "refresh_log"))
 
+    # The stream's journal of received poll rows lives beside the generations:
+    # it is the stream's input, not a table readers query.
+
+    @property
+    def received_path(self) -> str:
+        return f"{self.root}/received"
+
+    def write_received(self, polls: DataFrame, batch_id: int) -> None:
+        """Journal one micro-batch of poll rows; a replay replaces its own partitions."""
+        rows = polls.select(*POLLS.fieldNames()).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+        _replace_partitions(rows, self.received_path, ("refresh_key", "batch_id"))
+
+    def received(self, keys: list[int] | None = None) -> DataFrame:
+        """Journaled poll rows, with the micro-batch that brought each.
+
+        With ``keys`` only those refresh keys' folders are listed and read,
+        so a batch's cost does not grow with the length of the journal.
+        """
+        schema = StructType([*POLLS.fields, StructField("batch_id", LongType(), True)])
+        if keys is None:
+            return read_or_empty(self.spark, self.received_path, schema).select(*POLLS.fieldNames(), "batch_id")
+        paths = [f"{self.received_path}/refresh_key={int(k)}" for k in keys]
+        rows = self.spark.read.option("basePath", self.received_path).schema(schema).parquet(*paths)
+        return rows.select(*POLLS.fieldNames(), "batch_id")
+
     def replace_all(self, snapshots: DataFrame, refresh_log: DataFrame, reason: str) -> str:
         """Write a whole new generation, then publish it as the current one."""
         gen = new_version_id()
@@ -232,14 +257,14 @@ class SnapshotStore:
         return self._publish_generation(reason, gen)
 
 
-def _replace_partitions(rows: DataFrame, path: str) -> None:
-    # One task per refresh key writes that key's rows, so each refresh is one
-    # file rather than one file per upstream task.
+def _replace_partitions(rows: DataFrame, path: str, by: tuple[str, ...] = ("refresh_key",)) -> None:
+    # One task per partition writes that partition's rows, so each refresh is
+    # one file rather than one file per upstream task.
     (
-        rows.repartition("refresh_key")
+        rows.repartition(*by)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("refresh_key")
+        .partitionBy(*by)
         .parquet(path)
     )
 

@@ -11,14 +11,19 @@ Why this survives restarts and bad deliveries:
 * The file source and the checkpoint record which files each batch read, so
   a restarted query resumes after the last committed batch and replays an
   unfinished one with the same files.
-* Writes replace the partitions of the keys they carry, so a replayed batch
-  or a poll delivered twice rewrites identical rows instead of adding them.
+* Every batch is first journaled under its own ``(refresh_key, batch_id)``
+  partitions, and the snapshot of each key it touches is recomputed from all
+  rows journaled for that key. A poll split over files, or delivered twice,
+  therefore still gives the snapshot of the whole poll, copies counted once.
+* Writes replace the partitions they carry, so a replayed batch rewrites
+  identical rows instead of adding them.
 * A poll that lands late is stored under its own, lower key; the board shows
   the largest logged key, so it never displaces a newer poll.
 * The log row comes from the poll itself, not from its running jobs, so a
   poll in which nothing runs still logs a refresh and empties the board.
 
-There is no cross-batch state: each poll stands alone, as a refresh does.
+The only state carried across batches is the journal; each poll's snapshot
+depends on that poll's rows alone, as a refresh does.
 """
 
 from __future__ import annotations
@@ -32,21 +37,32 @@ from runlens.sources.landing import stream_landed_polls
 
 
 def refresh_batch(history: HistoryStore, live: SnapshotStore, excluded: DataFrame):
-    """The ``foreachBatch`` function: store the snapshots and log rows of one batch."""
+    """The ``foreachBatch`` function: store the snapshots and log rows of one batch.
+
+    The batch's rows are journaled first. The snapshots of the refresh keys
+    the batch touched are then recomputed from every row journaled for those
+    keys, so a poll split over several files or batches, or delivered again
+    later, still yields the snapshot of the whole poll.
+    """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        del batch_id  # replays are harmless: writes replace their own partitions
         polls = batch.persist()
         try:
-            version = history.current_version()
-            step_b = history.read("step_baselines", version)
-            job_b = history.read("job_baselines", version)
-            generation = live.current_generation()
-            snapshots, log = snapshots_from_polls(polls, excluded, step_b, job_b)
-            live.write_snapshots(snapshots, generation)
-            live.write_log(log, generation)
+            live.write_received(polls, batch_id)
+            # The keys of one micro-batch: at most a few polls, bounded by the trigger size.
+            keys = [r["refresh_key"] for r in polls.select("refresh_key").distinct().collect()]
         finally:
             polls.unpersist()
+        if not keys:
+            return
+        version = history.current_version()
+        step_b = history.read("step_baselines", version)
+        job_b = history.read("job_baselines", version)
+        generation = live.current_generation()
+        touched = live.received(keys).drop("batch_id")
+        snapshots, log = snapshots_from_polls(touched, excluded, step_b, job_b)
+        live.write_snapshots(snapshots, generation)
+        live.write_log(log, generation)
 
     return handle
 
