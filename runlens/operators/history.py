@@ -184,30 +184,71 @@ def job_baselines(runs: DataFrame, complete: DataFrame) -> DataFrame:
     )
 
 
+class HistoryFrames:
+    """The six history tables over the landed inputs, each built on first use.
+
+    Only the tables a caller touches are planned. ``materialize`` is applied
+    to the tables that several others are built from (the catalog, runs and
+    step runs), so each is computed once; pass e.g. ``DataFrame.checkpoint``
+    to cut their lineage in the shared checkpoint folder. The log is decoded
+    once; each consumer filters it, so the status and step filters reach
+    the Parquet scan, and copies are dropped inside the partitioning each
+    consumer needs anyway.
+    """
+
+    def __init__(self, jobs: DataFrame, job_steps: DataFrame, job_history: DataFrame, *,
+                 bucket_seconds: int = DEFAULT_BUCKET_SECONDS, materialize=None):
+        self._jobs, self._steps, self._history = jobs, job_steps, job_history
+        self._bucket = bucket_seconds
+        self._materialize = materialize or (lambda df: df)
+        self._built: dict[str, DataFrame] = {}
+
+    def _get(self, name: str, build) -> DataFrame:
+        if name not in self._built:
+            self._built[name] = build()
+        return self._built[name]
+
+    @property
+    def log(self) -> DataFrame:
+        return self._get("log", lambda: decode_history(self._history))
+
+    @property
+    def job_catalog(self) -> DataFrame:
+        return self._get("job_catalog", lambda: self._materialize(job_catalog(self._jobs, self._steps)))
+
+    @property
+    def job_runs(self) -> DataFrame:
+        return self._get("job_runs", lambda: self._materialize(
+            job_runs(self.log, self.job_catalog, bucket_seconds=self._bucket)))
+
+    @property
+    def step_runs(self) -> DataFrame:
+        return self._get("step_runs", lambda: self._materialize(
+            step_runs(self.log, self.job_runs, bucket_seconds=self._bucket)))
+
+    @property
+    def complete_runs(self) -> DataFrame:
+        return self._get("complete_runs", lambda: complete_runs(self.step_runs, self.job_catalog))
+
+    @property
+    def step_baselines(self) -> DataFrame:
+        return self._get("step_baselines", lambda: step_baselines(self.step_runs, self.complete_runs))
+
+    @property
+    def job_baselines(self) -> DataFrame:
+        return self._get("job_baselines", lambda: job_baselines(self.job_runs, self.complete_runs))
+
+    def __getitem__(self, name: str) -> DataFrame:
+        return getattr(self, name)
+
+
 def history_tables(
     jobs: DataFrame,
     job_steps: DataFrame,
     job_history: DataFrame,
     *,
     bucket_seconds: int = DEFAULT_BUCKET_SECONDS,
-) -> dict[str, DataFrame]:
-    """The six history tables as lazy frames over the landed inputs.
-
-    The log is decoded once; each consumer filters it, so the status and step
-    filters reach the Parquet scan, and copies are dropped inside the
-    partitioning each consumer needs anyway.
-    """
-    log = decode_history(job_history)
-    catalog = job_catalog(jobs, job_steps)
-    runs = job_runs(log, catalog, bucket_seconds=bucket_seconds)
-    steps = step_runs(log, runs, bucket_seconds=bucket_seconds)
-    complete = complete_runs(steps, catalog)
-    return {
-        "job_catalog": catalog,
-        "job_runs": runs,
-        "step_runs": steps,
-        "complete_runs": complete,
-        "step_baselines": step_baselines(steps, complete),
-        "job_baselines": job_baselines(runs, complete),
-    }
-
+    materialize=None,
+) -> HistoryFrames:
+    """The six history tables as lazy frames over the landed inputs."""
+    return HistoryFrames(jobs, job_steps, job_history, bucket_seconds=bucket_seconds, materialize=materialize)

@@ -74,7 +74,11 @@ def number_by_time(
     order = [F.col(time_col), *_cols(tie_breakers)]
     local = rows.withColumn("_local", F.row_number().over(Window.partitionBy(key, BUCKET).orderBy(*order)))
 
-    counts = rows.groupBy(key, BUCKET).agg(F.count(F.lit(1)).alias("_n"))
+    # The counts come from the numbered rows, already partitioned by (key,
+    # bucket), so they need no shuffle; and since filters that later joins
+    # infer cannot pass the window, both branches keep the same shuffle
+    # below it, which Spark then runs once.
+    counts = local.groupBy(key, BUCKET).agg(F.max("_local").alias("_n"))
     if dimension is not None:
         counts = counts.join(dimension, key)
     earlier = Window.partitionBy(key).orderBy(BUCKET).rowsBetween(Window.unboundedPreceding, -1)

@@ -48,9 +48,14 @@ SAMPLE_POLL_KEY = 70303
 # ------------------------------------------------------------------ helpers
 
 
-def _history(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
+def _checkpointed(df: DataFrame) -> DataFrame:
+    """Write a shared intermediate table once to the checkpoint folder and read it back."""
+    return df.checkpoint(eager=True)
+
+
+def _history(spark: SparkSession, source_dir: str) -> H.HistoryFrames:
     src = read_sources(spark, source_dir, ["jobs", "job_steps", "job_history"])
-    return H.history_tables(src["jobs"], src["job_steps"], src["job_history"])
+    return H.history_tables(src["jobs"], src["job_steps"], src["job_history"], materialize=_checkpointed)
 
 
 def _normalized(spark: SparkSession, source_dir: str) -> DataFrame:

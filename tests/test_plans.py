@@ -2,17 +2,34 @@
 
 from __future__ import annotations
 
-from runlens import reports as R
+import pytest
 
+from runlens.operators import diagnostics as D
+from runlens.operators import history as H
+from runlens.sources.tables import read_sources
 
-def _plan(df) -> str:
+
+@pytest.fixture(scope="module")
+def lazy(spark, small_dir):
+    src = read_sources(spark, small_dir, ["jobs", "job_steps", "job_history"])
+    return H.history_tables(src["jobs"], src["job_steps"], src["job_history"])
+
+
+def _executed(df) -> str:
     df.collect()  # the adaptive plan is final only after execution
     return df._jdf.queryExecution().executedPlan().toString()
 
 
-def test_history_runs_without_python_or_cartesian_joins(spark, small_dir):
-    for name in ("job_runs", "step_runs", "step_baselines", "unmatched_steps", "shared_step_starts"):
-        plan = _plan(getattr(R, name)(spark, small_dir))
+def test_history_runs_without_python_or_cartesian_joins(lazy):
+    frames = {
+        "job_runs": lazy.job_runs,
+        "step_runs": lazy.step_runs,
+        "step_baselines": lazy.step_baselines,
+        "unmatched_steps": D.unmatched_steps(lazy.log, lazy.job_catalog, lazy.job_runs),
+        "shared_step_starts": D.shared_step_starts(lazy.log, lazy.job_runs),
+    }
+    for name, df in frames.items():
+        plan = _executed(df)
         for bad in ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin"):
             assert bad not in plan, (name, bad)
 
@@ -20,7 +37,10 @@ def test_history_runs_without_python_or_cartesian_joins(spark, small_dir):
 def test_status_and_step_filters_reach_the_parquet_scan(spark, small_dir):
     spark.conf.set("spark.sql.maxMetadataStringLength", "10000")
     try:
-        plan = R.job_runs(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
+        # A fresh frame: a scan's description is rendered once and then kept.
+        src = read_sources(spark, small_dir, ["jobs", "job_steps", "job_history"])
+        runs = H.history_tables(src["jobs"], src["job_steps"], src["job_history"]).job_runs
+        plan = runs._jdf.queryExecution().executedPlan().toString()
     finally:
         spark.conf.unset("spark.sql.maxMetadataStringLength")
     scans = [line for line in plan.splitlines() if "job_history.parquet" in line]
@@ -28,12 +48,12 @@ def test_status_and_step_filters_reach_the_parquet_scan(spark, small_dir):
     assert all("EqualTo(step_id,0)" in line and "EqualTo(run_status,1)" in line for line in scans)
 
 
-def test_log_scan_reads_only_needed_columns(spark, small_dir):
-    plan = R.job_runs(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
+def test_log_scan_reads_only_needed_columns(lazy):
+    plan = lazy.job_runs._jdf.queryExecution().executedPlan().toString()
     scans = [line for line in plan.splitlines() if "job_history.parquet" in line]
     assert scans and all("message" not in line and "sql_severity" not in line for line in scans)
 
 
-def test_the_run_numbering_shuffle_is_shared(spark, small_dir):
-    plan = _plan(R.job_runs(spark, small_dir))
-    assert "ReusedExchange" in plan or plan.count("job_history.parquet") == 1
+def test_the_run_numbering_shuffle_runs_once(lazy):
+    plan = _executed(lazy.job_runs)
+    assert plan.count("job_history.parquet") == 1 or "ReusedExchange" in plan
