@@ -102,6 +102,9 @@ def round_to_minute(ts: ColumnOrName) -> Column:
     return from_epoch_seconds(secs - secs % 60)
 
 
-def time_bucket(ts: ColumnOrName, width_seconds: int) -> Column:
-    """Index of the ``width_seconds``-wide slot of time that holds ``ts``."""
+def time_bucket(ts: ColumnOrName, width_seconds: int | Column) -> Column:
+    """Index of the ``width_seconds``-wide slot of time that holds ``ts``.
+
+    The width may be a column, so each key can use its own.
+    """
     return idiv(epoch_seconds(ts), width_seconds)

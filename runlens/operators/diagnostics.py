@@ -14,8 +14,6 @@ from pyspark.sql import functions as F
 from runlens.functions.ids import canon_id
 from runlens.functions.timecodec import idiv, second_boundaries
 from runlens.operators import history as H
-from runlens.operators.intervals import BUCKET, DEFAULT_BUCKET_SECONDS, bucketed, point_in_interval_join
-from runlens.functions.timecodec import time_bucket
 
 FAILED, SUCCEEDED, RETRY, CANCELLED = 0, 1, 2, 3
 
@@ -161,49 +159,27 @@ def _successful_steps(log: DataFrame) -> DataFrame:
     )
 
 
-def _run_spans(runs: DataFrame) -> DataFrame:
-    return runs.select(
-        "job_id", "job_instance", F.col("start_time").alias("_run_start"), F.col("end_time").alias("_run_end"),
-    )
-
-
-def unmatched_steps(
-    log: DataFrame, catalog: DataFrame, runs: DataFrame, *, bucket_seconds: int = DEFAULT_BUCKET_SECONDS
-) -> DataFrame:
+def unmatched_steps(log: DataFrame, catalog: DataFrame, runs: DataFrame, *, match_seconds: int | None = None) -> DataFrame:
     """Successful steps of catalogued jobs whose start lies in no successful run.
 
     Typically the step belongs to a failed or cancelled run. The test is the
     same bucketed interval match as the step-to-run assignment, as an anti
     join: a step has one bucket, and every run that could hold it touches it.
     """
-    steps = bucketed(
-        _successful_steps(log).join(catalog.select("job_id"), "job_id", "left_semi"),
-        "job_id", "start_time", bucket_seconds, distinct=True,
+    steps = _successful_steps(log).join(catalog.select("job_id"), "job_id", "left_semi")
+    return H.match_steps(steps, runs, match_seconds=match_seconds, how="left_anti").select(
+        "instance_id", "job_id", "step_id", "start_time", "duration_seconds"
     )
-    spans = _run_spans(runs)
-    first = time_bucket("_run_start", bucket_seconds)
-    spans = spans.withColumn(BUCKET, F.explode(F.sequence(first, F.greatest(first, time_bucket("_run_end", bucket_seconds)))))
-    cond = (
-        (steps["job_id"] == spans["job_id"])
-        & (steps[BUCKET] == spans[BUCKET])
-        & steps["start_time"].between(spans["_run_start"], spans["_run_end"])
-    )
-    return steps.join(spans, cond, "left_anti").select("instance_id", "job_id", "step_id", "start_time", "duration_seconds")
 
 
-def shared_step_starts(
-    log: DataFrame, runs: DataFrame, *, bucket_seconds: int = DEFAULT_BUCKET_SECONDS
-) -> DataFrame:
+def shared_step_starts(log: DataFrame, runs: DataFrame, *, match_seconds: int | None = None) -> DataFrame:
     """Step executions whose start lies in two or more successful runs of their job.
 
     They count once in each run, so they inflate the baselines of overlapping
     or touching runs. Includes steps that start in the second one run ends
     and the next begins.
     """
-    pairs = point_in_interval_join(
-        _successful_steps(log), _run_spans(runs), "job_id", "start_time", "_run_start", "_run_end",
-        bucket_seconds=bucket_seconds, distinct_points=True,
-    )
+    pairs = H.match_steps(_successful_steps(log), runs, match_seconds=match_seconds)
     return (
         pairs.groupBy("instance_id", "job_id", "step_id", "start_time")
         .agg(

@@ -29,8 +29,11 @@ def _cols(names: Sequence[str | Column]) -> list[Column]:
     return [F.col(n) if isinstance(n, str) else n for n in names]
 
 
-def bucketed(df: DataFrame, key: str, time_col: str, bucket_seconds: int, *, distinct: bool) -> DataFrame:
-    """Hash-partition ``df`` by ``(key, bucket of time_col)``, optionally dropping copies."""
+def bucketed(df: DataFrame, key: str, time_col: str, bucket_seconds: int | Column, *, distinct: bool) -> DataFrame:
+    """Hash-partition ``df`` by ``(key, bucket of time_col)``, optionally dropping copies.
+
+    ``bucket_seconds`` is a fixed width or a column holding each row's width.
+    """
     # Rows with a NULL key or time can match nothing; dropping them here, not
     # only where the joins infer it, keeps every consumer's subplan identical,
     # so Spark reuses one shuffle for all of them.
@@ -100,7 +103,9 @@ def point_in_interval_join(
     end_col: str,
     *,
     bucket_seconds: int = DEFAULT_BUCKET_SECONDS,
+    width_col: str | None = None,
     distinct_points: bool = False,
+    how: str = "inner",
 ) -> DataFrame:
     """Pair each point with every interval of the same key that holds it.
 
@@ -112,13 +117,32 @@ def point_in_interval_join(
     twice, and the comparisons per task are bounded by one slot of one key
     instead of all points times all intervals of a key.
 
+    The bucket width is ``bucket_seconds`` for every key, or, with
+    ``width_col``, a per-key width that both frames carry in that column; any
+    width gives the same pairs, only the work per task changes. With
+    ``how="left_anti"`` the result is the points no interval holds.
+
     ``points`` and ``intervals`` must not share column names other than
-    ``key``; the result has the columns of both, ``key`` once. With
-    ``distinct_points`` repeated copies of a point are matched once.
+    ``key`` and ``width_col``; the result has the columns of both, those
+    once. With ``distinct_points`` repeated copies of a point count once.
     """
-    p = bucketed(points, key, point_col, bucket_seconds, distinct=distinct_points)
-    first = time_bucket(start_col, bucket_seconds)
-    last = time_bucket(end_col, bucket_seconds)
-    i = intervals.withColumn(BUCKET, F.explode(F.sequence(first, F.greatest(first, last))))
-    cond = F.col(point_col).between(F.col(start_col), F.col(end_col))
-    return p.join(i, [key, BUCKET]).where(cond).drop(BUCKET)
+    width = F.col(width_col) if width_col else bucket_seconds
+    p = bucketed(points, key, point_col, width, distinct=distinct_points)
+    first = time_bucket(start_col, width)
+    last = time_bucket(end_col, width)
+    i = (
+        intervals.withColumn("_ibucket", F.explode(F.sequence(first, F.greatest(first, last))))
+        .withColumnRenamed(key, "_ikey")
+        .drop(*([width_col] if width_col else []))
+    )
+    cond = (
+        (F.col(key) == F.col("_ikey"))
+        & (F.col(BUCKET) == F.col("_ibucket"))
+        & F.col(point_col).between(F.col(start_col), F.col(end_col))
+    )
+    helpers = [BUCKET, *([width_col] if width_col else [])]
+    if how == "left_anti":
+        return p.join(i, cond, "left_anti").drop(*helpers)
+    if how != "inner":
+        raise ValueError(f"unsupported join type {how!r}")
+    return p.join(i, cond).drop("_ikey", "_ibucket", *helpers)

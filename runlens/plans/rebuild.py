@@ -23,10 +23,14 @@ def rebuild_run_history(
     job_history: DataFrame,
     *,
     bucket_seconds: int = DEFAULT_BUCKET_SECONDS,
+    match_seconds: int | None = None,
 ) -> DataFrame:
     """Recompute and publish the six history tables; return their row counts.
 
-    The result has one row per table, ``table_name`` and ``row_count``, read
+    ``bucket_seconds`` is the time slot used to number runs and
+    ``match_seconds`` fixes the one used to match steps to runs (by default
+    each job's own, about one mean run long). The result has one row per
+    table, ``table_name`` and ``row_count``, read
     back from the written files. Readers of the store keep seeing the previous
     version until the new one is complete; a failed run publishes nothing.
     """
@@ -35,7 +39,7 @@ def rebuild_run_history(
     def build(put):
         catalog = put("job_catalog", H.job_catalog(jobs, job_steps))
         runs = put("job_runs", H.job_runs(log, catalog, bucket_seconds=bucket_seconds))
-        steps = put("step_runs", H.step_runs(log, runs, bucket_seconds=bucket_seconds))
+        steps = put("step_runs", H.step_runs(log, runs, match_seconds=match_seconds))
         complete = put("complete_runs", H.complete_runs(steps, catalog))
         put("step_baselines", H.step_baselines(steps, complete))
         put("job_baselines", H.job_baselines(runs, complete))
