@@ -289,3 +289,27 @@ def board_counts_per_refresh(snapshots: DataFrame, refresh_log: DataFrame) -> Da
         F.coalesce("with_estimate", zero).cast("bigint").alias("with_estimate"),
         F.coalesce("without_history", zero).cast("bigint").alias("without_history"),
     )
+
+
+def step_failure_hotspots(log: DataFrame) -> DataFrame:
+    """Per job step with any failed or retried execution: how often it fails.
+
+    ``log`` is the normalized log. ``executions`` counts every logged step
+    attempt (retries included); ``failed``, ``retried`` and ``cancelled``
+    count attempts by status, and ``last_failure`` is the start of the newest
+    failed one. These are the steps that keep runs from being complete and so
+    from reaching the baselines. One aggregate, combined map-side.
+    """
+    status = F.col("run_status")
+    steps = log.where(F.col("step_id") > H.OUTCOME_STEP)
+    return (
+        steps.groupBy("job_id", "step_id")
+        .agg(
+            F.count(F.lit(1)).alias("executions"),
+            F.count_if(status == FAILED).cast("bigint").alias("failed"),
+            F.count_if(status == RETRY).cast("bigint").alias("retried"),
+            F.count_if(status == CANCELLED).cast("bigint").alias("cancelled"),
+            F.max(F.when(status == FAILED, F.col("start_time"))).alias("last_failure"),
+        )
+        .where((F.col("failed") > 0) | (F.col("retried") > 0))
+    )

@@ -249,3 +249,14 @@ FROM (VALUES (CAST(1 AS BIGINT), TIMESTAMP '{{t1}}'), (2, TIMESTAMP '{{t2}}'), (
 LAST_REFRESH = """
 SELECT max(date_trunc('minute', date_trunc('second', t) + INTERVAL 30 SECOND)) AS last_refresh
 FROM (VALUES (TIMESTAMP '{t1}'), (TIMESTAMP '{t2}'), (TIMESTAMP '{t3}')) v(t)"""
+
+STEP_FAILURE_HOTSPOTS = _over_history("""
+SELECT job_id, step_id, count(*) AS executions,
+       count(*) FILTER (WHERE run_status = 0) AS failed,
+       count(*) FILTER (WHERE run_status = 2) AS retried,
+       count(*) FILTER (WHERE run_status = 3) AS cancelled,
+       max(start_time) FILTER (WHERE run_status = 0) AS last_failure
+FROM typed
+WHERE step_id > 0
+GROUP BY 1, 2
+HAVING count(*) FILTER (WHERE run_status = 0) > 0 OR count(*) FILTER (WHERE run_status = 2) > 0""")

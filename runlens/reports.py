@@ -158,6 +158,11 @@ def job_outcome_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     return D.job_outcome_summary(_normalized(spark, source_dir), read_source(spark, source_dir, "jobs"))
 
 
+def step_failure_hotspots(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Job steps with failed or retried executions, and how often."""
+    return D.step_failure_hotspots(_normalized(spark, source_dir))
+
+
 def job_timeline(spark: SparkSession, source_dir: str, name: str = TIMELINE_JOB_NAME) -> DataFrame:
     src = read_sources(spark, source_dir, ["job_history", "jobs"])
     return D.job_timeline(src["job_history"], src["jobs"], name)

@@ -41,6 +41,7 @@ LAZY_CASES = {
     "stale_activity": AS.STALE_ACTIVITY,
     "service_status": AS.at(AS.SERVICE_STATUS, prefix=R.SERVICE_PREFIX),
     "poll_arrival_audit": DS.POLL_ARRIVAL_AUDIT,
+    "step_failure_hotspots": DS.STEP_FAILURE_HOTSPOTS,
 }
 
 
