@@ -313,3 +313,26 @@ def step_failure_hotspots(log: DataFrame) -> DataFrame:
         )
         .where((F.col("failed") > 0) | (F.col("retried") > 0))
     )
+
+
+def run_duration_trend(runs: DataFrame, complete: DataFrame) -> DataFrame:
+    """Per job and week: complete runs and their truncated mean, min and max duration.
+
+    A baseline averages a job's whole retained history; this shows whether
+    recent weeks drift from it before the board's estimates go wrong. Weeks
+    start on Monday and are taken from the wall-clock start, so no session
+    time zone can move a run into another week.
+    """
+    day = F.to_date("start_time")
+    # dayofweek: Sunday 1 .. Saturday 7; days since Monday = (dayofweek + 5) % 7.
+    monday = F.date_sub(day, ((F.dayofweek(day) + 5) % 7).cast("int"))
+    return (
+        runs.join(complete, ["job_id", "job_instance"], "left_semi")
+        .groupBy("job_id", monday.alias("week_start"))
+        .agg(
+            F.count(F.lit(1)).alias("complete_runs"),
+            idiv(F.sum("duration_seconds"), F.count("duration_seconds")).alias("average_duration_seconds"),
+            F.min("duration_seconds").alias("min_duration_seconds"),
+            F.max("duration_seconds").alias("max_duration_seconds"),
+        )
+    )

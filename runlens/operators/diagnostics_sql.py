@@ -260,3 +260,10 @@ FROM typed
 WHERE step_id > 0
 GROUP BY 1, 2
 HAVING count(*) FILTER (WHERE run_status = 0) > 0 OR count(*) FILTER (WHERE run_status = 2) > 0""")
+
+RUN_DURATION_TREND = _over_history("""
+SELECT r.job_id, CAST(date_trunc('week', r.start_time) AS DATE) AS week_start, count(*) AS complete_runs,
+       CAST(sum(r.duration_seconds) // count(*) AS BIGINT) AS average_duration_seconds,
+       min(r.duration_seconds) AS min_duration_seconds, max(r.duration_seconds) AS max_duration_seconds
+FROM runs r SEMI JOIN complete_runs c ON c.job_id = r.job_id AND c.job_instance = r.job_instance
+GROUP BY 1, 2""")

@@ -158,6 +158,12 @@ def job_outcome_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     return D.job_outcome_summary(_normalized(spark, source_dir), read_source(spark, source_dir, "jobs"))
 
 
+def run_duration_trend(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Complete-run durations per job and week, to spot drifting baselines."""
+    t = _history(spark, source_dir)
+    return D.run_duration_trend(t["job_runs"], t["complete_runs"])
+
+
 def step_failure_hotspots(spark: SparkSession, source_dir: str) -> DataFrame:
     """Job steps with failed or retried executions, and how often."""
     return D.step_failure_hotspots(_normalized(spark, source_dir))

@@ -42,6 +42,7 @@ LAZY_CASES = {
     "service_status": AS.at(AS.SERVICE_STATUS, prefix=R.SERVICE_PREFIX),
     "poll_arrival_audit": DS.POLL_ARRIVAL_AUDIT,
     "step_failure_hotspots": DS.STEP_FAILURE_HOTSPOTS,
+    "run_duration_trend": DS.RUN_DURATION_TREND,
 }
 
 
