@@ -54,9 +54,13 @@ def _without_excluded(df: DataFrame, excluded: DataFrame) -> DataFrame:
 # ------------------------------------------------------------ running set
 
 
-def current_session(sessions: DataFrame) -> DataFrame:
-    """One row: the newest scheduler session, the largest ``session_id``."""
-    return sessions.agg(F.max("session_id").alias("current_session_id"))
+def current_session(sessions: DataFrame) -> Column:
+    """The newest scheduler session, the largest ``session_id``, as a scalar.
+
+    A scalar subquery: Spark computes it once and uses the value in place,
+    with no join against the rows it filters.
+    """
+    return sessions.agg(F.max("session_id")).scalar()
 
 
 def running_jobs(activity: DataFrame, sessions: DataFrame, excluded: DataFrame) -> DataFrame:
@@ -65,26 +69,24 @@ def running_jobs(activity: DataFrame, sessions: DataFrame, excluded: DataFrame)
     Rows of older sessions are ignored even when left open by a service
     stop. Jobs missing from the catalog are kept; the board names them by id.
     """
-    newest = F.broadcast(current_session(sessions))  # one row by construction
-    rows = (
-        activity.join(newest, activity["session_id"] == newest["current_session_id"])
-        .where(F.col("start_execution_date").isNotNull() & F.col("stop_execution_date").isNull())
-        .select(
-            canon_id("job_id").alias("job_id"),
-            "start_execution_date", "last_executed_step_id", "last_executed_step_date",
-        )
+    rows = activity.where(
+        (F.col("session_id") == current_session(sessions))
+        & F.col("start_execution_date").isNotNull()
+        & F.col("stop_execution_date").isNull()
+    ).select(
+        canon_id("job_id").alias("job_id"),
+        "start_execution_date", "last_executed_step_id", "last_executed_step_date",
     )
     return _without_excluded(rows, excluded)
 
 
 def stale_activity(activity: DataFrame, sessions: DataFrame) -> DataFrame:
     """Activity rows left open in earlier sessions, which the board must ignore."""
-    newest = F.broadcast(current_session(sessions))  # one row by construction
-    return (
-        activity.join(newest, activity["session_id"] < newest["current_session_id"])
-        .where(F.col("start_execution_date").isNotNull() & F.col("stop_execution_date").isNull())
-        .select("session_id", canon_id("job_id").alias("job_id"), "start_execution_date", "last_executed_step_id")
-    )
+    return activity.where(
+        (F.col("session_id") < current_session(sessions))
+        & F.col("start_execution_date").isNotNull()
+        & F.col("stop_execution_date").isNull()
+    ).select("session_id", canon_id("job_id").alias("job_id"), "start_execution_date", "last_executed_step_id")
 
 
 def capture_activity_poll(activity: DataFrame, sessions: DataFrame, as_of: str | Column, refresh_key: int) -> DataFrame:
@@ -96,23 +98,18 @@ def capture_activity_poll(activity: DataFrame, sessions: DataFrame, as_of: str |
     session are stamped on every row.
     """
     at = as_timestamp(as_of)
-    newest = F.broadcast(current_session(sessions))  # one row by construction
     recent = add_seconds(at, F.lit(-POLL_WINDOW_SECONDS))
-    return (
-        activity.where(
-            F.col("start_execution_date").isNotNull()
-            & (F.col("stop_execution_date").isNull() | (F.col("stop_execution_date") >= recent))
-        )
-        .crossJoin(newest)
-        .select(
-            F.lit(refresh_key).cast("bigint").alias("refresh_key"),
-            at.alias("polled_at"),
-            F.col("current_session_id").cast("int").alias("current_session_id"),
-            F.col("session_id").cast("int").alias("session_id"),
-            canon_id("job_id").alias("job_id"),
-            "start_execution_date", "stop_execution_date",
-            "last_executed_step_id", "last_executed_step_date",
-        )
+    return activity.where(
+        F.col("start_execution_date").isNotNull()
+        & (F.col("stop_execution_date").isNull() | (F.col("stop_execution_date") >= recent))
+    ).select(
+        F.lit(refresh_key).cast("bigint").alias("refresh_key"),
+        at.alias("polled_at"),
+        current_session(sessions).cast("int").alias("current_session_id"),
+        F.col("session_id").cast("int").alias("session_id"),
+        canon_id("job_id").alias("job_id"),
+        "start_execution_date", "stop_execution_date",
+        "last_executed_step_id", "last_executed_step_date",
     )
 
 
@@ -289,8 +286,10 @@ def current_board(snapshots: DataFrame, refresh_log: DataFrame, catalog: DataFra
     refresh gives an empty board. A job missing from the catalog is shown by
     its id.
     """
-    newest = F.broadcast(refresh_log.agg(F.max("refresh_key").alias("refresh_key")))  # one row
-    return _with_names(snapshots.join(newest, "refresh_key"), catalog)
+    # A scalar filter on the partition column: only the newest refresh's
+    # folder is listed and read.
+    newest = refresh_log.agg(F.max("refresh_key")).scalar()
+    return _with_names(snapshots.where(F.col("refresh_key") == newest), catalog)
 
 
 def board_history(snapshots: DataFrame, refresh_log: DataFrame, catalog: DataFrame) -> DataFrame:
