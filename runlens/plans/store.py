@@ -250,13 +250,23 @@ class SnapshotStore:
         return rows.select(*POLLS.fieldNames(), "batch_id")
 
     def replace_all(self, snapshots: DataFrame, refresh_log: DataFrame, reason: str) -> str:
-        """Write a whole new generation, then publish it as the current one."""
+        """Write a whole new generation, then publish it as the current one.
+
+        The generation's folders are new, so there is nothing to replace: a
+        plain partitioned write skips the per-partition staging and renames
+        that replacing partitions costs.
+        """
         gen = new_version_id()
-        self.write_snapshots(snapshots, gen)
-        self.write_log(refresh_log, gen)
+        _write_new(snapshots.select(*SNAPSHOTS.fieldNames()), self._path(gen, "snapshots"))
+        _write_new(refresh_log.select(*REFRESH_LOG.fieldNames()), self._path(gen, "refresh_log"))
         return self._publish_generation(reason, gen)
 
 
+def _write_new(rows: DataFrame, path: str, by: tuple[str, ...] = ("refresh_key",)) -> None:
+    """Write a partitioned table into a folder that must not exist yet."""
+    rows.repartition(*by).write.mode("errorifexists").partitionBy(*by).parquet(path)
+
+
 def _replace_partitions(rows: DataFrame, path: str, by: tuple[str, ...] = ("refresh_key",)) -> None:
     # One task per partition writes that partition's rows, so each refresh is
     # one file rather than one file per upstream task.
