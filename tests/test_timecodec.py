@@ -92,3 +92,24 @@ def test_rules_ignore_the_session_time_zone(spark):
     assert len(set(results)) == 1
     assert results[0][0] == 3601
     assert results[0][1] == D(2026, 3, 8, 2, 0)
+
+
+def test_week_start_ignores_the_session_time_zone(spark):
+    """Made-up runs either side of a Monday midnight keep their wall-clock week."""
+    from runlens.operators.diagnostics import run_duration_trend
+
+    runs = spark.createDataFrame(
+        [("J", 1, D(2026, 3, 8, 23, 30), 60), ("J", 2, D(2026, 3, 9, 0, 10), 120)],
+        "job_id string, job_instance bigint, start_time timestamp_ntz, duration_seconds bigint",
+    )
+    complete = runs.select("job_id", "job_instance")
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        seen = set()
+        for zone in ("UTC", "America/New_York", "Pacific/Kiritimati"):
+            spark.conf.set("spark.sql.session.timeZone", zone)
+            seen.add(tuple(sorted((str(r["week_start"]), r["complete_runs"])
+                                  for r in run_duration_trend(runs, complete).collect())))
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert seen == {(("2026-03-02", 1), ("2026-03-09", 1))}
