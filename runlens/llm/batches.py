@@ -65,8 +65,3 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
 def sample_table(spark, source_dir: str, name: str) -> DataFrame:
     """One landed table of the corpus: ``<source_dir>/<name>.parquet``."""
     return spark.read.parquet(f"{source_dir}/{name}.parquet")
-
-
-def text_key(text: str) -> F.Column:
-    """A 64-bit key of a row's text that tells rows with a repeated id apart; null and empty differ."""
-    return F.xxhash64(F.col(text), F.col(text).isNull())
