@@ -12,7 +12,7 @@ from collections.abc import Callable, Sequence
 import numpy as np
 
 # Distinct chunks kept between batches of one task; beyond it the cache starts afresh.
-CACHED_CHUNKS = 1_000_000
+CACHED_CHUNKS = 400_000
 
 
 def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
