@@ -41,8 +41,10 @@ class ChunkEncoder:
     where each chunk's ids start in it and how many they are.
     """
 
-    def __init__(self, encode_distinct: Callable[[list[str]], tuple[np.ndarray, np.ndarray, np.ndarray]]) -> None:
-        self._encode_distinct = encode_distinct
+    def __init__(
+        self, encode_distinct: Callable[[list[str]], tuple[np.ndarray, np.ndarray, np.ndarray]], kept: int = CACHED_CHUNKS
+    ) -> None:
+        self._encode_distinct, self._kept = encode_distinct, kept
         self._reset()
 
     def _reset(self) -> None:
@@ -53,7 +55,7 @@ class ChunkEncoder:
 
     def encode(self, chunked: Sequence[list[str]]) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts, one after another, and the number of ids of each text."""
-        if len(self._index) > CACHED_CHUNKS:
+        if len(self._index) > self._kept:
             self._reset()
         flat = [chunk for chunks in chunked for chunk in chunks]
         numbers = np.fromiter(map(self._index.__getitem__, flat), np.int64, len(flat))

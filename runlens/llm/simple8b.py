@@ -11,6 +11,8 @@ all blocks decode together with array operations.
 
 from __future__ import annotations
 
+from functools import cache
+
 import numpy as np
 
 BLOCK = 128
@@ -34,24 +36,30 @@ def encode(values: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarra
     """Pack ``values``, whose blocks have these sizes; returns the words and the number per block."""
     values = values.astype(np.uint64)
     ends = np.cumsum(sizes)
-    # too_wide[s][i]: how many of the first i values do not fit selector s.
-    too_wide = []
-    for bits in BITS[:HIGH]:
+
+    @cache
+    def too_wide(s: int) -> np.ndarray:
+        """How many of the first i values do not fit selector ``s``, for every i."""
         count = np.zeros(len(values) + 1, np.int32)
-        np.cumsum(values >> np.uint64(bits) != 0, out=count[1:])
-        too_wide.append(count)
+        np.cumsum(values >= np.uint64(1) << np.uint64(BITS[s]), out=count[1:])
+        return count
+
+    # The widest selector that any word needs; escapes apart, it fits everywhere.
+    most = int(values.max()) if len(values) else 0
+    widest = next((s for s in range(HIGH) if most < 1 << int(BITS[s])), ESCAPE)
     at, block = ends - sizes, np.arange(len(sizes))
     placed = []  # (first value, selector, block) of every word; all blocks advance together
     while len(at):
-        selector = np.full(len(at), ESCAPE)
-        fitting = np.arange(len(at))
-        for s in range(HIGH - 1, -1, -1):  # what fits a selector also fits all wider ones
-            begin = at[fitting]
-            upto = np.minimum(begin + COUNTS[s], ends[block[fitting]])
-            fitting = fitting[too_wide[s][upto] == too_wide[s][begin]]
+        selector = np.full(len(at), widest)
+        fitting, begin, until = np.arange(len(at)), at, ends[block]
+        for s in range(min(widest, HIGH) - 1, -1, -1):  # what fits a selector also fits all wider ones
+            count = too_wide(s)
+            more = count[np.minimum(begin + COUNTS[s], until)] == count[begin]
+            selector[fitting[more]] = s
+            more &= begin + COUNTS[s] < until  # a word that ends its block cannot hold more
+            fitting, begin, until = fitting[more], begin[more], until[more]
             if not len(fitting):
                 break
-            selector[fitting] = s
         placed.append(np.stack([at, selector, block]))
         at = at + COUNTS[selector]
         going = at < ends[block]

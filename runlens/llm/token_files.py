@@ -14,6 +14,7 @@ import os
 import re
 from collections.abc import Iterator
 from functools import cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -55,11 +56,11 @@ class ByteBpe:
         size = self._tokenizer.get_vocab_size(with_added_tokens=True)
         # In the vocabulary of a byte-level model, one character stands for one byte.
         self._bytes = np.array([added.get(i, len(self._tokenizer.id_to_token(i) or "")) for i in range(size)], np.int64)
-        self._chunks = ChunkEncoder(self._encode_distinct)
+        self._chunks = ChunkEncoder(self._encode_distinct, kept=1_000_000)
 
     def _separately(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         found = [e.ids for e in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-        return np.array([i for ids in found for i in ids], np.int64), np.array([*map(len, found)], np.int64)
+        return np.fromiter(chain.from_iterable(found), np.int64), np.array([*map(len, found)], np.int64)
 
     def _encode_distinct(self, chunks: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Encode chunks, each after its space, in runs; their byte lengths tell the ids apart."""
