@@ -7,9 +7,11 @@ task. The ids of the texts are then gathered with array operations.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 
 # Distinct chunks kept between batches of one task; beyond it the cache starts afresh.
 CACHED_CHUNKS = 400_000
@@ -21,6 +23,23 @@ def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return np.repeat(starts - (ends - lengths), lengths) + np.arange(ends[-1] if len(ends) else 0)
 
 
+def cut_at_spaces(
+    texts: pa.StringArray, irregular: pa.BooleanArray, cut: Callable[[str], list[str]]
+) -> tuple[pa.StringArray, np.ndarray]:
+    """The pieces of all texts between single spaces, and their number per text.
+
+    Texts marked ``irregular`` have spaces at which they must not be cut; ``cut`` does those.
+    """
+    pieces = pc.split_pattern(texts, " ")
+    marked = irregular.to_numpy(zero_copy_only=False)
+    if marked.any():
+        own = pa.array([cut(text) for text in texts.filter(irregular).to_pylist()], pieces.type)
+        at = np.arange(len(texts))
+        at[marked] = len(texts) + np.arange(marked.sum())
+        pieces = pa.concat_arrays([pieces, own]).take(pa.array(at))
+    return pieces.flatten(), pc.list_value_length(pieces).to_numpy(zero_copy_only=False).astype(np.int64)
+
+
 class _Index(dict):
     """Numbers chunks in the order in which they are first seen."""
 
@@ -35,7 +54,7 @@ class _Index(dict):
 
 
 class ChunkEncoder:
-    """Encodes lists of chunks, asking ``encode_distinct`` only for chunks not seen before.
+    """Encodes chunks, asking ``encode_distinct`` only for chunks not seen before.
 
     ``encode_distinct`` takes distinct chunks and returns an array of ids, and
     where each chunk's ids start in it and how many they are.
@@ -53,12 +72,17 @@ class ChunkEncoder:
         self._starts = np.zeros(0, np.int64)
         self._lengths = np.zeros(0, np.int64)
 
-    def encode(self, chunked: Sequence[list[str]]) -> tuple[np.ndarray, np.ndarray]:
-        """Ids of all texts, one after another, and the number of ids of each text."""
+    def encode(self, chunks: pa.StringArray, per_text: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all texts, one after another, and how many each text has.
+
+        ``chunks`` holds the texts' chunks, ``per_text`` the number of each text.
+        """
         if len(self._index) > self._kept:
             self._reset()
-        flat = [chunk for chunks in chunked for chunk in chunks]
-        numbers = np.fromiter(map(self._index.__getitem__, flat), np.int64, len(flat))
+        found = chunks.dictionary_encode()
+        distinct = found.dictionary.to_pylist()
+        numbers = np.fromiter(map(self._index.__getitem__, distinct), np.int64, len(distinct))
+        numbers = numbers[found.indices.to_numpy()]
         if self._index.new:
             ids, starts, lengths = self._encode_distinct(self._index.new)
             self._starts = np.concatenate([self._starts, len(self._ids) + starts])
@@ -66,6 +90,5 @@ class ChunkEncoder:
             self._ids = np.concatenate([self._ids, ids.astype(np.int32)])
             self._index.new = []
         lengths = self._lengths[numbers]
-        bounds = np.cumsum([0, *map(len, chunked)])
         total = np.concatenate([[0], np.cumsum(lengths)])
-        return self._ids[ranges(self._starts[numbers], lengths)], np.diff(total[bounds])
+        return self._ids[ranges(self._starts[numbers], lengths)], np.diff(total[np.concatenate([[0], np.cumsum(per_text)])])

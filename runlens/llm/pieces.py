@@ -25,13 +25,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from runlens.llm.batches import map_batches, map_text, sample_table
-from runlens.llm.chunks import ChunkEncoder, ranges
+from runlens.llm.chunks import ChunkEncoder, cut_at_spaces, ranges
 
 SPACE = "▁"
 NO_PAIR = np.int32(2**31 - 1)
 _CUT = re.compile("(?<=[^ ]) ")
 
 
+def _cut(text: str) -> list[str]:
+    """Pieces of a text with the space that goes before it, cut at each space after another character."""
+    first, *rest = _CUT.split(" " + text) if text else [" "]
+    return [first[1:], *rest] if text else []
+
+
 def _invalid_byte(error: UnicodeError) -> tuple[str, int]:
     return "�", error.start + 1
 
@@ -186,17 +192,10 @@ class PieceModel:
         ids[ranges((np.cumsum(counts) - counts)[unknown], counts[unknown])] = self._byte_ids[byte]
         return ids, counts
 
-    def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    def encode(self, texts: pa.StringArray) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts, one after another, and the number of ids of each; no start or end ids."""
-        cut = []
-        for text in texts:
-            text = text.replace(SPACE, " ")
-            if text[:1] == " " or "  " in text:
-                cut.append(_CUT.split(" " + text))
-                cut[-1][0] = cut[-1][0][1:]
-            else:
-                cut.append(text.split(" ") if text else [])
-        return self._chunks.encode(cut)
+        texts = pc.replace_substring(texts, SPACE, " ")
+        return self._chunks.encode(*cut_at_spaces(texts, pc.match_substring_regex(texts, "^ |  |^$"), _cut))
 
     def decode(self, ids: np.ndarray, lengths: np.ndarray) -> list[str]:
         """The texts of id sequences that lie one after another and have these lengths."""
@@ -231,7 +230,7 @@ def encode_pieces(docs: DataFrame, model_file: str) -> DataFrame:
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = piece_model(model_file)
         for batch in batches:
-            ids, lengths = model.encode([text or "" for text in batch.column("text").to_pylist()])
+            ids, lengths = model.encode(batch.column("text").fill_null(""))
             ids = np.insert(ids, np.cumsum(lengths), model.end_id)
             offsets = np.concatenate([[0], np.cumsum(lengths + 1)]).astype(np.int32)
             values = pa.ListArray.from_arrays(offsets, pa.array(ids, pa.int32()))

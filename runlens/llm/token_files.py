@@ -18,12 +18,13 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from runlens.llm import simple8b
 from runlens.llm.batches import map_text, sample_table
-from runlens.llm.chunks import ChunkEncoder
+from runlens.llm.chunks import ChunkEncoder, cut_at_spaces
 from runlens.session import shared_scratch
 
 # What follows each document in the stream of ids.
@@ -32,17 +33,11 @@ END_ID = 2
 CHUNKS_PER_RUN = 100
 
 _FILE_SCHEMA = "doc_id long, shard int, shard_start long, n_ids long, words binary, block_offsets binary"
-_SPACE_AFTER_SPACE = re.compile(r"[^\S\n\t\r ] ")
+# A space after white space belongs to the same run; texts are cut only at other spaces.
+_SPACE_AFTER_SPACE = r"[\s\x0b\x1c-\x1f\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}] "
 _CUT = re.compile(r"(?<=\S) ")
 
 
-def _cut(text: str) -> list[str]:
-    """The text's pieces between spaces that follow a non-space character."""
-    if "  " in text or "\n " in text or "\t " in text or "\r " in text or _SPACE_AFTER_SPACE.search(text):
-        return _CUT.split(text)
-    return text.split(" ")
-
-
 class ByteBpe:
     """A byte-level BPE tokenizer file, applied to distinct chunks of text."""
 
@@ -79,11 +74,14 @@ class ByteBpe:
         starts[order] = np.cumsum(lengths[order]) - lengths[order]
         return np.concatenate([ids, own]), starts, lengths
 
-    def encode(self, texts: list[str]) -> list[np.ndarray]:
+    def encode(self, texts: pa.StringArray) -> list[np.ndarray]:
         """The ids of each text, as the tokenizer gives them for the whole text."""
-        cut = [*map(_cut, texts)]
-        first, first_lengths = self._separately([parts[0] for parts in cut])
-        rest, rest_lengths = self._chunks.encode([parts[1:] for parts in cut])
+        irregular = pc.match_substring_regex(texts, _SPACE_AFTER_SPACE)
+        chunks, per_text = cut_at_spaces(texts, irregular, _CUT.split)
+        at_start = np.zeros(len(chunks), bool)
+        at_start[np.cumsum(per_text) - per_text] = True
+        first, first_lengths = self._separately(chunks.filter(pa.array(at_start)).to_pylist())
+        rest, rest_lengths = self._chunks.encode(chunks.filter(pa.array(~at_start)), per_text - 1)
         first = np.split(first, np.cumsum(first_lengths)[:-1])
         rest = np.split(rest, np.cumsum(rest_lengths)[:-1])
         return [np.concatenate(pair) for pair in zip(first, rest)]
@@ -107,7 +105,7 @@ def write_token_ids(docs: DataFrame, path: str, tokenizer_file: str, end_id: int
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer, start = byte_bpe(tokenizer_file), 0
         for batch in batches:
-            ids = [np.append(x, end_id) for x in tokenizer.encode([t or "" for t in batch.column("text").to_pylist()])]
+            ids = [np.append(x, end_id) for x in tokenizer.encode(batch.column("text").fill_null(""))]
             lengths = np.array([*map(len, ids)], np.int64)
             sizes, blocks = simple8b.blocks_of(lengths)
             words, per_block = simple8b.encode(np.concatenate(ids), sizes)
