@@ -50,15 +50,15 @@ def map_batches(df: DataFrame, mapper: BatchMapper, schema: str) -> DataFrame:
     return df.mapInArrow(mapper, schema)
 
 
-def map_text(df: DataFrame, text: str, mapper: BatchMapper, schema: str) -> DataFrame:
-    """:func:`map_batches` over batches that hold a bounded amount of the column ``text``."""
-    return map_batches(df, lambda batches: mapper(slices(batches, text)), schema)
+def map_text(df: DataFrame, text: str, mapper: BatchMapper, schema: str, max_bytes: int = SLICE_BYTES) -> DataFrame:
+    """:func:`map_batches` over batches that hold about ``max_bytes`` of the column ``text``."""
+    return map_batches(df, lambda batches: mapper(slices(batches, text, max_bytes)), schema)
 
 
 def stored(df: DataFrame, purpose: str) -> DataFrame:
     """Write ``df`` once to the cluster's shared folder and read it back, cutting its lineage."""
     path = shared_scratch(df.sparkSession, purpose)
-    df.write.parquet(path)
+    df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

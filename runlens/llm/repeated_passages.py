@@ -79,7 +79,7 @@ _SPAN = "doc_id long, text_key long, begin int, end int, earlier boolean"
 
 
 def _suffixes(docs: DataFrame, least_words: int) -> DataFrame:
-    """Retained suffixes with a repeated seed: word hashes to the right of the place and, reversed, to its left."""
+    """Retained suffixes with a repeated seed: hashes of the words after the seed and, reversed, before it."""
 
     def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, list[np.ndarray]]]:
         known = _WordHashes()
@@ -105,8 +105,9 @@ def _suffixes(docs: DataFrame, least_words: int) -> DataFrame:
                     rows.append(row)
                     places.append(place)
                     keys.append(key)
-                    right.append(short[place:place + least_words + SEED_WORDS].tobytes())
-                    left.append(short[max(0, place - least_words):place][::-1].tobytes())
+                    after = place + SEED_WORDS
+                    right.append(short[after:after + least_words - SEED_WORDS].tobytes())
+                    left.append(short[max(0, place - least_words + SEED_WORDS):place][::-1].tobytes())
             own = batch.select(["doc_id", "text_key"]).take(pa.array(rows, pa.int64()))
             yield pa.record_batch({
                 "doc_id": own.column(0), "text_key": own.column(1), "at": pa.array(places, pa.int32()),
@@ -118,7 +119,7 @@ def _suffixes(docs: DataFrame, least_words: int) -> DataFrame:
 
 def _compare(rows: pa.Table | pa.RecordBatch, least_words: int) -> pa.RecordBatch:
     """Compare each suffix with the next one; both get the span of a long enough match."""
-    width = least_words + SEED_WORDS
+    width = least_words - SEED_WORDS
 
     def values(name: str) -> tuple[np.ndarray, np.ndarray]:
         held = rows.column(name).to_pylist()
@@ -132,8 +133,8 @@ def _compare(rows: pa.Table | pa.RecordBatch, least_words: int) -> pa.RecordBatc
     doc_id = rows.column("doc_id").to_pylist()
     text_key = rows.column("text_key").to_pylist()
     order = [(d is not None, d or 0, k, a) for d, k, a in zip(doc_id, text_key, at.tolist())]
-    enough = (seed[:-1] == seed[1:]) & (after >= SEED_WORDS) & (after + before >= least_words)
-    # A partition with one suffix names it as its first and as its last.
+    enough = (seed[:-1] == seed[1:]) & (SEED_WORDS + after + before >= least_words)
+    # A row that stands twice is no match: repeated input rows, and a partition with one suffix.
     pair = np.array([i for i in np.flatnonzero(enough) if order[i] != order[i + 1]], np.int64)
     own = np.concatenate([pair, pair + 1])
     other = np.concatenate([pair + 1, pair])
@@ -141,7 +142,7 @@ def _compare(rows: pa.Table | pa.RecordBatch, least_words: int) -> pa.RecordBatc
         "doc_id": pa.array([doc_id[i] for i in own], pa.int64()),
         "text_key": pa.array([text_key[i] for i in own], pa.int64()),
         "begin": pa.array(at[own] - np.tile(before[pair], 2), pa.int32()),
-        "end": pa.array(at[own] + np.tile(after[pair], 2), pa.int32()),
+        "end": pa.array(at[own] + SEED_WORDS + np.tile(after[pair], 2), pa.int32()),
         "earlier": pa.array([order[j] < order[i] for i, j in zip(own, other)], pa.bool_()),
     })
 
@@ -212,7 +213,7 @@ def repeated_passages(docs: DataFrame, least_words: int = LEAST_WORDS) -> DataFr
         F.xxhash64("text", F.col("text").isNull()).alias("text_key"),
         F.col("text").cast("binary").alias("text"),
     )
-    suffixes = stored(_suffixes(keyed, least_words), "suffixes").distinct()
+    suffixes = stored(_suffixes(keyed, least_words), "suffixes")
     found = _neighbour_matches(suffixes, ("right", "left"), least_words)
     found = found.unionByName(_neighbour_matches(suffixes, ("left", "right"), least_words)).distinct()
     removable = _merged(found.where("earlier"), "removable").withColumnsRenamed({"doc_id": "d", "text_key": "k"})

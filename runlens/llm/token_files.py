@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from runlens.llm import simple8b
-from runlens.llm.batches import map_text, sample_table
+from runlens.llm.batches import SLICE_BYTES, map_text, sample_table
 from runlens.llm.chunks import ChunkEncoder, cut_at_spaces
 from runlens.session import shared_scratch
 
@@ -51,7 +51,7 @@ class ByteBpe:
         size = self._tokenizer.get_vocab_size(with_added_tokens=True)
         # In the vocabulary of a byte-level model, one character stands for one byte.
         self._bytes = np.array([added.get(i, len(self._tokenizer.id_to_token(i) or "")) for i in range(size)], np.int64)
-        self._chunks = ChunkEncoder(self._encode_distinct, kept=1_000_000)
+        self._chunks = ChunkEncoder(self._encode_distinct, kept=1_400_000)
 
     def _separately(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         found = [e.ids for e in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
@@ -128,7 +128,7 @@ def write_token_ids(docs: DataFrame, path: str, tokenizer_file: str, end_id: int
         .sortWithinPartitions("doc_id", "text")
         .withColumn("shard", F.spark_partition_id())
     )
-    map_text(ordered, "text", pack, _FILE_SCHEMA).write.parquet(path)
+    map_text(ordered, "text", pack, _FILE_SCHEMA, 2 * SLICE_BYTES).write.parquet(path)
 
 
 def read_token_ids(spark: SparkSession, path: str) -> DataFrame:
