@@ -33,9 +33,14 @@ END_ID = 2
 CHUNKS_PER_RUN = 100
 
 _FILE_SCHEMA = "doc_id long, shard int, shard_start long, n_ids long, words binary, block_offsets binary"
-# A space after white space belongs to the same run; texts are cut only at other spaces.
-_SPACE_AFTER_SPACE = r"[\s\x0b\x1c-\x1f\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}] "
-_CUT = re.compile(r"(?<=\S) ")
+# White space next to white space belongs together; texts that have it are cut with more care.
+_WHITE = r"[\s\x0b\x1c-\x1f\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]"
+_CUT = re.compile(r"(?<=\S) (?!\n)")
+
+
+def _with_separator(chunk: str) -> str:
+    """A chunk as it stands in its text: after a space, unless it begins with a new line."""
+    return chunk if chunk[:1] == "\n" else " " + chunk
 
 
 class ByteBpe:
@@ -51,22 +56,22 @@ class ByteBpe:
         size = self._tokenizer.get_vocab_size(with_added_tokens=True)
         # In the vocabulary of a byte-level model, one character stands for one byte.
         self._bytes = np.array([added.get(i, len(self._tokenizer.id_to_token(i) or "")) for i in range(size)], np.int64)
-        self._chunks = ChunkEncoder(self._encode_distinct, kept=1_400_000)
+        self._chunks = ChunkEncoder(self._encode_distinct, kept=1_000_000)
 
     def _separately(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         found = [e.ids for e in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
         return np.fromiter(chain.from_iterable(found), np.int64), np.array([*map(len, found)], np.int64)
 
     def _encode_distinct(self, chunks: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Encode chunks, each after its space, in runs; their byte lengths tell the ids apart."""
-        # White space at a chunk's end would meet the next chunk's space.
+        """Encode chunks, each after its separator, in runs; their byte lengths tell the ids apart."""
+        # White space at a chunk's end would meet the next chunk's separator.
         alone = np.array([not chunk or chunk[-1].isspace() for chunk in chunks])
+        chunks = [*map(_with_separator, chunks)]
         joined = [chunks[i] for i in np.flatnonzero(~alone)]
-        runs = [" " + " ".join(joined[i:i + CHUNKS_PER_RUN]) for i in range(0, len(joined), CHUNKS_PER_RUN)]
-        ids, _ = self._separately(runs)
-        own, own_lengths = self._separately([" " + chunks[i] for i in np.flatnonzero(alone)])
+        ids, _ = self._separately(["".join(joined[i:i + CHUNKS_PER_RUN]) for i in range(0, len(joined), CHUNKS_PER_RUN)])
+        own, own_lengths = self._separately([chunks[i] for i in np.flatnonzero(alone)])
         lengths = np.zeros(len(chunks), np.int64)
-        ends = np.cumsum([len(chunk.encode()) + 1 for chunk in joined])
+        ends = np.cumsum([len(chunk.encode()) for chunk in joined])
         lengths[~alone] = np.diff(np.searchsorted(np.cumsum(self._bytes[ids]), ends, side="right"), prepend=0)
         lengths[alone] = own_lengths
         order = np.argsort(alone, kind="stable")
@@ -76,8 +81,10 @@ class ByteBpe:
 
     def encode(self, texts: pa.StringArray) -> list[np.ndarray]:
         """The ids of each text, as the tokenizer gives them for the whole text."""
-        irregular = pc.match_substring_regex(texts, _SPACE_AFTER_SPACE)
-        chunks, per_text = cut_at_spaces(texts, irregular, _CUT.split)
+        irregular = pc.match_substring_regex(texts, _WHITE * 2)
+        # A new line between other characters begins a chunk too.
+        spaced = pc.if_else(irregular, texts, pc.replace_substring(texts, "\n", " \n"))
+        chunks, per_text = cut_at_spaces(spaced, irregular, _CUT.split)
         at_start = np.zeros(len(chunks), bool)
         at_start[np.cumsum(per_text) - per_text] = True
         first, first_lengths = self._separately(chunks.filter(pa.array(at_start)).to_pylist())
