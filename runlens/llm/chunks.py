@@ -14,7 +14,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 # Distinct chunks kept between batches of one task; beyond it the cache starts afresh.
-CACHED_CHUNKS = 400_000
+CACHED_CHUNKS = 250_000
 
 
 def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:

@@ -10,6 +10,7 @@ alignment; it must fit between the document's ends, and all words are compared.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import compress
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -74,10 +75,10 @@ def contaminated_words(docs: DataFrame, items: DataFrame, size: int = WINDOW) ->
                 counts.append(len(words))
                 found.append([
                     {
-                        "word": word.decode(), "at": at, "before": min(at, size - 1),
+                        "word": words[at].decode(), "at": at, "before": min(at, size - 1),
                         "around": [w.decode() for w in words[max(0, at - size + 1):at + size]],
                     }
-                    for at, word in enumerate(words) if wanted[word]
+                    for at in compress(range(len(words)), map(wanted.__getitem__, words))
                 ])
             yield pa.record_batch({
                 "doc_id": batch.column("doc_id"), "text_key": batch.column("text_key"),

@@ -30,16 +30,19 @@ def line_chunks(lines: list[bytes]) -> list[tuple[int, int, int]]:
     from xxhash import xxh64_intdigest
 
     hashes = [xxh64_intdigest(line) for line in lines]
-    chunks, start = [], 0
+    spans: list[tuple[int, int]] = []
+    start = worded = 0
     for end in range(1, len(lines) + 1):
+        worded += bool(lines[end - 1].split())
         rolling = 0
         for value in hashes[max(start, end - ROLLING_LINES):end]:
             rolling = (rolling * _FACTOR + value) & (2**64 - 1)
-        if end == len(lines) or (end - start >= 2 and (rolling >> 32) % MEAN_LINES == 0):
-            if sum(1 for line in lines[start:end] if not line.isspace() and line) > 1:
-                chunks.append((start, end, xxh64_intdigest(b"\n".join(lines[start:end]))))
-            start = end
-    return chunks
+        if worded > 1 and (end == len(lines) or (rolling >> 32) % MEAN_LINES == 0):
+            spans.append((start, end))
+            start, worded = end, 0
+    if spans and start < len(lines):  # what is left after the last boundary is too short to stand alone
+        spans[-1] = (spans[-1][0], len(lines))
+    return [(start, end, xxh64_intdigest(b"\n".join(lines[start:end]))) for start, end in spans]
 
 
 def _keyed(docs: DataFrame) -> DataFrame:

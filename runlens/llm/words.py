@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Iterator
+from itertools import compress
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -54,7 +55,8 @@ def corpus_counts(docs: DataFrame, vocabulary: DataFrame, filter_map: bytes) ->
         wanted, total, documents = WordFilter(filter_map), Counter(), Counter()
         for batch in batches:
             for text in batch.column("text").to_pylist():
-                found = Counter(word for word in folded_words(text) if wanted[word])
+                words = folded_words(text)
+                found = Counter(compress(words, map(wanted.__getitem__, words)))
                 total.update(found)
                 documents.update(found.keys())
         words = list(total)
