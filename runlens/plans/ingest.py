@@ -11,11 +11,11 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, StructField, StructType
+from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
 from runlens.functions.timecodec import idiv, packed_start
 from runlens.operators import history as H
-from runlens.plans.store import new_version_id, read_or_empty
+from runlens.plans.store import VersionedTable, new_version_id, read_or_empty
 from runlens.schemas import JOB_HISTORY, TYPED_HISTORY
 
 MONTH = "start_month"
@@ -125,6 +125,11 @@ def normalized_for_storage(raw: DataFrame) -> DataFrame:
     return typed.repartitionByRange("start_time", "instance_id").distinct()
 
 
+def quarantine_table(spark: SparkSession, root: str) -> VersionedTable:
+    """Log rows that were rejected by the newest load, with the reasons."""
+    return VersionedTable(spark, root, StructType([*JOB_HISTORY.fields, StructField("reason", StringType())]))
+
+
 def load_job_history(spark: SparkSession, history_path: str, typed_root: str, quarantine_root: str) -> DataFrame:
     """Ingest a landed log: validate, quarantine bad rows, store the typed log.
 
@@ -142,11 +147,17 @@ def load_job_history(spark: SparkSession, history_path: str, typed_root: str, qu
     checked = raw.withColumn("_problems", packed_field_problems(raw))
     bad = F.size("_problems") > 0
 
-    summary = checked.agg(
-        F.count(F.lit(1)).alias("rows_read"),
-        F.count_distinct("instance_id").alias("distinct_instances"),
-        F.count_distinct(F.when(bad, F.col("instance_id"))).alias("rejected_rows"),
-        F.count_distinct(F.when(F.col("job_id") != F.upper("job_id"), F.col("instance_id"))).alias("lower_case_ids"),
+    # One grouping by id gives every count, so no row is copied for a distinct count.
+    instances = checked.groupBy("instance_id").agg(
+        F.count(F.lit(1)).alias("copies"),
+        F.max(bad.cast("int")).alias("rejected"),
+        F.max((F.col("job_id") != F.upper("job_id")).cast("int")).alias("lower_case"),
+    )
+    summary = instances.agg(
+        F.coalesce(F.sum("copies"), F.lit(0)).alias("rows_read"),
+        F.count("instance_id").alias("distinct_instances"),
+        F.coalesce(F.sum(F.when(F.col("instance_id").isNotNull(), F.col("rejected"))), F.lit(0)).alias("rejected_rows"),
+        F.coalesce(F.sum(F.when(F.col("instance_id").isNotNull(), F.col("lower_case"))), F.lit(0)).alias("lower_case_ids"),
     ).select(
         F.col("rows_read").cast("bigint"),
         F.col("distinct_instances").cast("bigint"),
@@ -157,7 +168,7 @@ def load_job_history(spark: SparkSession, history_path: str, typed_root: str, qu
 
     TypedLog(spark, typed_root).replace(normalized_for_storage(checked.where(~bad).drop("_problems")))
     quarantine = checked.where(bad).select(*JOB_HISTORY.fieldNames(), F.array_join("_problems", "; ").alias("reason"))
-    quarantine.distinct().write.mode("errorifexists").parquet(f"{quarantine_root.rstrip('/')}/v={new_version_id()}")
+    quarantine_table(spark, quarantine_root).replace(quarantine.distinct())
     return summary
 
 

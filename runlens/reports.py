@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from runlens.operators import activity as A
 from runlens.operators import diagnostics as D
 from runlens.operators import history as H
+from runlens.operators import incidents
 from runlens.operators import quality as Q
 from runlens.plans import ingest, rebuild, refresh
 from runlens.plans.store import HistoryStore, SnapshotStore, VersionedTable, history_and_snapshots
@@ -93,6 +94,11 @@ def load_job_history(spark: SparkSession, source_dir: str, store_root: str | Non
     return ingest.load_job_history(spark, table_path(source_dir, "job_history"), f"{root}/typed", f"{root}/quarantine")
 
 
+def failure_episodes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Unbroken series of failed runs per job, with the time until the job succeeded again."""
+    return incidents.failure_episodes(_normalized(spark, source_dir), read_source(spark, source_dir, "jobs"))
+
+
 def job_catalog(spark: SparkSession, source_dir: str) -> DataFrame:
     return _history(spark, source_dir)["job_catalog"]
 

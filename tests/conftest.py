@@ -18,7 +18,6 @@ def spark():
     session = local_session(cores=4, shuffle_partitions=8, app="runlens-tests")
     if not (session.conf.get("spark.checkpoint.dir", None) or session.sparkContext.getCheckpointDir()):
         folder = tempfile.mkdtemp(prefix="runlens-tests-")
-        session.conf.set("spark.checkpoint.dir", folder)
         session.sparkContext.setCheckpointDir(folder)
     yield session
 

@@ -33,12 +33,14 @@ def test_load_quarantines_bad_rows_and_reruns_cleanly(spark, scratch):
     typed = ingest.TypedLog(spark, f"{scratch}/typed")
     assert typed.read().count() == 23
     assert typed.read().where(F.col("job_id") == "J2").count() == 5
-    quarantined = spark.read.parquet(f"{scratch}/quarantine").collect()
+    quarantine = ingest.quarantine_table(spark, f"{scratch}/quarantine")
+    quarantined = quarantine.read().collect()
     assert sorted(r["instance_id"] for r in quarantined) == [901, 902, 903, 904]
     assert all(r["reason"] for r in quarantined)
 
     ingest.load_job_history(spark, landed_path, f"{scratch}/typed", f"{scratch}/quarantine").collect()
     assert typed.read().count() == 23, "a rerun replaces the typed log"
+    assert sorted(quarantine.read().collect()) == sorted(quarantined), "a rerun replaces the quarantine"
 
 
 def test_merge_overlapping_extracts(spark, scratch):
