@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from runlens.llm.batches import map_batches, map_text, sample_table, stored
-from runlens.llm.words import WordFilter, corpus_counts, folded_words, word_bits
+from runlens.llm.words import corpus_counts, folded_words, word_bits, word_filter
 
 WINDOW = 10
 
@@ -66,7 +66,7 @@ def contaminated_words(docs: DataFrame, items: DataFrame, size: int = WINDOW) ->
     filter_map = word_bits(index)
 
     def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        wanted = WordFilter(filter_map)
+        wanted = word_filter(filter_map)
         place = pa.struct([("word", pa.string()), ("at", pa.int32()), ("before", pa.int32()), ("around", pa.list_(pa.string()))])
         for batch in batches:
             counts, found = [], []

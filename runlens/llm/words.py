@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Iterator
+from functools import lru_cache
 from itertools import compress
 
 import pyarrow as pa
@@ -43,6 +44,12 @@ class WordFilter(dict):
         return found
 
 
+@lru_cache(maxsize=1)
+def word_filter(bits: bytes) -> WordFilter:
+    """The filter of a bit map, kept between the tasks of a worker process."""
+    return WordFilter(bits)
+
+
 def word_bits(words: DataFrame) -> bytes:
     """The bit map of the string column ``word``."""
     return bit_map(words.select(F.xxhash64("word").alias("key")))
@@ -52,7 +59,7 @@ def corpus_counts(docs: DataFrame, vocabulary: DataFrame, filter_map: bytes) ->
     """Over all ``docs``, how often each ``word`` of ``vocabulary`` occurs and in how many documents."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        wanted, total, documents = WordFilter(filter_map), Counter(), Counter()
+        wanted, total, documents = word_filter(filter_map), Counter(), Counter()
         for batch in batches:
             for text in batch.column("text").to_pylist():
                 words = folded_words(text)
