@@ -15,10 +15,10 @@ from functools import cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from runlens.llm.batches import map_batches, sample_table
+from runlens.llm.batches import map_batches
 
 ROWS_PER_STEP = 200
 
