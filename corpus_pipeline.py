@@ -15,7 +15,7 @@ from runlens.llm.batches import sample_table, stored
 from runlens.llm.contamination import drop_contaminated
 from runlens.llm.line_chunks import drop_repeated_lines
 from runlens.llm.near_duplicates import keep_one_per_group
-from runlens.llm.pieces import decode_pieces, encode_pieces
+from runlens.llm.pieces import encode_and_decode
 from runlens.llm.quality import drop_low_quality
 
 
@@ -43,8 +43,7 @@ def decontamination(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 def sentencepiece(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Encode the texts: doc_id, n_tokens, ids, and the text that the ids decode to."""
     model_file = f"{os.environ['TOKENIZER_DIR']}/piece_bpe_32k.model"
-    decoded = decode_pieces(encode_pieces(docs, model_file), model_file)
-    return decoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), "ids", F.col("decoded").alias("text"))
+    return encode_and_decode(docs, model_file).select("doc_id", F.size("ids").cast("long").alias("n_tokens"), "ids", F.col("decoded").alias("text"))
 
 
 STAGES = [

@@ -80,7 +80,7 @@ class ChunkEncoder:
         if len(self._index) > self._kept:
             self._reset()
         found = chunks.dictionary_encode()
-        distinct = found.dictionary.to_pylist()
+        distinct = found.dictionary.to_numpy(zero_copy_only=False).tolist()  # much faster than to_pylist
         numbers = np.fromiter(map(self._index.__getitem__, distinct), np.int64, len(distinct))
         numbers = numbers[found.indices.to_numpy()]
         if self._index.new:

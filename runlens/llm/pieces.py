@@ -24,7 +24,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from runlens.llm.batches import map_batches, map_text, sample_table
+from runlens.llm.batches import BatchMapper, map_batches, map_text, sample_table
 from runlens.llm.chunks import ChunkEncoder, cut_at_spaces, ranges
 
 SPACE = "▁"
@@ -220,12 +220,8 @@ def piece_model(path: str) -> PieceModel:
     return PieceModel(path)
 
 
-def encode_pieces(docs: DataFrame, model_file: str) -> DataFrame:
-    """Encode whole texts: doc_id and ids, the end id last.
-
-    ``docs`` has doc_id and text; other columns are ignored. A null or empty
-    text gives the end id alone. Repeated rows give repeated rows.
-    """
+def _encoder(model_file: str) -> BatchMapper:
+    """Maps batches of doc_id and text to doc_id and ids."""
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = piece_model(model_file)
@@ -236,12 +232,11 @@ def encode_pieces(docs: DataFrame, model_file: str) -> DataFrame:
             values = pa.ListArray.from_arrays(offsets, pa.array(ids, pa.int32()))
             yield pa.record_batch({"doc_id": batch.column("doc_id"), "ids": values})
 
-    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    return map_text(texts, "text", encode, "doc_id long, ids array<int>")
+    return encode
 
 
-def decode_pieces(encoded: DataFrame, model_file: str) -> DataFrame:
-    """Add the text of each row's ids (doc_id, ids) as ``decoded``; a null list gives an empty text."""
+def _decoder(model_file: str) -> BatchMapper:
+    """Maps batches of doc_id and ids to the same with the decoded text."""
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = piece_model(model_file)
@@ -253,14 +248,37 @@ def decode_pieces(encoded: DataFrame, model_file: str) -> DataFrame:
                 texts = model.decode(ids.flatten().to_numpy(zero_copy_only=False), lengths)
                 yield pa.record_batch({"doc_id": batch.column("doc_id"), "ids": ids, "decoded": texts})
 
-    return map_batches(encoded.select("doc_id", "ids"), decode, "doc_id long, ids array<int>, decoded string")
+    return decode
+
+
+def _texts(docs: DataFrame) -> DataFrame:
+    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
+
+
+def encode_pieces(docs: DataFrame, model_file: str) -> DataFrame:
+    """Encode whole texts: doc_id and ids, the end id last.
+
+    ``docs`` has doc_id and text; other columns are ignored. A null or empty
+    text gives the end id alone. Repeated rows give repeated rows.
+    """
+    return map_text(_texts(docs), "text", _encoder(model_file), "doc_id long, ids array<int>")
+
+
+def decode_pieces(encoded: DataFrame, model_file: str) -> DataFrame:
+    """Add the text of each row's ids (doc_id, ids) as ``decoded``; a null list gives an empty text."""
+    return map_batches(encoded.select("doc_id", "ids"), _decoder(model_file), "doc_id long, ids array<int>, decoded string")
+
+
+def encode_and_decode(docs: DataFrame, model_file: str) -> DataFrame:
+    """:func:`encode_pieces`, then :func:`decode_pieces`, in one pass that loads the model once per core."""
+    encode, decode = _encoder(model_file), _decoder(model_file)
+    return map_text(_texts(docs), "text", lambda batches: decode(encode(batches)), "doc_id long, ids array<int>, decoded string")
 
 
 def piece_digests(spark: SparkSession, source_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Encode and decode every document; return the number of ids and digests of ids and decoded text."""
     model_file = f"{tokenizer_dir or os.environ['TOKENIZER_DIR']}/piece_bpe_32k.model"
-    decoded = decode_pieces(encode_pieces(sample_table(spark, source_dir, "documents"), model_file), model_file)
-    return decoded.select(
+    return encode_and_decode(sample_table(spark, source_dir, "documents"), model_file).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.concat_ws(" ", F.col("ids").cast("array<string>")).cast("binary"), 256).alias("ids_sha256"),

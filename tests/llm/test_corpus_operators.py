@@ -18,7 +18,7 @@ from runlens.llm.contamination import contaminated_words, drop_contaminated
 from runlens.llm.licences import licence_notices
 from runlens.llm.line_chunks import drop_repeated_lines, remove_repeated_chunks
 from runlens.llm.near_duplicates import TRIPLES, keep_one_per_group, near_duplicates
-from runlens.llm.pieces import decode_pieces, encode_pieces
+from runlens.llm.pieces import decode_pieces, encode_and_decode, encode_pieces
 from runlens.llm.quality import binomial_tail, drop_low_quality, quality_verdicts
 from runlens.llm.repeated_passages import repeated_passages
 from runlens.llm.shards import assign_shards
@@ -86,6 +86,7 @@ def test_pieces_equal_the_library(spark, docs, tokenizers):
     file = f"{tokenizers}/piece_bpe_32k.model"
     library = SentencePieceProcessor(model_file=file)
     found = decode_pieces(encode_pieces(docs, file), file).collect()
+    assert sorted(map(str, encode_and_decode(docs, file).collect())) == sorted(map(str, found))
     expected = [(i, library.encode(text or "") + [2]) for i, text in TEXTS]
     assert sorted((str(r.doc_id), r.ids, r.decoded) for r in found) == sorted(
         (str(i), ids, library.decode(ids)) for i, ids in expected
