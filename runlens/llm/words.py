@@ -63,9 +63,9 @@ def corpus_counts(docs: DataFrame, vocabulary: DataFrame, filter_map: bytes) ->
         for batch in batches:
             for text in batch.column("text").to_pylist():
                 words = folded_words(text)
-                found = Counter(compress(words, map(wanted.__getitem__, words)))
+                found = [*compress(words, map(wanted.__getitem__, words))]
                 total.update(found)
-                documents.update(found.keys())
+                documents.update(set(found))
         words = list(total)
         yield pa.record_batch({
             "word": pa.array(words, pa.binary()).cast(pa.string()),
