@@ -286,8 +286,7 @@ def current_board(snapshots: DataFrame, refresh_log: DataFrame, catalog: DataFra
     refresh gives an empty board. A job missing from the catalog is shown by
     its id.
     """
-    # A scalar filter on the partition column: only the newest refresh's
-    # folder is listed and read.
+    # A scalar filter, so that Parquet statistics rule out files of other refreshes.
     newest = refresh_log.agg(F.max("refresh_key")).scalar()
     return _with_names(snapshots.where(F.col("refresh_key") == newest), catalog)
 

@@ -109,7 +109,9 @@ class TypedLog:
         new_rows = inc.join(stored, [MONTH, "instance_id"], "left_anti").cache()
         inserted = new_rows.count()
         if inserted:
-            new_rows.select(*TYPED_COLUMNS, MONTH).write.mode("append").partitionBy(MONTH).parquet(self._path(version))
+            # Few files per month, in time order.
+            ordered = new_rows.select(*TYPED_COLUMNS, MONTH).repartitionByRange(MONTH, "start_time", "instance_id")
+            ordered.write.mode("append").partitionBy(MONTH).parquet(self._path(version))
         new_rows.unpersist()
         inc.unpersist()
         return inserted

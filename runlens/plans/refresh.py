@@ -9,6 +9,7 @@ poll in one batch job and publishes the result as a new store generation.
 from __future__ import annotations
 
 from collections.abc import Iterable
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -42,11 +43,11 @@ def refresh_activity_snapshot(
     step_b, job_b = _baselines(history)
     running = A.running_jobs(activity, sessions, excluded)
     snapshot = A.active_snapshot(running, step_b, job_b, as_of).withColumn("refresh_key", F.lit(key).cast("bigint"))
-    live.write_snapshots(snapshot, gen)
     log_row = live.spark.range(1).select(
         F.lit(key).cast("bigint").alias("refresh_key"),
         round_to_minute(A.as_timestamp(as_of)).alias("refresh_date"),
     )
+    live.write_snapshots(snapshot, log_row, gen)
     live.write_log(log_row, gen)
     return live.snapshots(gen).where(F.col("refresh_key") == key)
 
@@ -83,20 +84,16 @@ def record_refresh(
 def purge_snapshots(live: SnapshotStore, today: str) -> DataFrame:
     """Remove snapshots whose logged refresh happened before ``today``.
 
-    The log is left alone, and snapshot rows without a log row are kept.
-    The survivors are written as a new store generation, which is then
-    published; when nothing has expired the store is left as it is, so a
-    second purge changes nothing. Returns the surviving snapshot rows.
+    The log is left alone, and snapshot rows without a log row are kept. No
+    data is rewritten: one row records the day, and readers skip what has
+    expired, also if a late poll writes it again. A second purge changes
+    nothing. Returns the surviving snapshot rows.
     """
     gen = live.current_generation()
-    cutoff = F.lit(today).cast("date").cast("timestamp_ntz")
-    expired = live.refresh_log(gen).where(F.col("refresh_date") < cutoff).select("refresh_key")
-    snapshots = live.snapshots(gen)
-    if snapshots.join(expired, "refresh_key", "left_semi").isEmpty():
-        return snapshots
-    survivors = snapshots.join(expired, "refresh_key", "left_anti")
-    new_gen = live.replace_all(survivors, live.refresh_log(gen), reason=f"purge before {today}")
-    return live.snapshots(new_gen)
+    day = date.fromisoformat(today)
+    if live.purged_before(gen) < day:
+        live.purge_before(day, gen)
+    return live.snapshots(gen)
 
 
 def snapshots_from_polls(polls: DataFrame, excluded: DataFrame, step_baselines: DataFrame,

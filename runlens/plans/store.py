@@ -8,10 +8,10 @@ data team can reason about without a table format:
   so it sees the old set or the new set, never a mix. A failed run leaves an
   unpublished folder that no reader looks at; nothing is ever deleted here.
   Old versions stay on disk until an operator's retention job removes them.
-* **Key every append by its own partition.** Snapshots and refresh log rows are
-  partitioned by ``refresh_key`` and written with dynamic partition overwrite,
-  so writing the same refresh again replaces its own partition and adds no
-  rows. That makes stream replays and retried refreshes harmless.
+* **Add snapshots, never replace them.** Every write of snapshots or log rows
+  carries a ``write_id``, and readers take each refresh key's newest write. A
+  stream replay or a retried refresh therefore adds no visible rows. Retention
+  is one small row that tells readers which days have expired.
 
 Layout under a history root::
 
@@ -21,11 +21,14 @@ Layout under a history root::
 Layout under a snapshot root::
 
     generations/part-*.parquet      (generation, created_at, reason)
-    gen=<generation>/snapshots/refresh_key=<k>/part-*.parquet
-    gen=<generation>/refresh_log/refresh_key=<k>/part-*.parquet
-
-A new generation is made by a purge or a backfill, which rewrite the live
-tables; refreshes write into the newest generation. One writer is assumed.
+    gen=<generation>/snapshots/day=<d>/part-*.parquet
+    gen=<generation>/refresh_log/day=<d>/part-*.parquet
+    gen=<generation>/purges/part-*.parquet       (before)
+    received/day=<d>/batch_id=<b>/part-*.parquet
+
+A backfill makes a new generation; refreshes write into the newest one. Days
+are those of the refresh, so expired days can be removed as whole folders.
+One writer is assumed.
 """
 
 from __future__ import annotations
@@ -33,16 +36,20 @@ from __future__ import annotations
 import time
 import uuid
 from collections.abc import Callable, Mapping
+from datetime import date
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql.types import DateType, LongType, StringType, StructField, StructType
 
 from runlens.schemas import HISTORY_TABLES, MART_SCHEMAS, POLLS, REFRESH_LOG, SNAPSHOTS
 
 COMMITS_SCHEMA = "version string, committed_at timestamp_ntz, table_name string, row_count bigint"
 GENERATIONS_SCHEMA = "generation string, created_at timestamp_ntz, reason string"
+WRITE_ID = "write_id"
+DAY = "day"
+NOTHING_EXPIRED = date(1900, 1, 1)
 
 
 def new_version_id() -> str:
@@ -187,6 +194,7 @@ class SnapshotStore:
 
     def _publish_generation(self, reason: str, generation: str | None = None) -> str:
         generation = generation or new_version_id()
+        self.purge_before(NOTHING_EXPIRED, generation)
         row = self.spark.createDataFrame([(generation, reason)], "generation string, reason string")
         now = F.current_timestamp().cast("timestamp_ntz")
         _append_small(row.select("generation", now.alias("created_at"), "reason"), self.generations_path)
@@ -195,13 +203,37 @@ class SnapshotStore:
     def _path(self, generation: str, table: str) -> str:
         return f"{self.root}/gen={generation}/{table}"
 
+    def _stored(self, generation: str, table: str, schema: StructType) -> DataFrame:
+        """Every row ever written to a table of this generation, with its write and day."""
+        stored = StructType([*schema.fields, StructField(WRITE_ID, StringType()), StructField(DAY, DateType())])
+        return read_or_empty(self.spark, self._path(generation, table), stored)
+
+    def purged_before(self, generation: str | None = None) -> date:
+        """The day before which snapshots have expired."""
+        path = self._path(generation or self.current_generation(), "purges")
+        return read_or_empty(self.spark, path, "before date").agg(F.max("before")).first()[0] or NOTHING_EXPIRED
+
+    def purge_before(self, day: date, generation: str | None = None) -> None:
+        """Hide snapshots of refreshes logged before ``day``, those that are written later included."""
+        row = self.spark.createDataFrame([(day,)], "before date")
+        _append_small(row, self._path(generation or self.current_generation(), "purges"))
+
     def snapshots(self, generation: str | None = None) -> DataFrame:
+        """The newest write of each refresh key, without expired refreshes."""
         gen = generation or self.current_generation()
-        return read_or_empty(self.spark, self._path(gen, "snapshots"), SNAPSHOTS).select(*SNAPSHOTS.fieldNames())
+        stored = self._stored(gen, "snapshots", SNAPSHOTS)
+        newest = stored.groupBy("refresh_key").agg(F.max(WRITE_ID).alias(WRITE_ID))
+        rows = stored.join(newest, ["refresh_key", WRITE_ID], "left_semi")
+        before = self.purged_before(gen)
+        if before > NOTHING_EXPIRED:
+            expired = self.refresh_log(gen).where(F.col("refresh_date") < F.lit(before).cast("timestamp_ntz"))
+            rows = rows.join(expired, "refresh_key", "left_anti")
+        return rows.select(*SNAPSHOTS.fieldNames())
 
     def refresh_log(self, generation: str | None = None) -> DataFrame:
-        gen = generation or self.current_generation()
-        return read_or_empty(self.spark, self._path(gen, "refresh_log"), REFRESH_LOG).select(*REFRESH_LOG.fieldNames())
+        """One row per logged refresh key, from its newest write."""
+        stored = self._stored(generation or self.current_generation(), "refresh_log", REFRESH_LOG)
+        return stored.groupBy("refresh_key").agg(F.max_by("refresh_date", WRITE_ID).alias("refresh_date"))
 
     def next_refresh_key(self, generation: str | None = None) -> int:
         """One more than the largest key in the snapshots and the log, 1 when empty.
@@ -210,19 +242,25 @@ class SnapshotStore:
         refresh that failed before logging is never handed out again.
         """
         gen = generation or self.current_generation()
-        keys = self.snapshots(gen).select("refresh_key").unionByName(self.refresh_log(gen).select("refresh_key"))
+        keys = self._stored(gen, "snapshots", SNAPSHOTS).select("refresh_key")
+        keys = keys.unionByName(self._stored(gen, "refresh_log", REFRESH_LOG).select("refresh_key"))
         top = keys.agg(F.max("refresh_key").alias("k")).first()["k"]
         return int(top or 0) + 1
 
-    def write_snapshots(self, rows: DataFrame, generation: str | None = None) -> None:
-        """Store snapshot rows, replacing the partitions of the keys they carry."""
-        gen = generation or self.current_generation()
-        _replace_partitions(rows.select(*SNAPSHOTS.fieldNames()), self._path(gen, "snapshots"))
+    def write_snapshots(self, rows: DataFrame, log: DataFrame, generation: str | None = None) -> None:
+        """Store snapshot rows, which take the place of earlier ones of the keys they carry.
+
+        ``log`` has the log rows of these keys, for the day of each; keys
+        without one are stored under no day.
+        """
+        days = log.select("refresh_key", F.to_date("refresh_date").alias(DAY))
+        rows = rows.select(*SNAPSHOTS.fieldNames()).join(days, "refresh_key", "left")
+        _append_by_day(rows, self._path(generation or self.current_generation(), "snapshots"))
 
     def write_log(self, rows: DataFrame, generation: str | None = None) -> None:
-        """Store refresh log rows, replacing the partitions of the keys they carry."""
-        gen = generation or self.current_generation()
-        _replace_partitions(rows.select(*REFRESH_LOG.fieldNames()), self._path(gen, "refresh_log"))
+        """Store refresh log rows, which take the place of earlier ones of the keys they carry."""
+        rows = rows.select(*REFRESH_LOG.fieldNames()).withColumn(DAY, F.to_date("refresh_date"))
+        _append_by_day(rows, self._path(generation or self.current_generation(), "refresh_log"))
 
     # The stream's journal of received poll rows lives beside the generations:
     # it is the stream's input, not a table readers query.
@@ -233,50 +271,31 @@ class SnapshotStore:
 
     def write_received(self, polls: DataFrame, batch_id: int) -> None:
         """Journal one micro-batch of poll rows; a replay replaces its own partitions."""
-        rows = polls.select(*POLLS.fieldNames()).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-        _replace_partitions(rows, self.received_path, ("refresh_key", "batch_id"))
-
-    def received(self, keys: list[int] | None = None) -> DataFrame:
-        """Journaled poll rows, with the micro-batch that brought each.
-
-        With ``keys`` only those refresh keys' folders are listed and read,
-        so a batch's cost does not grow with the length of the journal.
-        """
-        schema = StructType([*POLLS.fields, StructField("batch_id", LongType(), True)])
-        if keys is None:
-            return read_or_empty(self.spark, self.received_path, schema).select(*POLLS.fieldNames(), "batch_id")
-        paths = [f"{self.received_path}/refresh_key={int(k)}" for k in keys]
-        rows = self.spark.read.option("basePath", self.received_path).schema(schema).parquet(*paths)
-        return rows.select(*POLLS.fieldNames(), "batch_id")
+        rows = polls.select(*POLLS.fieldNames(), F.to_date("polled_at").alias(DAY), F.lit(batch_id).cast("bigint").alias("batch_id"))
+        (
+            rows.hint("rebalance")
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy(DAY, "batch_id")
+            .parquet(self.received_path)
+        )
+
+    def received(self) -> DataFrame:
+        """Journaled poll rows, with their day and the micro-batch that brought each."""
+        schema = StructType([*POLLS.fields, StructField(DAY, DateType()), StructField("batch_id", LongType())])
+        return read_or_empty(self.spark, self.received_path, schema)
 
     def replace_all(self, snapshots: DataFrame, refresh_log: DataFrame, reason: str) -> str:
-        """Write a whole new generation, then publish it as the current one.
-
-        The generation's folders are new, so there is nothing to replace: a
-        plain partitioned write skips the per-partition staging and renames
-        that replacing partitions costs.
-        """
+        """Write a whole new generation, then publish it as the current one."""
         gen = new_version_id()
-        _write_new(snapshots.select(*SNAPSHOTS.fieldNames()), self._path(gen, "snapshots"))
-        _write_new(refresh_log.select(*REFRESH_LOG.fieldNames()), self._path(gen, "refresh_log"))
+        self.write_snapshots(snapshots, refresh_log, gen)
+        self.write_log(refresh_log, gen)
         return self._publish_generation(reason, gen)
 
 
-def _write_new(rows: DataFrame, path: str, by: tuple[str, ...] = ("refresh_key",)) -> None:
-    """Write a partitioned table into a folder that must not exist yet."""
-    rows.repartition(*by).write.mode("errorifexists").partitionBy(*by).parquet(path)
-
-
-def _replace_partitions(rows: DataFrame, path: str, by: tuple[str, ...] = ("refresh_key",)) -> None:
-    # One task per partition writes that partition's rows, so each refresh is
-    # one file rather than one file per upstream task.
-    (
-        rows.repartition(*by)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*by)
-        .parquet(path)
-    )
+def _append_by_day(rows: DataFrame, path: str) -> None:
+    # Rebalancing gives one file for a small refresh and several tasks for a large one.
+    rows.withColumn(WRITE_ID, F.lit(new_version_id())).hint("rebalance").write.mode("append").partitionBy(DAY).parquet(path)
 
 
 def history_and_snapshots(spark: SparkSession, root: str) -> tuple[HistoryStore, SnapshotStore]:

@@ -24,7 +24,7 @@ from runlens.operators import diagnostics as D
 from runlens.operators import history as H
 from runlens.operators import incidents
 from runlens.operators import quality as Q
-from runlens.plans import ingest, rebuild, refresh
+from runlens.plans import board_view, ingest, rebuild, refresh
 from runlens.plans.store import HistoryStore, SnapshotStore, VersionedTable, history_and_snapshots
 from runlens.schemas import EXCLUDED_JOBS, POLLS
 from runlens.session import shared_scratch
@@ -306,6 +306,22 @@ def current_board(spark: SparkSession, source_dir: str, as_of: str = EXTRACT_AS_
     return A.current_board(live.snapshots(), live.refresh_log(), history.read("job_catalog"))
 
 
+def publish_board_view(
+    spark: SparkSession,
+    source_dir: str,
+    as_ofs: Sequence[str] = SAMPLE_REFRESH_TIMES[1:],
+    store_root: str | None = None,
+) -> DataFrame:
+    """The board by its view name, published after the first refresh and read after the last."""
+    history, live = rebuilt_stores(spark, source_dir, store_root)
+    src = _activity_inputs(spark, source_dir)
+    for place, as_of in enumerate(as_ofs):
+        refresh.refresh_activity_snapshot(history, live, src["job_activity"], src["sessions"], src["excluded_jobs"], as_of)
+        if place == 0:
+            board_view.publish_board_view(history, live)
+    return spark.table("vActiveJobs")
+
+
 def last_refresh(
     spark: SparkSession,
     source_dir: str,

@@ -3,20 +3,21 @@
 Polls land in a folder as files (:mod:`runlens.sources.landing`). The stream
 reads them with the declared poll schema and, for each micro-batch, computes
 the snapshot of every poll it holds in one pass (a batch may hold several
-polls; the refresh key is a grouping key throughout), writes the snapshot
-partitions and then the log partitions of those keys.
+polls; the refresh key is a grouping key throughout), writes the snapshots
+and then the log rows of those keys.
 
 Why this survives restarts and bad deliveries:
 
 * The file source and the checkpoint record which files each batch read, so
   a restarted query resumes after the last committed batch and replays an
   unfinished one with the same files.
-* Every batch is first journaled under its own ``(refresh_key, batch_id)``
-  partitions, and the snapshot of each key it touches is recomputed from all
-  rows journaled for that key. A poll split over files, or delivered twice,
-  therefore still gives the snapshot of the whole poll, copies counted once.
-* Writes replace the partitions they carry, so a replayed batch rewrites
-  identical rows instead of adding them.
+* Every batch is first journaled, and the snapshot of each poll to which it adds
+  rows is recomputed from all rows journaled for that poll. A poll split over
+  files therefore still gives the snapshot of the whole poll.
+* A poll that is delivered again adds no new rows, so its stored estimates stay
+  as they were shown, whatever baselines have been learned since.
+* Readers take the newest write of each poll, so a replayed batch adds no
+  visible rows.
 * A poll that lands late is stored under its own, lower key; the board shows
   the largest logged key, so it never displaces a newer poll.
 * The log row comes from the poll itself, not from its running jobs, so a
@@ -29,40 +30,43 @@ depends on that poll's rows alone, as a refresh does.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from runlens.plans.refresh import snapshots_from_polls
 from runlens.plans.store import HistoryStore, SnapshotStore
+from runlens.schemas import POLLS
 from runlens.sources.landing import stream_landed_polls
 
 
 def refresh_batch(history: HistoryStore, live: SnapshotStore, excluded: DataFrame):
     """The ``foreachBatch`` function: store the snapshots and log rows of one batch.
 
-    The batch's rows are journaled first. The snapshots of the refresh keys
-    the batch touched are then recomputed from every row journaled for those
-    keys, so a poll split over several files or batches, or delivered again
-    later, still yields the snapshot of the whole poll.
+    The batch's rows are journaled first. The polls to which it adds rows are
+    then recomputed from everything journaled for them; only the days of those
+    polls are read.
     """
+    content = [name for name in POLLS.fieldNames() if name != "landed_at"]
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        polls = batch.persist()
+        live.write_received(batch, batch_id)
+        journal = live.received()
+        own = journal.where(F.col("batch_id") == batch_id)
+        days = own.agg(F.min("day").alias("first"), F.max("day").alias("last")).first()
+        if days["first"] is None:
+            return
+        journal = journal.where(F.col("day").between(F.lit(days["first"]), F.lit(days["last"])))
+        earlier = journal.where(F.col("batch_id") < batch_id)
+        added = own.select(*content).subtract(earlier.select(*content)).select("refresh_key").distinct()
+        polls = journal.join(added, "refresh_key", "left_semi").select(*POLLS.fieldNames()).persist()
         try:
-            live.write_received(polls, batch_id)
-            # The keys of one micro-batch: at most a few polls, bounded by the trigger size.
-            keys = [r["refresh_key"] for r in polls.select("refresh_key").distinct().collect()]
+            version, generation = history.current_version(), live.current_generation()
+            step_b, job_b = history.read("step_baselines", version), history.read("job_baselines", version)
+            snapshots, log = snapshots_from_polls(polls, excluded, step_b, job_b)
+            live.write_snapshots(snapshots, log, generation)
+            live.write_log(log, generation)
         finally:
             polls.unpersist()
-        if not keys:
-            return
-        version = history.current_version()
-        step_b = history.read("step_baselines", version)
-        job_b = history.read("job_baselines", version)
-        generation = live.current_generation()
-        touched = live.received(keys).drop("batch_id")
-        snapshots, log = snapshots_from_polls(touched, excluded, step_b, job_b)
-        live.write_snapshots(snapshots, generation)
-        live.write_log(log, generation)
 
     return handle
 
@@ -77,7 +81,7 @@ def start_refresh_stream(
     *,
     available_now: bool = False,
     processing_time: str = "1 minute",
-    max_files_per_trigger: int | None = None,
+    max_files_per_trigger: int = 100,
 ) -> StreamingQuery:
     """Start the streaming refresh; returns the running query.
 

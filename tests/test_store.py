@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 import fixture_tables as FX
 from runlens.operators import activity as A
 from runlens.plans import rebuild, refresh
+from runlens.plans.board_view import publish_board_view
 from runlens.plans.store import history_and_snapshots
 
 
@@ -43,7 +44,7 @@ def test_refresh_sequence_board_purge(spark, stores):
     # A refresh that failed after its snapshot write leaves key 5 without a log row.
     assert live.next_refresh_key() == 5
     orphan = live.snapshots().where(F.col("refresh_key") == 3).withColumn("refresh_key", F.lit(5).cast("bigint"))
-    live.write_snapshots(orphan.checkpoint(eager=True))
+    live.write_snapshots(orphan, live.refresh_log())
     assert live.next_refresh_key() == 6, "a key left by a failed write is never reused"
 
     catalog = history.read("job_catalog")
@@ -53,10 +54,38 @@ def test_refresh_sequence_board_purge(spark, stores):
     survivors = refresh.purge_snapshots(live, "2024-01-05")
     assert sorted({r["refresh_key"] for r in survivors.collect()}) == [2, 3, 5]
     assert live.refresh_log().count() == 4, "the purge leaves the log alone"
-    generation = live.current_generation()
     again = refresh.purge_snapshots(live, "2024-01-05")
-    assert live.current_generation() == generation, "a second purge changes nothing"
-    assert sorted(map(tuple, again.collect())) == sorted(map(tuple, survivors.collect()))
+    assert sorted(map(tuple, again.collect())) == sorted(map(tuple, survivors.collect())), "a second purge changes nothing"
+
+    # Writing a refresh again takes the place of its rows; an expired one stays hidden.
+    log = live.refresh_log().where("refresh_key in (1, 2)")
+    rows = survivors.where("refresh_key = 2").withColumn("elapsed_seconds", F.lit(1).cast("bigint"))
+    live.write_snapshots(rows.unionByName(rows.withColumn("refresh_key", F.lit(1).cast("bigint"))), log)
+    live.write_log(log)
+    rewritten = live.snapshots().collect()
+    assert sorted({r["refresh_key"] for r in rewritten}) == [2, 3, 5] and len(rewritten) == survivors.count() == 9
+    assert {r["elapsed_seconds"] for r in rewritten if r["refresh_key"] == 2} == {1}
+    assert live.refresh_log().count() == 4
+
+
+def test_board_view_follows_the_store(spark, stores):
+    src, history, live = stores
+
+    def same_rows() -> int:
+        rows = sorted(map(str, spark.sql("SELECT * FROM board_for_test").collect()))
+        assert rows == sorted(map(str, A.current_board(live.snapshots(), live.refresh_log(), history.read("job_catalog")).collect()))
+        return len(rows)
+
+    args = (src["job_activity"], src["sessions"], src["excluded_jobs"])
+    refresh.refresh_activity_snapshot(history, live, *args, "2024-01-05 10:02:00")
+    publish_board_view(history, live, "board_for_test")
+    assert same_rows() == 3
+    refresh.refresh_activity_snapshot(history, live, *args, "2024-01-05 10:03:00")
+    rebuild.rebuild_run_history(history, src["jobs"].limit(1), src["job_steps"], src["job_history"])
+    assert same_rows() == 3
+    refresh.purge_snapshots(live, "2024-01-06")
+    assert same_rows() == 0
+    rebuild.rebuild_run_history(history, src["jobs"], src["job_steps"], src["job_history"])
 
 
 def test_failed_rebuild_publishes_nothing(spark, stores):

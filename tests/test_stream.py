@@ -101,6 +101,16 @@ def test_poll_estimates(spark, setup):
     assert got["J1"]["estimated_completion"] == t("10:02:00")
     assert got["J3"]["execution_count"] is None and got["J3"]["estimated_completion"] is None
 
+    # Delivered again after a rebuild from an empty log, the poll keeps the estimates that were shown.
+    rebuild.rebuild_run_history(history, src["jobs"], src["job_steps"], src["job_history"].limit(0))
+    land_poll(poll(spark, 2), landing)
+    run(spark, setup)
+    assert {r["job_id"]: r for r in live.snapshots().collect()} == got
+    refresh.purge_snapshots(live, "2024-01-06")
+    land_poll(poll(spark, 2), landing)
+    run(spark, setup)
+    assert live.snapshots().count() == 0, "a purged poll stays purged"
+
 
 def test_capture_lands_a_poll_the_stream_reads(spark, setup):
     src, history, live, landing, _ = setup
