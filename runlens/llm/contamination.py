@@ -10,14 +10,15 @@ alignment; it must fit between the document's ends, and all words are compared.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import compress
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from runlens.llm.batches import map_batches, map_text, sample_table, stored
-from runlens.llm.words import corpus_counts, folded_words, word_bits, word_filter
+from runlens.llm.filters import bit_map, may_hold
+from runlens.llm.words import TextWords, corpus_counts, folded_words, with_keys
 
 WINDOW = 10
 
@@ -46,7 +47,7 @@ def _rarest_words(windows: DataFrame, docs: DataFrame) -> DataFrame:
     """Distinct windows with their rarest word in the documents and its place in the window."""
     distinct = windows.select("words").distinct()
     placed = distinct.select("words", F.posexplode("words").alias("place", "word"))
-    counts = corpus_counts(docs, placed, word_bits(placed))
+    counts = corpus_counts(docs, placed)
     rarest = F.min(F.struct("places", "word", "place")).alias("rarest")
     found = placed.join(counts, "word").groupBy("words").agg(rarest)
     return found.select("words", F.col("rarest.word").alias("word"), F.col("rarest.place").alias("place"))
@@ -63,26 +64,23 @@ def contaminated_words(docs: DataFrame, items: DataFrame, size: int = WINDOW) ->
     """
     windows = stored(item_windows(items, size), "windows")
     index = stored(_rarest_words(windows, docs), "window-index")
-    filter_map = word_bits(index)
+    bits = bit_map(with_keys(index))
 
     def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        wanted = word_filter(filter_map)
         place = pa.struct([("word", pa.string()), ("at", pa.int32()), ("before", pa.int32()), ("around", pa.list_(pa.string()))])
         for batch in batches:
-            counts, found = [], []
-            for text in batch.column("text").to_pylist():
-                words = folded_words(text)
-                counts.append(len(words))
-                found.append([
-                    {
-                        "word": words[at].decode(), "at": at, "before": min(at, size - 1),
-                        "around": [w.decode() for w in words[max(0, at - size + 1):at + size]],
-                    }
-                    for at in compress(range(len(words)), map(wanted.__getitem__, words))
-                ])
+            words = TextWords(batch.column("text").to_pylist())
+            found: list[list[dict]] = [[] for _ in words.counts]
+            hits = np.flatnonzero(may_hold(bits, words.keys))
+            texts = np.searchsorted(words.firsts + words.counts, hits, side="right")
+            for hit, text in zip(hits.tolist(), texts.tolist()):
+                first = int(words.firsts[text])
+                begin, end = max(first, hit - size + 1), min(first + int(words.counts[text]), hit + size)
+                around = words.between(begin, end)
+                found[text].append({"word": around[hit - begin], "at": hit - first, "before": hit - begin, "around": around})
             yield pa.record_batch({
                 "doc_id": batch.column("doc_id"), "text_key": batch.column("text_key"),
-                "n_words": pa.array(counts, pa.int64()), "places": pa.array(found, pa.list_(place)),
+                "n_words": pa.array(words.counts, pa.int64()), "places": pa.array(found, pa.list_(place)),
             })
 
     texts = docs.select(

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from runlens.llm.batches import map_text, sample_table
-from runlens.llm.words import corpus_counts, folded_words, word_bits
+from runlens.llm.words import corpus_counts, folded_words
 
 # Phrases that give a label wherever their words stand one after another.
 PHRASES = {"cc by": "cc-by", "general public license": "gpl", "all rights reserved": "reserved"}
@@ -119,7 +119,7 @@ def licence_notices(
     vocabulary = sorted({word.decode() for notice in notices for word in folded_words(notice.text.encode())})
     words = spark.createDataFrame([(word,) for word in vocabulary], "word string")
     # As many rows as the notices have distinct words.
-    documents_with = {row["word"]: row["documents"] for row in corpus_counts(docs, words, word_bits(words)).collect()}
+    documents_with = {row["word"]: row["documents"] for row in corpus_counts(docs, words).collect()}
     base = [(phrase.encode(), label) for phrase, label in phrases.items()]
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
