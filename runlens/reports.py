@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from runlens.operators import activity as A
 from runlens.operators import diagnostics as D
 from runlens.operators import history as H
-from runlens.operators import incidents
+from runlens.operators import incidents, load
 from runlens.operators import quality as Q
 from runlens.plans import board_view, ingest, rebuild, refresh
 from runlens.plans.store import HistoryStore, SnapshotStore, VersionedTable, history_and_snapshots
@@ -99,6 +99,11 @@ def failure_episodes(spark: SparkSession, source_dir: str) -> DataFrame:
     return incidents.failure_episodes(_normalized(spark, source_dir), read_source(spark, source_dir, "jobs"))
 
 
+def concurrent_runs_peak(spark: SparkSession, source_dir: str) -> DataFrame:
+    """For each hour of the log, the largest number of runs that executed at once."""
+    return load.concurrent_runs_peak(_normalized(spark, source_dir))
+
+
 def job_catalog(spark: SparkSession, source_dir: str) -> DataFrame:
     return _history(spark, source_dir)["job_catalog"]
 
