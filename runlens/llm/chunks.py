@@ -8,6 +8,7 @@ task. The ids of the texts are then gathered with array operations.
 from __future__ import annotations
 
 from collections.abc import Callable
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
@@ -40,19 +41,6 @@ def cut_at_spaces(
     return pieces.flatten(), pc.list_value_length(pieces).to_numpy(zero_copy_only=False).astype(np.int64)
 
 
-class _Index(dict):
-    """Numbers chunks in the order in which they are first seen."""
-
-    def __init__(self) -> None:
-        super().__init__()
-        self.new: list[str] = []
-
-    def __missing__(self, chunk: str) -> int:
-        self[chunk] = number = len(self)
-        self.new.append(chunk)
-        return number
-
-
 class ChunkEncoder:
     """Encodes chunks, asking ``encode_distinct`` only for chunks not seen before.
 
@@ -67,7 +55,7 @@ class ChunkEncoder:
         self._reset()
 
     def _reset(self) -> None:
-        self._index = _Index()
+        self._index: dict[str, int] = {}
         self._ids = np.zeros(0, np.int32)
         self._starts = np.zeros(0, np.int64)
         self._lengths = np.zeros(0, np.int64)
@@ -81,14 +69,17 @@ class ChunkEncoder:
             self._reset()
         found = chunks.dictionary_encode()
         distinct = found.dictionary.to_numpy(zero_copy_only=False).tolist()  # much faster than to_pylist
-        numbers = np.fromiter(map(self._index.__getitem__, distinct), np.int64, len(distinct))
-        numbers = numbers[found.indices.to_numpy()]
-        if self._index.new:
-            ids, starts, lengths = self._encode_distinct(self._index.new)
+        numbers = np.fromiter(map(self._index.get, distinct, repeat(-1)), np.int64, len(distinct))
+        unseen = np.flatnonzero(numbers < 0)
+        if len(unseen):
+            new = [distinct[i] for i in unseen.tolist()]
+            numbers[unseen] = np.arange(len(self._index), len(self._index) + len(new))
+            self._index.update(zip(new, numbers[unseen].tolist()))
+            ids, starts, lengths = self._encode_distinct(new)
             self._starts = np.concatenate([self._starts, len(self._ids) + starts])
             self._lengths = np.concatenate([self._lengths, lengths])
             self._ids = np.concatenate([self._ids, ids.astype(np.int32)])
-            self._index.new = []
+        numbers = numbers[found.indices.to_numpy()]
         lengths = self._lengths[numbers]
         total = np.concatenate([[0], np.cumsum(lengths)])
         return self._ids[ranges(self._starts[numbers], lengths)], np.diff(total[np.concatenate([[0], np.cumsum(per_text)])])

@@ -11,14 +11,13 @@ all blocks decode together with array operations.
 
 from __future__ import annotations
 
-from functools import cache
-
 import numpy as np
 
 BLOCK = 128
 COUNTS = np.array([60, 30, 20, 15, 12, 10, 8, 7, 6, 5, 4, 3, 2, 1, 0, 1])
 BITS = np.array([1, 2, 3, 4, 5, 6, 7, 8, 10, 12, 15, 20, 30, 60, 0, 60])
 HIGH, ESCAPE = 14, 15
+_LIMITS = np.uint64(1) << BITS[:HIGH].astype(np.uint64)
 _PAYLOAD = np.uint64((1 << 60) - 1)
 _U60 = np.uint64(60)
 
@@ -35,54 +34,43 @@ def blocks_of(lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 def encode(values: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Pack ``values``, whose blocks have these sizes; returns the words and the number per block."""
     values = values.astype(np.uint64)
-    ends = np.cumsum(sizes)
+    # Each block gets a row with room for a whole word after its last value.
+    width = BLOCK + int(COUNTS[0])
+    rows = np.arange(len(sizes)) * width
+    place = np.arange(len(values)) + np.repeat(rows - (np.cumsum(sizes) - sizes), sizes)
+    padded = np.zeros(len(sizes) * width, np.uint64)
+    padded[place] = values
 
-    @cache
-    def too_wide(s: int) -> np.ndarray:
-        """How many of the first i values do not fit selector ``s``, for every i."""
-        count = np.zeros(len(values) + 1, np.int32)
-        np.cumsum(values >= np.uint64(1) << np.uint64(BITS[s]), out=count[1:])
-        return count
+    # The narrowest selector that fits each value, then the largest of those over the next 1, 2, ... 60 values.
+    needed = np.zeros(len(padded), np.uint8)
+    needed[place] = np.searchsorted(_LIMITS, values, side="right")
+    chosen, span = np.full(len(padded), ESCAPE, np.uint8), 1
+    for s in range(HIGH - 1, -1, -1):
+        if COUNTS[s] > span:
+            more = int(COUNTS[s]) - span
+            needed[:-more] = np.maximum(needed[:-more], needed[more:])
+            span += more
+        chosen[needed <= s] = s
 
-    # The widest selector that any word needs; escapes apart, it fits everywhere.
-    most = int(values.max()) if len(values) else 0
-    widest = next((s for s in range(HIGH) if most < 1 << int(BITS[s])), ESCAPE)
-    at, block = ends - sizes, np.arange(len(sizes))
-    placed = []  # (first value, selector, block) of every word; all blocks advance together
-    while len(at):
-        selector = np.full(len(at), widest)
-        fitting, begin, until = np.arange(len(at)), at, ends[block]
-        for s in range(min(widest, HIGH) - 1, -1, -1):  # what fits a selector also fits all wider ones
-            count = too_wide(s)
-            more = count[np.minimum(begin + COUNTS[s], until)] == count[begin]
-            selector[fitting[more]] = s
-            more &= begin + COUNTS[s] < until  # a word that ends its block cannot hold more
-            fitting, begin, until = fitting[more], begin[more], until[more]
-            if not len(fitting):
-                break
-        placed.append(np.stack([at, selector, block]))
-        at = at + COUNTS[selector]
-        going = at < ends[block]
-        at, block = at[going], block[going]
-    if not placed:
-        return np.zeros(0, np.uint64), np.zeros(0, np.int64)
-    first, selector, block = np.concatenate(placed, axis=1)
-    order = np.argsort(first, kind="stable")
-    first, selector, block = first[order], selector[order], block[order]
+    begins, at, until = np.zeros(len(padded), bool), rows, rows + sizes
+    while len(at):  # all blocks advance together, by one word each
+        begins[at] = True
+        at = at + COUNTS[chosen[at]]
+        going = at < until
+        at, until = at[going], until[going]
+    first = np.flatnonzero(begins)
+    selector = chosen[first]
     words = selector.astype(np.uint64) << _U60
-    padded = np.concatenate([values, np.zeros(1, np.uint64)])
     for s in range(HIGH):
         own = np.flatnonzero(selector == s)
-        if len(own):
-            at = first[own][:, None] + np.arange(COUNTS[s])
-            at = np.where(at < ends[block[own]][:, None], at, len(values))
-            shifts = (np.arange(COUNTS[s]) * BITS[s]).astype(np.uint64)
-            words[own] |= np.bitwise_or.reduce(padded[at] << shifts, axis=1)
+        for i in range(COUNTS[s] if len(own) else 0):
+            words[own] |= padded[first[own] + i] << np.uint64(i * BITS[s])
     escaped = np.flatnonzero(selector == ESCAPE)
     words[escaped] |= padded[first[escaped]] & _PAYLOAD
     high = (np.uint64(HIGH) << _U60) | (padded[first[escaped]] >> _U60)
+    block = first // width
     per_block = np.bincount(block, minlength=len(sizes)) + np.bincount(block[escaped], minlength=len(sizes))
-    return np.insert(words, escaped + 1, high), per_block
+    return np.insert(words, escaped + 1, high) if len(escaped) else words, per_block
 
 
 def decode(words: np.ndarray, offsets: np.ndarray, sizes: np.ndarray) -> np.ndarray:
