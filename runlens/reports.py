@@ -19,6 +19,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from runlens.operators import accuracy
 from runlens.operators import activity as A
 from runlens.operators import diagnostics as D
 from runlens.operators import history as H
@@ -104,6 +105,12 @@ def concurrent_runs_peak(spark: SparkSession, source_dir: str) -> DataFrame:
     return load.concurrent_runs_peak(_normalized(spark, source_dir))
 
 
+def estimator_accuracy(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per job, how far each completion estimate would have been from the real end of past runs."""
+    history = _history(spark, source_dir)
+    return accuracy.estimator_accuracy(history["job_runs"], history["step_runs"], _checkpointed(history["complete_runs"]))
+
+
 def job_catalog(spark: SparkSession, source_dir: str) -> DataFrame:
     return _history(spark, source_dir)["job_catalog"]
 
