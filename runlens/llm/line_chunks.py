@@ -1,10 +1,9 @@
 """Removes passages of several lines that repeat across a corpus.
 
-Lines are grouped into chunks whose boundaries depend only on the lines around them:
-a rolling hash over the last line hashes ends a chunk when its low bits are zero. An
-inserted or removed line therefore moves boundaries only near itself, and a shared
-passage is cut alike in every document. A chunk of two or more lines that occurs
-again anywhere is compared byte by byte and kept only at its first place.
+Every two neighbouring lines with words form a chunk, together with the blank lines
+between them. A chunk thus depends on nothing around it, and a repeated passage of any
+length is the union of its repeated chunks, wherever it begins and ends. A chunk that
+occurs again anywhere is compared byte by byte and kept only at its first place.
 """
 
 from __future__ import annotations
@@ -16,33 +15,24 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from runlens.llm.batches import map_text, sample_table, stored
+from runlens.llm.batches import map_batches, map_text, sample_table, stored
 from runlens.llm.filters import bit_map, may_hold
 
-# Lines in the rolling hash, and the mean number of lines from one boundary to the next.
-ROLLING_LINES = 2
-MEAN_LINES = 2
 _FACTOR = 0x9E3779B97F4A7C15
 
 
-def line_chunks(lines: list[bytes]) -> list[tuple[int, int, int]]:
-    """Chunks with two or more lines that have a word: first line, line after the last, 64-bit hash."""
+def line_chunks(lines: list[bytes]) -> tuple[list[int], np.ndarray]:
+    """The lines with words, and a 64-bit key for each two neighbours among them.
+
+    Chunk ``i`` reaches from the ``i``-th such line to the next one. Equal chunks have
+    equal keys; different ones may share a key.
+    """
     from xxhash import xxh64_intdigest
 
-    hashes = [xxh64_intdigest(line) for line in lines]
-    spans: list[tuple[int, int]] = []
-    start = worded = 0
-    for end in range(1, len(lines) + 1):
-        worded += bool(lines[end - 1].split())
-        rolling = 0
-        for value in hashes[max(start, end - ROLLING_LINES):end]:
-            rolling = (rolling * _FACTOR + value) & (2**64 - 1)
-        if worded > 1 and (end == len(lines) or (rolling >> 32) % MEAN_LINES == 0):
-            spans.append((start, end))
-            start, worded = end, 0
-    if spans and start < len(lines):  # what is left after the last boundary is too short to stand alone
-        spans[-1] = (spans[-1][0], len(lines))
-    return [(start, end, xxh64_intdigest(b"\n".join(lines[start:end]))) for start, end in spans]
+    worded = [at for at, line in enumerate(lines) if line and not line.isspace()]
+    hashes = np.fromiter((xxh64_intdigest(lines[at]) for at in worded), np.uint64, len(worded))
+    keys = hashes[:-1] * np.uint64(_FACTOR) + hashes[1:]
+    return worded, (keys ^ (keys >> np.uint64(32))).view(np.int64)
 
 
 def _keyed(docs: DataFrame) -> DataFrame:
@@ -58,8 +48,8 @@ def _chunk_hashes(docs: DataFrame) -> DataFrame:
 
     def hashes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [h for text in batch.column("text").to_pylist() for _, _, h in line_chunks((text or b"").split(b"\n"))]
-            yield pa.record_batch({"key": np.array(found, np.uint64).view(np.int64)})
+            found = [line_chunks((text or b"").split(b"\n"))[1] for text in batch.column("text").to_pylist()]
+            yield pa.record_batch({"key": np.concatenate(found)})
 
     return map_text(docs.select("text"), "text", hashes, "key long")
 
@@ -69,7 +59,8 @@ def repeated_chunks(docs: DataFrame) -> DataFrame:
 
     Returns doc_id, text_key (tells rows with a repeated doc_id apart), and begin
     and end of each later copy in lines. The first place is that with the smallest
-    doc_id, null first. Rows equal in doc_id and text count as one.
+    doc_id, null first. Where a copy overlaps the first place, only the rest of it
+    counts. Rows equal in doc_id and text count as one.
     """
     docs = _keyed(docs)
     often = _chunk_hashes(docs).groupBy("key").count().where("count > 1")
@@ -80,14 +71,13 @@ def repeated_chunks(docs: DataFrame) -> DataFrame:
             rows, begins, ends, chunks = [], [], [], []
             for row, text in enumerate(batch.column("text").to_pylist()):
                 lines = (text or b"").split(b"\n")
-                found = line_chunks(lines)
-                passed = may_hold(bits, np.array([h for _, _, h in found], np.uint64).view(np.int64))
-                for (begin, end, _), wanted in zip(found, passed):
-                    if wanted:
-                        rows.append(row)
-                        begins.append(begin)
-                        ends.append(end)
-                        chunks.append(b"\n".join(lines[begin:end]))
+                worded, keys = line_chunks(lines)
+                for at in np.flatnonzero(may_hold(bits, keys)).tolist():
+                    begin, end = worded[at], worded[at + 1] + 1
+                    rows.append(row)
+                    begins.append(begin)
+                    ends.append(end)
+                    chunks.append(b"\n".join(lines[begin:end]))
             own = batch.select(["doc_id", "text_key"]).take(pa.array(rows, pa.int64()))
             yield pa.record_batch({
                 "doc_id": own.column(0), "text_key": own.column(1),
@@ -100,7 +90,27 @@ def repeated_chunks(docs: DataFrame) -> DataFrame:
     first = found.groupBy("chunk").agg(F.min(place).alias("first"), F.max(place).alias("last"))
     first = first.where(~F.col("first").eqNullSafe(F.col("last"))).select("chunk", "first")
     later = found.join(first, "chunk").where(~place.eqNullSafe(F.col("first")))
-    return later.select("doc_id", "text_key", "begin", "end").distinct()
+    same_text = F.col("doc_id").eqNullSafe(F.col("first.doc_id")) & (F.col("text_key") == F.col("first.text_key"))
+    first_end = F.when(same_text, F.col("first.begin") + F.col("end") - F.col("begin"))
+    return later.select("doc_id", "text_key", F.greatest("begin", first_end).alias("begin"), "end")
+
+
+def _cut_lines(cuts: DataFrame) -> DataFrame:
+    """One row per text, with a byte for each line up to its last cut: 1 if the line goes."""
+
+    def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            marks = []
+            for spans in batch.column("cuts").to_pylist():
+                marked = bytearray(max(span["end"] for span in spans))
+                for span in spans:
+                    marked[span["begin"]:span["end"]] = b"\1" * (span["end"] - span["begin"])
+                marks.append(bytes(marked))
+            yield pa.record_batch({"d": batch.column("d"), "k": batch.column("k"), "cut": pa.array(marks, pa.binary())})
+
+    spans = F.collect_list(F.struct("begin", "end")).alias("cuts")
+    texts = cuts.groupBy(F.col("doc_id").alias("d"), F.col("text_key").alias("k")).agg(spans)
+    return map_batches(texts, mark, "d long, k long, cut binary")
 
 
 def remove_repeated_chunks(docs: DataFrame) -> DataFrame:
@@ -110,13 +120,14 @@ def remove_repeated_chunks(docs: DataFrame) -> DataFrame:
     changes. A document that consists of copies ends up with an empty text; null
     and empty texts stay as they are. See :func:`repeated_chunks` for what counts.
     """
-    cuts = repeated_chunks(docs).groupBy("doc_id", "text_key").agg(F.collect_list(F.struct("begin", "end")).alias("cuts"))
-    cuts = cuts.select(F.col("doc_id").alias("d"), F.col("text_key").alias("k"), "cuts")
+    cuts = _cut_lines(repeated_chunks(docs))
     key = F.xxhash64(docs["text"], docs["text"].isNull())
     joined = docs.join(cuts, docs["doc_id"].eqNullSafe(cuts["d"]) & (key == cuts["k"]), "left")
     lines = F.split(docs["text"], "\n", -1)
-    kept = F.filter(lines, lambda line, at: ~F.exists(cuts["cuts"], lambda cut: (at >= cut["begin"]) & (at < cut["end"])))
-    text = F.when(cuts["cuts"].isNull(), docs["text"]).otherwise(F.array_join(kept, "\n"))
+    kept = F.array_join(F.filter(lines, lambda line, at: F.substring(cuts["cut"], at + 1, F.lit(1)) != F.lit(b"\1")), "\n")
+    # Blank lines around the copies do not count as text that is left.
+    kept = F.when(kept.rlike(r"[^ \t\n\r\f\x0B]"), kept).otherwise("")
+    text = F.when(cuts["cut"].isNull(), docs["text"]).otherwise(kept)
     return joined.select(*[text.alias(name) if name == "text" else docs[name] for name in docs.columns])
 
 

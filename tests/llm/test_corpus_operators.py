@@ -170,6 +170,29 @@ def test_line_dedup_keeps_the_first_copy(docs):
     assert kept.columns == docs.columns and 4 not in {r.doc_id for r in kept.collect()}
 
 
+def test_line_dedup_against_all_runs_of_lines(spark):
+    draw = random.Random(5)
+    pool = [prose(i, 6) for i in range(100, 160)] + ["", " "]
+    runs = [[draw.choice(pool) for _ in range(draw.randint(2, 6))] for _ in range(30)]
+    texts = []
+    for i in range(150):  # repeated runs of lines, each time between other lines
+        parts = [draw.choice(runs) if draw.random() < 0.5 else [prose(1000 + 10 * i + j, 6)] for j in range(7)]
+        texts.append([line for part in parts for line in part])
+    texts.append(["x y"] * 5)
+    first, expected = {}, {}
+    for i, lines in enumerate(texts):
+        worded, cut = [at for at, line in enumerate(lines) if line.strip()], set()
+        for begin, last in zip(worded, worded[1:]):
+            doc, at = first.setdefault(tuple(lines[begin:last + 1]), (i, begin))
+            if (doc, at) != (i, begin):
+                cut |= set(range(begin, last + 1)) - (set(range(at, at + last + 1 - begin)) if doc == i else set())
+        kept = "\n".join(line for at, line in enumerate(lines) if at not in cut)
+        expected[i] = kept if kept.strip() else ""
+    frame = spark.createDataFrame([(i, "\n".join(lines)) for i, lines in enumerate(texts)], "doc_id long, text string")
+    assert {r.doc_id: r.text for r in remove_repeated_chunks(frame).collect()} == expected
+    assert expected[150] == "x y\nx y"
+
+
 def test_decontamination_against_all_windows(spark, docs):
     item = " ".join(SHARED.split()[5:30])
     items = spark.createDataFrame([("a", item), ("b", "ONE"), ("c", None), ("a", item)], "item_id string, text string")
