@@ -1,16 +1,14 @@
-"""Repeated passages, found with a sparse suffix array over the whole corpus.
-
-Only suffixes that start at content-selected places are retained: where the hash of
-:data:`SEED_WORDS` words is the smallest in a window of such hashes. Every passage of
-:data:`LEAST_WORDS` words holds such a place, and every copy of it holds the same one.
-The retained suffixes are sorted, neighbours are compared, and each match is extended
-to the right and to the left. Prefixes before the places are sorted in the same way,
-from right to left, so a match with a long left side has its partner beside it too.
-
-Suffixes whose seed occurs once cannot match and are left out of the sort. It is a
-range-partitioned sort over the suffixes themselves, so a passage that a large part of
-the corpus shares is spread over many tasks; the suffixes at partition ends are
-compared in a second, small step.
+"""Repeated passages, found through content-selected places over the whole corpus.
+
+A place is selected where the hash of :data:`SEED_WORDS` words, its seed, is the smallest
+in a window of such hashes. Every passage of :data:`LEAST_WORDS` words belongs to one such
+place, and every copy of it to one with the same seed, so only passages at places whose
+seed occurs again are compared.
+
+Places with the same passages around them are first grouped into one context, which
+takes exact copies out of the way. Then the contexts are opened, and equal passages are
+grouped to find where each stands first. Both groupings combine rows before they are
+shuffled, so a passage that a large part of the corpus shares does not fill one task.
 """
 
 from __future__ import annotations
@@ -19,10 +17,10 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from runlens.llm.batches import map_batches, map_text, sample_table, stored
+from runlens.llm.batches import map_text, sample_table, stored
 from runlens.llm.filters import bit_map, may_hold
 
 LEAST_WORDS = 50
@@ -46,12 +44,16 @@ class _WordHashes(dict):
         return found
 
 
-def seeds(hashes: np.ndarray, least_words: int) -> tuple[np.ndarray, np.ndarray]:
-    """Selected places in a sequence of word hashes, and the hash of the seed at each."""
+def seeds(hashes: np.ndarray, least_words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Selected places in a sequence of word hashes, and the passages of ``least_words`` words.
+
+    Returns the seed's hash at each place, the first passage that belongs to each place
+    (those up to the next place's first belong to it too), and the hash of every passage.
+    """
     count = len(hashes) - SEED_WORDS + 1
     window = least_words - SEED_WORDS + 1
     if count < window:
-        return np.zeros(0, np.int64), np.zeros(0, np.uint64)
+        return np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.uint64)
     seed = np.zeros(count, np.uint64)
     for i in range(SEED_WORDS):
         seed = seed * _FACTOR + hashes[i:i + count]
@@ -59,132 +61,87 @@ def seeds(hashes: np.ndarray, least_words: int) -> tuple[np.ndarray, np.ndarray]
     seed *= _FACTOR
     # The place below the hash makes the leftmost of equal hashes the smallest.
     least = (seed >> _U32 << _U32) | np.arange(count, dtype=np.uint64)
+    passages = seed
     span = 1
     while span < window:
         step = min(span, window - span)
         least = np.minimum(least[:-step], least[step:])
+        passages = (passages[:-step] ^ (passages[:-step] >> _U32)) * _FACTOR + passages[step:]
         span += step
-    at = np.unique(least & _LOW).astype(np.int64)
-    return at, seed[at]
-
-
-def _matches(a: np.ndarray, b: np.ndarray, length_a: np.ndarray, length_b: np.ndarray) -> np.ndarray:
-    """How many leading values each row of ``a`` and ``b`` has in common, within both lengths."""
-    differ = np.concatenate([a != b, np.ones((len(a), 1), bool)], axis=1)
-    return np.minimum(differ.argmax(axis=1), np.minimum(length_a, length_b))
-
-
-_SUFFIX = "doc_id long, text_key long, at int, seed long, right binary, left binary"
-_SPAN = "doc_id long, text_key long, begin int, end int, earlier boolean"
+    at, first = np.unique(least & _LOW, return_index=True)
+    return seed[at.astype(np.int64)], first, passages
 
 
-def _suffixes(docs: DataFrame, least_words: int) -> DataFrame:
-    """Retained suffixes with a repeated seed: hashes of the words after the seed and, reversed, before it."""
+def _places(docs: DataFrame, least_words: int) -> DataFrame:
+    """Selected places with a repeated seed: the first passage's begin in words, and the hashes of all passages."""
 
-    def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, list[np.ndarray]]]:
+    def selected(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, list[tuple[np.ndarray, ...]]]]:
         known = _WordHashes()
         for batch in batches:
             words = [(text or b"").split() for text in batch.column("text").to_pylist()]
-            yield batch, [np.fromiter(map(known.__getitem__, w), np.uint64, len(w)) for w in words]
+            yield batch, [seeds(np.fromiter(map(known.__getitem__, w), np.uint64, len(w)), least_words) for w in words]
 
     def all_seeds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for _, texts in hashed(batches):
-            found = [seeds(hashes, least_words)[1] for hashes in texts]
-            yield pa.record_batch({"key": np.concatenate(found).view(np.int64)})
+        for _, texts in selected(batches):
+            yield pa.record_batch({"key": np.concatenate([seed for seed, _, _ in texts]).view(np.int64)})
 
     bits = bit_map(map_text(docs.select("text"), "text", all_seeds, "key long").groupBy("key").count().where("count > 1"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch, texts in hashed(batches):
-            rows, places, keys, right, left = [], [], [], [], []
-            for row, hashes in enumerate(texts):
-                at, seed = seeds(hashes, least_words)
+        for batch, texts in selected(batches):
+            rows, begins, keys, counts, hashes = [], [], [], [], []
+            for row, (seed, first, passages) in enumerate(texts):
                 wanted = may_hold(bits, seed.view(np.int64))
-                short = hashes.astype(">u4")
-                for place, key in zip(at[wanted].tolist(), seed[wanted].view(np.int64).tolist()):
-                    rows.append(row)
-                    places.append(place)
-                    keys.append(key)
-                    after = place + SEED_WORDS
-                    right.append(short[after:after + least_words - SEED_WORDS].tobytes())
-                    left.append(short[max(0, place - least_words + SEED_WORDS):place][::-1].tobytes())
-            own = batch.select(["doc_id", "text_key"]).take(pa.array(rows, pa.int64()))
+                count = np.diff(first, append=len(passages))
+                rows.append(np.full(np.count_nonzero(wanted), row))
+                begins.append(first[wanted])
+                keys.append(seed[wanted])
+                counts.append(count[wanted])
+                hashes.append(passages[np.repeat(wanted, count)])
+            own = batch.select(["doc_id", "text_key"]).take(pa.array(np.concatenate(rows), pa.int64()))
+            ends = np.append(0, np.cumsum(np.concatenate(counts))).astype(np.int32)
             yield pa.record_batch({
-                "doc_id": own.column(0), "text_key": own.column(1), "at": pa.array(places, pa.int32()),
-                "seed": pa.array(keys, pa.int64()), "right": pa.array(right, pa.binary()), "left": pa.array(left, pa.binary()),
+                "doc_id": own.column(0), "text_key": own.column(1),
+                "begin": pa.array(np.concatenate(begins).astype(np.int32)),
+                "seed": pa.array(np.concatenate(keys).view(np.int64)),
+                "passages": pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(hashes).view(np.int64))),
             })
 
-    return map_text(docs, "text", cut, _SUFFIX)
-
-
-def _compare(rows: pa.Table | pa.RecordBatch, least_words: int) -> pa.RecordBatch:
-    """Compare each suffix with the next one; both get the span of a long enough match."""
-    width = least_words - SEED_WORDS
-
-    def values(name: str) -> tuple[np.ndarray, np.ndarray]:
-        held = rows.column(name).to_pylist()
-        data = b"".join(x.ljust(4 * width, b"\0") for x in held)
-        return np.frombuffer(data, ">u4").reshape(-1, width), np.array([len(x) // 4 for x in held], np.int64)
-
-    (right, rights), (left, lefts) = values("right"), values("left")
-    seed, at = rows.column("seed").to_numpy(), rows.column("at").to_numpy().astype(np.int64)
-    after = _matches(right[:-1], right[1:], rights[:-1], rights[1:])
-    before = _matches(left[:-1], left[1:], lefts[:-1], lefts[1:])
-    doc_id = rows.column("doc_id").to_pylist()
-    text_key = rows.column("text_key").to_pylist()
-    order = [(d is not None, d or 0, k, a) for d, k, a in zip(doc_id, text_key, at.tolist())]
-    enough = (seed[:-1] == seed[1:]) & (SEED_WORDS + after + before >= least_words)
-    # A row that stands twice is no match: repeated input rows, and a partition with one suffix.
-    pair = np.array([i for i in np.flatnonzero(enough) if order[i] != order[i + 1]], np.int64)
-    own = np.concatenate([pair, pair + 1])
-    other = np.concatenate([pair + 1, pair])
-    return pa.record_batch({
-        "doc_id": pa.array([doc_id[i] for i in own], pa.int64()),
-        "text_key": pa.array([text_key[i] for i in own], pa.int64()),
-        "begin": pa.array(at[own] - np.tile(before[pair], 2), pa.int32()),
-        "end": pa.array(at[own] + SEED_WORDS + np.tile(after[pair], 2), pa.int32()),
-        "earlier": pa.array([order[j] < order[i] for i, j in zip(own, other)], pa.bool_()),
-    })
-
-
-def _neighbour_matches(suffixes: DataFrame, sides: tuple[str, str], least_words: int) -> DataFrame:
-    """Sort all suffixes by seed and ``sides`` and return the spans that neighbours have in common."""
-
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        first = last = None
-        for whole in batches:
-            for start in range(0, whole.num_rows, 5000):
-                batch = whole.slice(start, 5000)
-                if last is None:
-                    first, rows = batch.slice(0, 1), batch
-                else:
-                    rows = pa.Table.from_batches([last, batch]).combine_chunks()
-                last = batch.slice(batch.num_rows - 1)
-                found = _compare(rows, least_words)
-                yield pa.record_batch([*found.columns, pa.nulls(len(found), edge)], [*found.schema.names, "edge"])
-        if last is not None:  # what stands at the partition's ends meets other partitions' ends later
-            ends = pa.Table.from_batches([first, last]).combine_chunks().to_pylist()
-            nothing = [pa.nulls(2, field) for field in (pa.int64(), pa.int64(), pa.int32(), pa.int32(), pa.bool_())]
-            yield pa.record_batch([*nothing, pa.array(ends, edge)], [*(f.split()[0] for f in _SPAN.split(", ")), "edge"])
-
-    edge = pa.struct([
-        ("doc_id", pa.int64()), ("text_key", pa.int64()), ("at", pa.int32()), ("seed", pa.int64()),
-        ("right", pa.binary()), ("left", pa.binary()), ("part", pa.int32()),
-    ])
-    order = ["seed", *sides, "doc_id", "text_key", "at"]
-    ordered = suffixes.repartitionByRange(*order).sortWithinPartitions(*order).withColumn("part", F.spark_partition_id())
-    fields = _SUFFIX.replace(" long", ": long").replace(" int", ": int").replace(" binary", ": binary")
-    found = stored(map_batches(ordered, compare, f"{_SPAN}, edge struct<{fields}, part: int>"), "matches")
-
-    def across(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield _compare(batch, least_words)
+    places = map_text(docs, "text", cut, "doc_id long, text_key long, begin int, seed long, passages array<long>")
+    return places.withColumn("context", F.xxhash64("passages"))
+
 
-    # Two rows per partition: each partition's last suffix meets the first of the next one.
-    names = [name.split()[0] for name in _SUFFIX.split(", ")]
-    edges = found.where("edge is not null").select("edge.*")
-    edges = edges.repartition(1).sortWithinPartitions("part", *order).select(*names)
-    return found.where("edge is null").drop("edge").unionByName(map_batches(edges, across, _SPAN))
+def _shared_spans(places: DataFrame, least_words: int) -> DataFrame:
+    """For each place with repeated passages, the words they cover, and those that later copies cover.
+
+    All passages of a place hold its seed, so what they cover has no gaps.
+    """
+    place = F.struct("doc_id", "text_key", "begin")
+    contexts = places.groupBy("seed", "context").agg(
+        F.min(place).alias("first"), F.max(place).alias("last"), F.first("passages").alias("passages")
+    )
+    contexts = stored(contexts, "contexts")
+
+    def moved(name: str) -> Column:
+        return F.struct(f"{name}.doc_id", f"{name}.text_key", (F.col(f"{name}.begin") + F.col("n")).alias("begin"))
+
+    opened = contexts.select("seed", "context", "first", "last", F.posexplode("passages").alias("n", "passage"))
+    shared = opened.groupBy("seed", "passage").agg(F.min(moved("first")).alias("earliest"), F.max(moved("last")).alias("latest"))
+    shared = shared.where(~F.col("earliest").eqNullSafe(F.col("latest"))).drop("latest")
+    copied = F.when(~moved("first").eqNullSafe(F.col("earliest")), F.col("n"))
+    matched = opened.join(shared, ["seed", "passage"]).groupBy("seed", "context").agg(
+        F.min("first").alias("first"), F.min("n").alias("low"), F.max("n").alias("high"),
+        F.min(copied).alias("copied_low"), F.max(copied).alias("copied_high"),
+    )
+    # Outside the context's first place, every repeated passage is a later copy.
+    is_first = place.eqNullSafe(F.col("first"))
+    return places.drop("passages").join(matched, ["seed", "context"]).select(
+        "doc_id", "text_key",
+        (F.col("begin") + F.col("low")).alias("begin"),
+        (F.col("begin") + F.col("high") + least_words).alias("end"),
+        (F.col("begin") + F.when(is_first, F.col("copied_low")).otherwise(F.col("low"))).alias("copy_begin"),
+        (F.col("begin") + F.when(is_first, F.col("copied_high")).otherwise(F.col("high")) + least_words).alias("copy_end"),
+    )
 
 
 def _merged(spans: DataFrame, name: str) -> DataFrame:
@@ -203,21 +160,21 @@ def repeated_passages(docs: DataFrame, least_words: int = LEAST_WORDS) -> DataFr
     ``docs`` has doc_id and text; other columns are ignored. Words stand between
     ASCII white space and are compared as they are. Returns one row per text with
     such a passage: doc_id, text_key (tells rows with a repeated doc_id apart),
-    passages (begin and end in words) and removable: the parts that an earlier
-    text, or an earlier place of this one, also holds. If all removable parts go,
-    one copy of every passage is left. Rows equal in doc_id and text count as one
-    text. Null and empty texts have no passages; a null doc_id comes first.
+    passages (begin and end in words) and removable: all copies of ``least_words``
+    words that an earlier text, or an earlier place of this one, also holds. If all
+    removable parts go, each of their words is left at an earlier place of a copy.
+    Rows equal in doc_id and text count as one text. Null and empty texts have no
+    passages; a null doc_id comes first.
     """
     keyed = docs.select(
         F.col("doc_id").cast("long").alias("doc_id"),
         F.xxhash64("text", F.col("text").isNull()).alias("text_key"),
         F.col("text").cast("binary").alias("text"),
     )
-    suffixes = stored(_suffixes(keyed, least_words), "suffixes")
-    found = _neighbour_matches(suffixes, ("right", "left"), least_words)
-    found = found.unionByName(_neighbour_matches(suffixes, ("left", "right"), least_words)).distinct()
-    removable = _merged(found.where("earlier"), "removable").withColumnsRenamed({"doc_id": "d", "text_key": "k"})
-    passages = _merged(found, "passages")
+    found = stored(_shared_spans(stored(_places(keyed, least_words), "places"), least_words), "spans")
+    copies = found.where("copy_begin is not null").select("doc_id", "text_key", F.col("copy_begin").alias("begin"), F.col("copy_end").alias("end"))
+    removable = _merged(copies, "removable").withColumnsRenamed({"doc_id": "d", "text_key": "k"})
+    passages = _merged(found.select("doc_id", "text_key", "begin", "end"), "passages")
     same = passages["doc_id"].eqNullSafe(removable["d"]) & (passages["text_key"] == removable["k"])
     empty = F.array().cast("array<struct<begin: int, end: int>>")
     return passages.join(removable, same, "left").select(

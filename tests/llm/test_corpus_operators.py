@@ -161,6 +161,30 @@ def test_repeated_passages_against_all_windows(docs):
     assert {r.doc_id for r in found if r.removable} == {4, 6}
 
 
+def check_passages(spark, texts: list[str]) -> None:
+    """Compare passages and removable parts with those of all windows of 50 words."""
+    first, often, expected = {}, Counter(), {}
+    words = [text.split() for text in texts]
+    windows = [[tuple(own[at:at + 50]) for at in range(len(own) - 49)] for own in words]
+    for i, own in enumerate(windows):
+        often.update(own)
+        for at, window in enumerate(own):
+            first.setdefault(window, (i, at))
+    for i, own in enumerate(windows):
+        shared = {p for at, w in enumerate(own) if often[w] > 1 for p in range(at, at + 50)}
+        if shared:
+            expected[i] = shared, {p for at, w in enumerate(own) if first[w] != (i, at) for p in range(at, at + 50)}
+    rows = repeated_passages(spark.createDataFrame([*enumerate(texts)], "doc_id long, text string")).collect()
+    found = {r.doc_id: tuple({p for s in spans for p in range(s.begin, s.end)} for spans in (r.passages, r.removable)) for r in rows}
+    assert found == expected
+
+
+def test_every_later_copy_of_a_passage_is_removable(spark):
+    passages = [prose(20 + i, 50 + 5 * i) for i in range(8)]
+    copies = [passage for passage in passages for _ in range(10)]
+    check_passages(spark, [f"{prose(100 + i, 45)} {text} {prose(300 + i, 45)}" for i, text in enumerate(copies)] + ["x " * 120])
+
+
 def test_line_dedup_keeps_the_first_copy(docs):
     rows = {r.doc_id: r.text for r in remove_repeated_chunks(docs).collect()}
     assert rows[0] == TEXTS[0][1] and rows[4] == ""
