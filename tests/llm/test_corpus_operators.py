@@ -185,6 +185,14 @@ def test_every_later_copy_of_a_passage_is_removable(spark):
     check_passages(spark, [f"{prose(100 + i, 45)} {text} {prose(300 + i, 45)}" for i, text in enumerate(copies)] + ["x " * 120])
 
 
+def test_passages_are_found_among_copies_that_share_less(spark):
+    texts = []
+    for i in range(8):
+        words = prose(40 + i, 50).split()
+        texts += [" ".join(words)] * 2 + [" ".join(words[:40])] * 25 + [" ".join(words[10:])] * 25
+    check_passages(spark, [f"{prose(1000 + i, 45)} {text} {prose(3000 + i, 45)}" for i, text in enumerate(texts)])
+
+
 def test_line_dedup_keeps_the_first_copy(docs):
     rows = {r.doc_id: r.text for r in remove_repeated_chunks(docs).collect()}
     assert rows[0] == TEXTS[0][1] and rows[4] == ""
