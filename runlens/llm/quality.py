@@ -5,7 +5,8 @@ scaled by what good documents show, and their maximum is the document's score. O
 labelled documents that took no part in the scaling, cutoffs of a fixed grid are tested
 per stratum with an exact binomial bound: one passes if so few good documents lie above
 it that a false-rejection rate over ``ALPHA`` would show so few only with probability
-``DELTA`` divided by the number of strata. Tests go from the highest cutoff down and end
+``DELTA`` divided by the number of strata. Strata with too few labelled documents for
+that are tested together, as one larger stratum. Tests go from the highest cutoff down and end
 at the first failure, which corrects for the number of cutoffs; the last to pass is used.
 """
 
@@ -15,10 +16,10 @@ import re
 from collections import Counter
 from collections.abc import Iterator
 from itertools import takewhile
-from math import exp, lgamma, log
+from math import ceil, exp, lgamma, log
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from runlens.llm.batches import map_batches, map_text, sample_table, stored
@@ -106,11 +107,23 @@ def binomial_tail(n: int, k: int, rate: float) -> float:
 def _controlled_cutoffs(held_out: DataFrame, alpha: float, delta: float) -> DataFrame:
     """The lowest cutoff of each stratum that passes its test: stratum and cutoff.
 
-    ``held_out`` has the stratum and score of good documents. A stratum where no
-    cutoff passes, for want of labelled documents, is absent.
+    ``held_out`` has the stratum and score of good documents. Strata too small to pass
+    any test are merged, with the next larger ones if they are too small together, and
+    share a cutoff. A stratum without held-out documents is absent; so are all of them if
+    they are too few in total.
     """
     above = [F.count_if(F.col("score") > cutoff) for cutoff in CUTOFFS]
-    counts = stored(held_out.groupBy("stratum").agg(F.count("*").alias("n"), F.array(*above).alias("above")), "cutoffs")
+    counts = stored(held_out.groupBy("stratum").agg(F.count("*").alias("n"), F.array(*above).alias("above")), "strata")
+    # With fewer documents than this, even a cutoff with none above it fails.
+    least = ceil(log(delta / max(1, counts.count())) / log(1 - alpha))
+    # One row per stratum, so a single task can order them.
+    smaller = F.sum("n").over(Window.orderBy("n", "stratum").rowsBetween(Window.unboundedPreceding, -1))
+    merged = counts.withColumn("merged", (F.col("n") < least) | (F.coalesce(smaller, F.lit(0)) < least))
+    together = [F.sum(F.col("above")[i]) for i in range(len(CUTOFFS))]
+    merged = merged.groupBy(F.when(~F.col("merged"), F.col("stratum"))).agg(
+        F.collect_list("stratum").alias("strata"), F.sum("n").alias("n"), F.array(*together).alias("above")
+    )
+    counts = stored(merged.select("strata", "n", "above"), "cutoffs")
     level = delta / max(1, counts.count())
 
     def test(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -122,9 +135,10 @@ def _controlled_cutoffs(held_out: DataFrame, alpha: float, delta: float) -> Data
                     zip(reversed(CUTOFFS), reversed(row["above"])),
                 )
                 lowest.append(min((cutoff for cutoff, _ in passed), default=None))
-            yield pa.record_batch({"stratum": batch.column("stratum"), "cutoff": pa.array(lowest, pa.float64())})
+            yield pa.record_batch({"strata": batch.column("strata"), "cutoff": pa.array(lowest, pa.float64())})
 
-    return map_batches(counts, test, "stratum string, cutoff double").where("cutoff is not null")
+    tested = map_batches(counts, test, "strata array<string>, cutoff double").where("cutoff is not null")
+    return tested.select(F.explode("strata").alias("stratum"), "cutoff")
 
 
 def quality_verdicts(docs: DataFrame, labels: DataFrame, stratum: str = "lang", alpha: float = ALPHA, delta: float = DELTA) -> DataFrame:
@@ -134,8 +148,9 @@ def quality_verdicts(docs: DataFrame, labels: DataFrame, stratum: str = "lang",
     (1 for good); other columns are ignored. A document fails outright with fewer
     than :data:`LEAST_WORDS` words or with over half its words in repeated windows.
     With probability 1 - ``delta``, no stratum loses more than a share ``alpha`` of
-    its good documents to the cutoffs. Where a stratum has too few labels for that,
-    only the outright rules apply. One row comes back per input row.
+    its good documents to the cutoffs. Strata with too few labels for that count as one
+    stratum. Only the outright rules apply to a stratum without labels, and to all
+    strata if the labels are too few in total. One row comes back per input row.
     """
     signals = stored(text_signals(docs, stratum), "signals")
     good = labels.where("quality = 1").select(F.col("doc_id").cast("long").alias("doc_id")).distinct()

@@ -279,3 +279,15 @@ def test_quality_rules(spark, docs):
     # Without labels only the outright rules decide.
     kept = drop_low_quality(docs, labels.limit(0))
     assert {r.doc_id for r in kept.collect()} == {0, 4, 5, 6, 7, None}
+
+
+def test_quality_cutoffs_reach_strata_with_few_labels(spark):
+    # "de" has too few labels for a cutoff of its own, and "fr" has none.
+    sizes = {"en": range(1000, 2000), "es": range(2000, 2700), "de": range(3000, 3060), "fr": range(4000, 4010)}
+    good = [(i, prose(i, 60), lang) for lang, ids in sizes.items() for i in ids]
+    bad = [(i, prose(i, 60).replace(" ", "$$$ "), lang) for at, lang in enumerate(sizes) for i in range(5000 + 10 * at, 5010 + 10 * at)]
+    corpus = spark.createDataFrame(good + bad, "doc_id long, text string, lang string")
+    labels = spark.createDataFrame([(i, int(i < 5000)) for i, _, lang in good + bad if lang != "fr"], "doc_id long, quality int")
+    rows = quality_verdicts(corpus, labels).collect()
+    assert {r.stratum for r in rows if r.doc_id >= 5000 and r.kept} == {"fr"}
+    assert sum(r.kept for r in rows if r.doc_id < 5000) >= 0.97 * len(good)
