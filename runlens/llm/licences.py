@@ -50,6 +50,24 @@ NOTICES = (
     ),
     Notice("gpl-3.0", "This work is licensed under the GNU General Public License, version 3", ("gnu general public license", "version 3")),
     Notice("gpl-2.0", "This work is licensed under the GNU General Public License, version 2", ("gnu general public license", "version 2")),
+    Notice(
+        "gpl-3.0",
+        "under the terms of the GNU General Public License as published by the Free Software "
+        "Foundation, either version 3 of the License",
+        ("gnu general public license", "version 3"),
+    ),
+    Notice(
+        "gpl-2.0",
+        "under the terms of the GNU General Public License as published by the Free Software "
+        "Foundation, either version 2 of the License",
+        ("gnu general public license", "version 2"),
+    ),
+    Notice(
+        "gpl-1.0",
+        "under the terms of the GNU General Public License as published by the Free Software "
+        "Foundation, either version 1, or (at your option) any later version",
+        ("gnu general public license", "version 1"),
+    ),
     Notice("lgpl", "licensed under the GNU Lesser General Public License", ("lesser general public license",)),
     Notice("mpl-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0", ("mozilla public license",)),
     Notice("cc-by-nc-4.0", "Licensed under CC BY-NC 4.0", ("cc by nc", "4 0")),

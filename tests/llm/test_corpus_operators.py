@@ -254,6 +254,18 @@ def test_licences(docs):
     assert found.score == 1.0 and rows[0].labels == [] and rows[1].first_word is None
 
 
+def test_standard_gpl_notices(spark):
+    notice = (
+        "This program is free software: you can redistribute it and/or modify\n# it under the terms of the GNU {} as published by\n"
+        "# the Free Software Foundation, either version {}, or\n# (at your option) any later version."
+    )
+    gpl = "General Public License"
+    cases = [(gpl, "3 of the License"), (gpl, "2 of the License"), (gpl, "1"), ("Lesser " + gpl, "3 of the License")]
+    frame = spark.createDataFrame([(i, notice.format(*case)) for i, case in enumerate(cases)], "doc_id long, text string")
+    found = {r.doc_id: r.labels for r in licence_notices(frame).collect()}
+    assert found == {0: ["gpl", "gpl-3.0"], 1: ["gpl", "gpl-2.0"], 2: ["gpl", "gpl-1.0"], 3: ["gpl", "lgpl"]}
+
+
 def test_shards_balance_bytes_and_number_rows(spark, docs):
     many = spark.range(4000).selectExpr("id as doc_id", "repeat('x', int(id % 97)) as text", "if(id % 3 = 0, 'en', 'de') as lang")
     rows = assign_shards(many, 7).collect()
