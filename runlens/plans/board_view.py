@@ -1,46 +1,22 @@
-"""The live board as a named SQL view over the stores."""
+"""The live board as a named SQL view over the stored tables."""
 
 from __future__ import annotations
 
 from runlens.plans.store import HistoryStore, SnapshotStore
 
-# Spark resolves the paths each time the view is read, so the view follows every
-# later refresh, purge and rebuild. Ids of versions and generations occur in file
-# paths and sort by time.
 _VIEW = """CREATE OR REPLACE VIEW {name} AS
-WITH current AS (
-    SELECT (SELECT max(generation) FROM parquet.`{live}/generations`) AS generation,
-           (SELECT max(version) FROM parquet.`{history}/commits`) AS version
-),
-refreshes AS (
-    SELECT refresh_key, max_by(refresh_date, write_id) AS refresh_date
-    FROM parquet.`{live}/gen=*/refresh_log`
-    WHERE contains(_metadata.file_path, (SELECT generation FROM current))
-    GROUP BY refresh_key
-),
-purged AS (
-    SELECT max(before) AS before FROM parquet.`{live}/gen=*/purges`
-    WHERE contains(_metadata.file_path, (SELECT generation FROM current))
-),
-newest AS (
-    SELECT * FROM parquet.`{live}/gen=*/snapshots`
-    WHERE contains(_metadata.file_path, (SELECT generation FROM current))
-      AND refresh_key = (SELECT max(refresh_key) FROM refreshes)
-      AND (SELECT max_by(refresh_date, refresh_key) FROM refreshes) >= (SELECT before FROM purged)
-),
-names AS (
-    SELECT job_id, name FROM parquet.`{history}/sets/*/job_catalog`
-    WHERE contains(_metadata.file_path, (SELECT version FROM current))
-)
-SELECT refresh_key, coalesce(name, upper(newest.job_id)) AS job_name,
+WITH newest AS (SELECT max(refresh_key) AS refresh_key, max_by(day, refresh_key) AS day FROM {refresh_log})
+SELECT refresh_key, coalesce(name, upper(shown.job_id)) AS job_name,
        elapsed_seconds, execution_count, remaining_seconds, estimated_completion
-FROM newest LEFT JOIN names ON newest.job_id = names.job_id
-WHERE write_id = (SELECT max(write_id) FROM newest)"""
+FROM {snapshots} AS shown LEFT JOIN {job_catalog} AS catalog ON shown.job_id = catalog.job_id
+WHERE refresh_key = (SELECT refresh_key FROM newest) AND day = (SELECT day FROM newest)"""
 
 
 def publish_board_view(history: HistoryStore, live: SnapshotStore, name: str = "vActiveJobs") -> None:
     """Create the view ``name``, which always shows what ``current_board`` would.
 
-    It needs to be published once, after the first refresh that stored a running job.
+    It needs to be published once, at any time, and follows every later refresh, purge
+    and rebuild.
     """
-    live.spark.sql(_VIEW.format(name=name, live=live.root, history=history.root))
+    tables = {"snapshots": live.snapshot_table.name, "refresh_log": live.log_table.name, "job_catalog": history.catalog_table}
+    live.spark.sql(_VIEW.format(name=name, **tables))

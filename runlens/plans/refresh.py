@@ -3,13 +3,13 @@
 A refresh computes the running jobs' estimates at one ``as_of``, writes them
 under a new refresh key and only then writes the log row that makes them
 visible, even when nothing runs. The backfill does the same for every landed
-poll in one batch job and publishes the result as a new store generation.
+poll in one batch job and puts the result in place of everything stored.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -36,10 +36,13 @@ def refresh_activity_snapshot(
 
     The key is one more than any key in the snapshots or the log, so a key
     left by a failed earlier write is never reused. One ``as_of`` serves the
-    whole refresh. Returns the stored snapshot rows of the new key.
+    whole refresh. Keys rise with time, so a refresh must not lie on an earlier day
+    than the newest one in the log. Returns the stored snapshot rows of the new key.
     """
-    gen = live.current_generation()
-    key = live.next_refresh_key(gen)
+    newest = live.newest_day()
+    if newest and date.fromisoformat(as_of[:10]) < newest - timedelta(days=1):
+        raise ValueError(f"cannot refresh as of {as_of}: the log already reaches {newest}")
+    key = live.next_refresh_key()
     step_b, job_b = _baselines(history)
     running = A.running_jobs(activity, sessions, excluded)
     snapshot = A.active_snapshot(running, step_b, job_b, as_of).withColumn("refresh_key", F.lit(key).cast("bigint"))
@@ -47,17 +50,16 @@ def refresh_activity_snapshot(
         F.lit(key).cast("bigint").alias("refresh_key"),
         round_to_minute(A.as_timestamp(as_of)).alias("refresh_date"),
     )
-    live.write_snapshots(snapshot, log_row, gen)
-    live.write_log(log_row, gen)
-    return live.snapshots(gen).where(F.col("refresh_key") == key)
+    live.write_snapshots(snapshot, log_row, new_keys=True)
+    live.write_log(log_row)
+    return live.snapshots().where(F.col("refresh_key") == key)
 
 
 def log_with_counts(live: SnapshotStore) -> DataFrame:
     """The refresh log with the number of snapshot rows stored under each key."""
-    gen = live.current_generation()
-    counts = live.snapshots(gen).groupBy("refresh_key").agg(F.count(F.lit(1)).alias("snapshot_rows"))
+    counts = live.snapshots().groupBy("refresh_key").agg(F.count(F.lit(1)).alias("snapshot_rows"))
     return (
-        live.refresh_log(gen)
+        live.refresh_log()
         .join(counts, "refresh_key", "left")
         .select("refresh_key", "refresh_date", F.coalesce("snapshot_rows", F.lit(0)).cast("bigint").alias("snapshot_rows"))
     )
@@ -84,16 +86,11 @@ def record_refresh(
 def purge_snapshots(live: SnapshotStore, today: str) -> DataFrame:
     """Remove snapshots whose logged refresh happened before ``today``.
 
-    The log is left alone, and snapshot rows without a log row are kept. No
-    data is rewritten: one row records the day, and readers skip what has
-    expired, also if a late poll writes it again. A second purge changes
-    nothing. Returns the surviving snapshot rows.
+    The log is left alone, and snapshot rows without a log row are kept. A second
+    purge changes nothing. Returns the surviving snapshot rows.
     """
-    gen = live.current_generation()
-    day = date.fromisoformat(today)
-    if live.purged_before(gen) < day:
-        live.purge_before(day, gen)
-    return live.snapshots(gen)
+    live.purge_before(date.fromisoformat(today))
+    return live.snapshots()
 
 
 def snapshots_from_polls(polls: DataFrame, excluded: DataFrame, step_baselines: DataFrame,
@@ -116,10 +113,10 @@ def backfill_snapshots_from_polls(
 ) -> DataFrame:
     """Rebuild the snapshot store and log from all landed polls in one batch.
 
-    The rebuilt tables replace the stored ones as a new generation. Returns
-    the refresh log with the number of snapshot rows under each key.
+    The rebuilt rows replace the stored ones. Returns the refresh log with the
+    number of snapshot rows under each key.
     """
     step_b, job_b = _baselines(history)
     snapshots, log = snapshots_from_polls(polls, excluded, step_b, job_b)
-    live.replace_all(snapshots, log, reason="backfill from polls")
+    live.replace_all(snapshots, log)
     return log_with_counts(live)

@@ -1,34 +1,15 @@
-"""Plain-Parquet stores for the history mart and the live snapshots.
+"""Stores for the history mart and the live snapshots.
 
-Parquet has no transactions, so both stores follow two simple rules that a
-data team can reason about without a table format:
-
-* **Write new data beside the old, then publish it with one small append.**
-  A reader resolves the newest published version first and reads only that,
-  so it sees the old set or the new set, never a mix. A failed run leaves an
-  unpublished folder that no reader looks at; nothing is ever deleted here.
-  Old versions stay on disk until an operator's retention job removes them.
-* **Add snapshots, never replace them.** Every write of snapshots or log rows
-  carries a ``write_id``, and readers take each refresh key's newest write. A
-  stream replay or a retried refresh therefore adds no visible rows. Retention
-  is one small row that tells readers which days have expired.
-
-Layout under a history root::
+The six history tables are replaced together. A rebuild writes them beside the old
+ones and then publishes all with one small append, so a reader sees the old set or the
+new set, never a mix; a failed run leaves a folder that no reader looks at:
 
     sets/<version>/<table>/part-*.parquet
     commits/part-*.parquet          (version, committed_at, table_name, row_count)
 
-Layout under a snapshot root::
-
-    generations/part-*.parquet      (generation, created_at, reason)
-    gen=<generation>/snapshots/day=<d>/part-*.parquet
-    gen=<generation>/refresh_log/day=<d>/part-*.parquet
-    gen=<generation>/purges/part-*.parquet       (before)
-    received/day=<d>/batch_id=<b>/part-*.parquet
-
-A backfill makes a new generation; refreshes write into the newest one. Days
-are those of the refresh, so expired days can be removed as whole folders.
-One writer is assumed.
+Snapshots and the refresh log are tables in Spark's catalog, partitioned by the day of
+the refresh (:mod:`runlens.plans.day_table`), and any SQL client can read them by name.
+The newest job catalog is a table beside them. One writer is assumed.
 """
 
 from __future__ import annotations
@@ -37,19 +18,17 @@ import time
 import uuid
 from collections.abc import Callable, Mapping
 from datetime import date
+from hashlib import sha256
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, LongType, StringType, StructField, StructType
+from pyspark.sql.types import DateType, LongType, StructField, StructType
 
-from runlens.schemas import HISTORY_TABLES, MART_SCHEMAS, POLLS, REFRESH_LOG, SNAPSHOTS
+from runlens.plans.day_table import DAY, DayTable, column_list, create_database
+from runlens.schemas import HISTORY_TABLES, JOB_CATALOG, MART_SCHEMAS, POLLS, REFRESH_LOG, SNAPSHOTS
 
 COMMITS_SCHEMA = "version string, committed_at timestamp_ntz, table_name string, row_count bigint"
-GENERATIONS_SCHEMA = "generation string, created_at timestamp_ntz, reason string"
-WRITE_ID = "write_id"
-DAY = "day"
-NOTHING_EXPIRED = date(1900, 1, 1)
 
 
 def new_version_id() -> str:
@@ -108,11 +87,18 @@ class VersionedTable:
 
 
 class HistoryStore:
-    """The six history tables, published together as one version."""
+    """The six history tables, published together as one version.
+
+    ``catalog_table`` names a table in Spark's catalog that always holds the newest job
+    catalog, for SQL clients.
+    """
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, catalog_table: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.catalog_table = catalog_table
+        place = self.table_path(self.current_version() or "none", "job_catalog")
+        spark.sql(f"CREATE TABLE IF NOT EXISTS {catalog_table} ({column_list(JOB_CATALOG)}) USING parquet LOCATION '{place}'")
 
     @property
     def commits_path(self) -> str:
@@ -162,6 +148,7 @@ class HistoryStore:
                                           "version string, table_name string, row_count bigint")
         _append_small(rows.select("version", now.alias("committed_at"), "table_name", "row_count"),
                       self.commits_path)
+        self.spark.sql(f"ALTER TABLE {self.catalog_table} SET LOCATION '{self.table_path(version, 'job_catalog')}'")
         return version
 
     def row_counts(self, version: str | None = None) -> DataFrame:
@@ -174,134 +161,120 @@ class HistoryStore:
 
 
 class SnapshotStore:
-    """Stored snapshots and the refresh log that makes them visible."""
+    """Stored snapshots and the refresh log that makes them visible.
 
-    def __init__(self, spark: SparkSession, root: str):
-        self.spark = spark
-        self.root = root.rstrip("/")
+    Both are tables of ``database``. A snapshot row lies on the day of its log row, and
+    on no day if its refresh was never logged.
+    """
 
-    @property
-    def generations_path(self) -> str:
-        return f"{self.root}/generations"
-
-    def current_generation(self) -> str:
-        """The newest generation, publishing a first, empty one if there is none."""
-        gens = read_or_empty(self.spark, self.generations_path, GENERATIONS_SCHEMA)
-        row = gens.agg(F.max("generation").alias("g")).first()
-        if row and row["g"]:
-            return row["g"]
-        return self._publish_generation("created")
-
-    def _publish_generation(self, reason: str, generation: str | None = None) -> str:
-        generation = generation or new_version_id()
-        self.purge_before(NOTHING_EXPIRED, generation)
-        row = self.spark.createDataFrame([(generation, reason)], "generation string, reason string")
-        now = F.current_timestamp().cast("timestamp_ntz")
-        _append_small(row.select("generation", now.alias("created_at"), "reason"), self.generations_path)
-        return generation
-
-    def _path(self, generation: str, table: str) -> str:
-        return f"{self.root}/gen={generation}/{table}"
-
-    def _stored(self, generation: str, table: str, schema: StructType) -> DataFrame:
-        """Every row ever written to a table of this generation, with its write and day."""
-        stored = StructType([*schema.fields, StructField(WRITE_ID, StringType()), StructField(DAY, DateType())])
-        return read_or_empty(self.spark, self._path(generation, table), stored)
-
-    def purged_before(self, generation: str | None = None) -> date:
-        """The day before which snapshots have expired."""
-        path = self._path(generation or self.current_generation(), "purges")
-        return read_or_empty(self.spark, path, "before date").agg(F.max("before")).first()[0] or NOTHING_EXPIRED
-
-    def purge_before(self, day: date, generation: str | None = None) -> None:
-        """Hide snapshots of refreshes logged before ``day``, those that are written later included."""
-        row = self.spark.createDataFrame([(day,)], "before date")
-        _append_small(row, self._path(generation or self.current_generation(), "purges"))
-
-    def snapshots(self, generation: str | None = None) -> DataFrame:
-        """The newest write of each refresh key, without expired refreshes."""
-        gen = generation or self.current_generation()
-        stored = self._stored(gen, "snapshots", SNAPSHOTS)
-        newest = stored.groupBy("refresh_key").agg(F.max(WRITE_ID).alias(WRITE_ID))
-        rows = stored.join(newest, ["refresh_key", WRITE_ID], "left_semi")
-        before = self.purged_before(gen)
-        if before > NOTHING_EXPIRED:
-            expired = self.refresh_log(gen).where(F.col("refresh_date") < F.lit(before).cast("timestamp_ntz"))
-            rows = rows.join(expired, "refresh_key", "left_anti")
-        return rows.select(*SNAPSHOTS.fieldNames())
-
-    def refresh_log(self, generation: str | None = None) -> DataFrame:
-        """One row per logged refresh key, from its newest write."""
-        stored = self._stored(generation or self.current_generation(), "refresh_log", REFRESH_LOG)
-        return stored.groupBy("refresh_key").agg(F.max_by("refresh_date", WRITE_ID).alias("refresh_date"))
-
-    def next_refresh_key(self, generation: str | None = None) -> int:
-        """One more than the largest key in the snapshots and the log, 1 when empty.
+    def __init__(self, spark: SparkSession, root: str, database: str):
+        self.spark, self.root, self.database = spark, root.rstrip("/"), database
+        create_database(spark, database, self.root)
+        self.snapshot_table = DayTable(spark, f"{database}.snapshots", SNAPSHOTS, f"{self.root}/snapshots")
+        self.log_table = DayTable(spark, f"{database}.refresh_log", REFRESH_LOG, f"{self.root}/refresh_log")
 
-        Snapshot keys count too, so a key whose snapshot was written by a
-        refresh that failed before logging is never handed out again.
-        """
-        gen = generation or self.current_generation()
-        keys = self._stored(gen, "snapshots", SNAPSHOTS).select("refresh_key")
-        keys = keys.unionByName(self._stored(gen, "refresh_log", REFRESH_LOG).select("refresh_key"))
-        top = keys.agg(F.max("refresh_key").alias("k")).first()["k"]
-        return int(top or 0) + 1
+    def snapshots(self) -> DataFrame:
+        return self.snapshot_table.read().select(*SNAPSHOTS.fieldNames())
+
+    def refresh_log(self) -> DataFrame:
+        return self.log_table.read().select(*REFRESH_LOG.fieldNames())
 
-    def write_snapshots(self, rows: DataFrame, log: DataFrame, generation: str | None = None) -> None:
-        """Store snapshot rows, which take the place of earlier ones of the keys they carry.
+    def newest_day(self) -> date | None:
+        """The last day with a logged refresh."""
+        return max(self.log_table.days(), default=None)
+
+    def next_refresh_key(self) -> int:
+        """One more than the largest key in the snapshots and the log, 1 when empty.
 
-        ``log`` has the log rows of these keys, for the day of each; keys
-        without one are stored under no day.
+        Snapshot keys count too, so a key whose snapshot was written by a refresh that
+        failed before logging is never handed out again. Keys rise with time, so only
+        the newest day and snapshots without a day are read.
         """
-        days = log.select("refresh_key", F.to_date("refresh_date").alias(DAY))
-        rows = rows.select(*SNAPSHOTS.fieldNames()).join(days, "refresh_key", "left")
-        _append_by_day(rows, self._path(generation or self.current_generation(), "snapshots"))
+        newest = self.newest_day()
+        recent = F.col(DAY).isNull() if newest is None else F.col(DAY).isNull() | (F.col(DAY) >= F.lit(newest))
+        keys = [table.read().where(recent).select("refresh_key") for table in (self.snapshot_table, self.log_table)]
+        return int(keys[0].unionByName(keys[1]).agg(F.max("refresh_key")).first()[0] or 0) + 1
 
-    def write_log(self, rows: DataFrame, generation: str | None = None) -> None:
-        """Store refresh log rows, which take the place of earlier ones of the keys they carry."""
-        rows = rows.select(*REFRESH_LOG.fieldNames()).withColumn(DAY, F.to_date("refresh_date"))
-        _append_by_day(rows, self._path(generation or self.current_generation(), "refresh_log"))
+    def write_snapshots(self, rows: DataFrame, log: DataFrame, *, new_keys: bool = False) -> None:
+        """Store the snapshot rows of the refreshes in ``log``, in place of earlier ones.
 
-    # The stream's journal of received poll rows lives beside the generations:
-    # it is the stream's input, not a table readers query.
+        Rows whose key is not in ``log`` are stored under no day. A day that is logged but
+        has no snapshots partition has been purged, and nothing is stored there
+        again. ``new_keys`` says that no stored row has any of these keys.
+        """
+        keys = log.select("refresh_key", F.to_date("refresh_date").alias(DAY)).distinct()
+        purged = set(self.log_table.days()) - set(self.snapshot_table.days())
+        days = {row[DAY] for row in keys.select(DAY).distinct().collect()} - purged
+        rows = rows.select(*SNAPSHOTS.fieldNames()).join(keys, "refresh_key", "left")
+        rows = rows.where(F.col(DAY).isNull() | F.col(DAY).isin(*days))
+        if not new_keys:
+            stored = self.snapshot_table.read().where(F.col(DAY).isin(*days))
+            if not stored.join(keys, "refresh_key", "left_semi").isEmpty():
+                others = stored.join(keys, "refresh_key", "left_anti")
+                self.snapshot_table.replace(rows.where(F.col(DAY).isNotNull()).unionByName(others), days)
+                rows, days = rows.where(F.col(DAY).isNull()), set()
+        self.snapshot_table.append(rows, days | {None})
+
+    def write_log(self, rows: DataFrame) -> None:
+        """Log refreshes; keys that are in the log already stay as they are."""
+        rows = rows.select(*REFRESH_LOG.fieldNames(), F.to_date("refresh_date").alias(DAY))
+        days = {row[DAY] for row in rows.select(DAY).distinct().collect()}
+        logged = self.log_table.read().where(F.col(DAY).isin(*days))
+        self.log_table.append(rows.join(logged, "refresh_key", "left_anti"), days)
+
+    def purge_before(self, day: date) -> None:
+        """Delete the snapshots of refreshes logged before ``day`` by dropping their partitions.
+
+        Rows on these days whose refresh was never logged are moved to no day first.
+        """
+        expired = {own for own in self.snapshot_table.days() if own and own < day}
+        if not expired:
+            return
+        on_these_days = F.col(DAY).isin(*expired)
+        stored = self.snapshot_table.read()
+        unlogged = stored.where(on_these_days).join(self.log_table.read().where(on_these_days), "refresh_key", "left_anti")
+        moved = stored.where(F.col(DAY).isNull()).select("refresh_key", "job_id")
+        unlogged = unlogged.join(moved, ["refresh_key", "job_id"], "left_anti").withColumn(DAY, F.lit(None).cast("date"))
+        if not unlogged.isEmpty():
+            self.snapshot_table.append(unlogged, [None])
+        self.snapshot_table.drop(expired)
+
+    def replace_all(self, snapshots: DataFrame, refresh_log: DataFrame) -> None:
+        """Let these refreshes take the place of everything stored."""
+        log = refresh_log.withColumn(DAY, F.to_date("refresh_date"))
+        rows = snapshots.select(*SNAPSHOTS.fieldNames()).join(log.select("refresh_key", DAY), "refresh_key", "left")
+        days = {row[DAY] for row in log.select(DAY).distinct().collect()}
+        for table, new in ((self.snapshot_table, rows), (self.log_table, log)):
+            table.replace(new, days)
+            table.drop(set(table.days()) - days)
+
+    # The stream's journal of received poll rows lies beside the tables: it is the
+    # stream's input, not a table readers query.
 
     @property
     def received_path(self) -> str:
         return f"{self.root}/received"
 
     def write_received(self, polls: DataFrame, batch_id: int) -> None:
-        """Journal one micro-batch of poll rows; a replay replaces its own partitions."""
-        rows = polls.select(*POLLS.fieldNames(), F.to_date("polled_at").alias(DAY), F.lit(batch_id).cast("bigint").alias("batch_id"))
-        (
-            rows.hint("rebalance")
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(DAY, "batch_id")
-            .parquet(self.received_path)
-        )
+        """Journal one micro-batch of poll rows; a replay repeats its rows, which count once."""
+        rows = polls.select(*POLLS.fieldNames(), F.lit(batch_id).cast("bigint").alias("batch_id"), F.to_date("polled_at").alias(DAY))
+        rows.hint("rebalance").write.mode("append").partitionBy(DAY).parquet(self.received_path)
 
     def received(self) -> DataFrame:
         """Journaled poll rows, with their day and the micro-batch that brought each."""
-        schema = StructType([*POLLS.fields, StructField(DAY, DateType()), StructField("batch_id", LongType())])
+        schema = StructType([*POLLS.fields, StructField("batch_id", LongType()), StructField(DAY, DateType())])
         return read_or_empty(self.spark, self.received_path, schema)
 
-    def replace_all(self, snapshots: DataFrame, refresh_log: DataFrame, reason: str) -> str:
-        """Write a whole new generation, then publish it as the current one."""
-        gen = new_version_id()
-        self.write_snapshots(snapshots, refresh_log, gen)
-        self.write_log(refresh_log, gen)
-        return self._publish_generation(reason, gen)
-
 
-def _append_by_day(rows: DataFrame, path: str) -> None:
-    # Rebalancing gives one file for a small refresh and several tasks for a large one.
-    rows.withColumn(WRITE_ID, F.lit(new_version_id())).hint("rebalance").write.mode("append").partitionBy(DAY).parquet(path)
+def history_and_snapshots(spark: SparkSession, root: str, database: str | None = None) -> tuple[HistoryStore, SnapshotStore]:
+    """The two stores kept side by side under one mart root.
 
-
-def history_and_snapshots(spark: SparkSession, root: str) -> tuple[HistoryStore, SnapshotStore]:
-    """The two stores kept side by side under one mart root."""
+    Their catalog tables are in ``database``; by default its name follows from ``root``.
+    """
     base = root.rstrip("/")
-    return HistoryStore(spark, f"{base}/history"), SnapshotStore(spark, f"{base}/live")
+    database = database or f"mart_{sha256(base.encode()).hexdigest()[:12]}"
+    live = SnapshotStore(spark, f"{base}/live", database)
+    return HistoryStore(spark, f"{base}/history", f"{database}.job_catalog"), live
 
 
 def table_frames(store: HistoryStore, names: Mapping[str, str] | None = None) -> dict[str, DataFrame]:

@@ -16,8 +16,8 @@ Why this survives restarts and bad deliveries:
   files therefore still gives the snapshot of the whole poll.
 * A poll that is delivered again adds no new rows, so its stored estimates stay
   as they were shown, whatever baselines have been learned since.
-* Readers take the newest write of each poll, so a replayed batch adds no
-  visible rows.
+* Writing a poll's snapshot again takes the place of its rows, and its log row is
+  written once, so a replayed batch adds nothing.
 * A poll that lands late is stored under its own, lower key; the board shows
   the largest logged key, so it never displaces a newer poll.
 * The log row comes from the poll itself, not from its running jobs, so a
@@ -51,20 +51,20 @@ def refresh_batch(history: HistoryStore, live: SnapshotStore, excluded: DataFram
     def handle(batch: DataFrame, batch_id: int) -> None:
         live.write_received(batch, batch_id)
         journal = live.received()
-        own = journal.where(F.col("batch_id") == batch_id)
-        days = own.agg(F.min("day").alias("first"), F.max("day").alias("last")).first()
-        if days["first"] is None:
+        # Few days at a time, however far apart a late poll and a new one lie.
+        days = [row["day"] for row in journal.where(F.col("batch_id") == batch_id).select("day").distinct().collect()]
+        if not days:
             return
-        journal = journal.where(F.col("day").between(F.lit(days["first"]), F.lit(days["last"])))
-        earlier = journal.where(F.col("batch_id") < batch_id)
+        journal = journal.where(F.col("day").isin(days))
+        own, earlier = journal.where(F.col("batch_id") == batch_id), journal.where(F.col("batch_id") < batch_id)
         added = own.select(*content).subtract(earlier.select(*content)).select("refresh_key").distinct()
         polls = journal.join(added, "refresh_key", "left_semi").select(*POLLS.fieldNames()).persist()
         try:
-            version, generation = history.current_version(), live.current_generation()
+            version = history.current_version()
             step_b, job_b = history.read("step_baselines", version), history.read("job_baselines", version)
             snapshots, log = snapshots_from_polls(polls, excluded, step_b, job_b)
-            live.write_snapshots(snapshots, log, generation)
-            live.write_log(log, generation)
+            live.write_snapshots(snapshots, log)
+            live.write_log(log)
         finally:
             polls.unpersist()
 

@@ -44,7 +44,7 @@ def test_refresh_sequence_board_purge(spark, stores):
     # A refresh that failed after its snapshot write leaves key 5 without a log row.
     assert live.next_refresh_key() == 5
     orphan = live.snapshots().where(F.col("refresh_key") == 3).withColumn("refresh_key", F.lit(5).cast("bigint"))
-    live.write_snapshots(orphan, live.refresh_log())
+    live.write_snapshots(orphan, live.refresh_log().limit(0))
     assert live.next_refresh_key() == 6, "a key left by a failed write is never reused"
 
     catalog = history.read("job_catalog")
@@ -57,7 +57,7 @@ def test_refresh_sequence_board_purge(spark, stores):
     again = refresh.purge_snapshots(live, "2024-01-05")
     assert sorted(map(tuple, again.collect())) == sorted(map(tuple, survivors.collect())), "a second purge changes nothing"
 
-    # Writing a refresh again takes the place of its rows; an expired one stays hidden.
+    # Writing a refresh again takes the place of its rows; a purged one stays away.
     log = live.refresh_log().where("refresh_key in (1, 2)")
     rows = survivors.where("refresh_key = 2").withColumn("elapsed_seconds", F.lit(1).cast("bigint"))
     live.write_snapshots(rows.unionByName(rows.withColumn("refresh_key", F.lit(1).cast("bigint"))), log)
@@ -68,6 +68,34 @@ def test_refresh_sequence_board_purge(spark, stores):
     assert live.refresh_log().count() == 4
 
 
+def test_purge_drops_the_days_from_the_stored_table(spark, stores):
+    src, history, _ = stores
+    live = history_and_snapshots(spark, f"{history.root}-purge")[1]
+    args = (src["job_activity"], src["sessions"], src["excluded_jobs"])
+    refresh.record_refresh(history, live, *args, ["2024-01-04 12:00:00", "2024-01-05 12:00:00"])
+    assert live.snapshot_table.read().count() == 6
+    refresh.purge_snapshots(live, "2024-01-05")
+    table = spark.sql(f"SELECT refresh_key, count(*) FROM {live.database}.snapshots GROUP BY refresh_key")
+    assert [tuple(row) for row in table.collect()] == [(2, 3)]
+    days = live.snapshot_table.days()
+    refresh.purge_snapshots(live, "2024-01-05")
+    assert live.snapshot_table.days() == days and live.refresh_log().count() == 2
+    with pytest.raises(ValueError):
+        refresh.refresh_activity_snapshot(history, live, *args, "2024-01-03 12:00:00")
+
+
+def test_board_view_of_an_empty_store_and_an_idle_scheduler(spark, stores):
+    src, history, _ = stores
+    empty, live = history_and_snapshots(spark, f"{history.root}-idle")
+    publish_board_view(empty, live, "idle_board")
+    assert spark.table("idle_board").count() == 0
+    args = (src["sessions"], src["excluded_jobs"])
+    refresh.refresh_activity_snapshot(history, live, src["job_activity"].limit(0), *args, "2024-01-05 10:00:00")
+    assert spark.table("idle_board").count() == 0 and live.refresh_log().count() == 1
+    refresh.refresh_activity_snapshot(history, live, src["job_activity"], *args, "2024-01-05 10:01:00")
+    assert {row["job_name"] for row in spark.table("idle_board").collect()} == {"J1", "J2", "J3"}
+
+
 def test_board_view_follows_the_store(spark, stores):
     src, history, live = stores
 
