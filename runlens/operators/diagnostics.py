@@ -8,12 +8,15 @@ and how the stored estimates compared with what actually happened.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from runlens.functions.ids import canon_id
 from runlens.functions.timecodec import idiv, second_boundaries
 from runlens.operators import history as H
+from runlens.operators.intervals import INTERVAL_WIDTHS
 
 FAILED, SUCCEEDED, RETRY, CANCELLED = 0, 1, 2, 3
 
@@ -159,27 +162,26 @@ def _successful_steps(log: DataFrame) -> DataFrame:
     )
 
 
-def unmatched_steps(log: DataFrame, catalog: DataFrame, runs: DataFrame, *, match_seconds: int | None = None) -> DataFrame:
+def unmatched_steps(log: DataFrame, catalog: DataFrame, runs: DataFrame, *, match_widths: Sequence[int] = INTERVAL_WIDTHS) -> DataFrame:
     """Successful steps of catalogued jobs whose start lies in no successful run.
 
     Typically the step belongs to a failed or cancelled run. The test is the
-    same bucketed interval match as the step-to-run assignment, as an anti
-    join: a step has one bucket, and every run that could hold it touches it.
+    same interval match as the step-to-run assignment, as an anti join.
     """
     steps = _successful_steps(log).join(catalog.select("job_id"), "job_id", "left_semi")
-    return H.match_steps(steps, runs, match_seconds=match_seconds, how="left_anti").select(
+    return H.match_steps(steps, runs, match_widths=match_widths, how="left_anti").select(
         "instance_id", "job_id", "step_id", "start_time", "duration_seconds"
     )
 
 
-def shared_step_starts(log: DataFrame, runs: DataFrame, *, match_seconds: int | None = None) -> DataFrame:
+def shared_step_starts(log: DataFrame, runs: DataFrame, *, match_widths: Sequence[int] = INTERVAL_WIDTHS) -> DataFrame:
     """Step executions whose start lies in two or more successful runs of their job.
 
     They count once in each run, so they inflate the baselines of overlapping
     or touching runs. Includes steps that start in the second one run ends
     and the next begins.
     """
-    pairs = H.match_steps(_successful_steps(log), runs, match_seconds=match_seconds)
+    pairs = H.match_steps(_successful_steps(log), runs, match_widths=match_widths)
     return (
         pairs.groupBy("instance_id", "job_id", "step_id", "start_time")
         .agg(

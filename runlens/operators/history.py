@@ -13,12 +13,14 @@ that reads the log counts such copies once.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from runlens.functions.ids import canon_id
 from runlens.functions.timecodec import add_seconds, idiv, packed_duration_seconds, packed_start
-from runlens.operators.intervals import DEFAULT_BUCKET_SECONDS, number_by_time, point_in_interval_join
+from runlens.operators.intervals import DEFAULT_BUCKET_SECONDS, INTERVAL_WIDTHS, number_by_time, point_in_interval_join
 from runlens.schemas import TYPED_HISTORY
 
 TYPED_COLUMNS = [f.name for f in TYPED_HISTORY.fields]
@@ -106,74 +108,40 @@ def job_runs(log: DataFrame, catalog: DataFrame, *, bucket_seconds: int = DEFAUL
     )
 
 
-MATCH_WIDTH = "_match_width"
-MAX_MATCH_SECONDS = 86400
-
-
-def match_widths(runs: DataFrame) -> DataFrame:
-    """Per job, the time-bucket width used to match its steps to its runs.
-
-    About one mean run long, clamped to 1 second .. 1 day: a bucket then holds
-    a handful of a job's runs however often it runs, and a run spans about
-    two buckets however long it lasts. One row per job with runs; the
-    aggregate combines map-side, so a job with many runs costs no more.
-    """
-    mean = F.ceil(F.avg("duration_seconds"))
-    width = F.least(F.greatest(mean, F.lit(1)), F.lit(MAX_MATCH_SECONDS)).cast("bigint")
-    return runs.groupBy("job_id").agg(width.alias(MATCH_WIDTH))
-
-
 def match_steps(
-    steps: DataFrame, runs: DataFrame, *, match_seconds: int | None = None, how: str = "inner"
+    steps: DataFrame, runs: DataFrame, *, match_widths: Sequence[int] = INTERVAL_WIDTHS, how: str = "inner"
 ) -> DataFrame:
     """Match step rows to the runs of their job whose interval holds the step's start.
 
     ``steps`` needs ``job_id`` and ``start_time``; copies of a step row are
     matched once. With ``how="inner"`` the result has the step columns plus
     ``job_instance`` (one row per pair); with ``how="left_anti"`` it is the
-    steps in no run. ``match_seconds`` fixes the bucket width; by default each
-    job gets its own from :func:`match_widths`. The width is attached with a
-    join on the one-row-per-job widths table, which adaptive execution
-    broadcasts when its measured size is small. ``runs`` is read three times
-    (widths, spans, and through the widths join), so pass a stored or
-    checkpointed frame, as the rebuild and the reports do.
+    steps in no run. ``match_widths`` are the slots of time the match uses.
     """
     spans = runs.select(
         "job_id", "job_instance",
         F.col("start_time").alias("_run_start"), F.col("end_time").alias("_run_end"),
     )
-    common = dict(distinct_points=True, how=how)
-    if match_seconds is not None:
-        return point_in_interval_join(
-            steps, spans, "job_id", "start_time", "_run_start", "_run_end", bucket_seconds=match_seconds, **common
-        )
-    widths = match_widths(runs)
-    # Steps of a job without runs can match nothing; the default width only
-    # keeps them for the anti join.
-    with_width = steps.join(widths, "job_id", "left").withColumn(
-        MATCH_WIDTH, F.coalesce(F.col(MATCH_WIDTH), F.lit(DEFAULT_BUCKET_SECONDS).cast("bigint"))
-    )
     return point_in_interval_join(
-        with_width, spans.join(widths, "job_id"), "job_id", "start_time", "_run_start", "_run_end",
-        width_col=MATCH_WIDTH, **common,
+        steps, spans, "job_id", "start_time", "_run_start", "_run_end", widths=match_widths, distinct_points=True, how=how
     )
 
 
-def step_runs(log: DataFrame, runs: DataFrame, *, match_seconds: int | None = None) -> DataFrame:
+def step_runs(log: DataFrame, runs: DataFrame, *, match_widths: Sequence[int] = INTERVAL_WIDTHS) -> DataFrame:
     """Each successful step paired with every run of its job that holds its start.
 
     Only the step's start is tested, and both ends are inclusive: a step that
     starts in the second one run ends and the next begins belongs to both,
     and a zero-length last step at the run's end is kept. A step inside no
-    successful run is dropped. The match is a bucketed interval join whose
-    bucket fits each job's run length, so its cost per task stays bounded for
-    a job that runs every few seconds as for one that runs for a day.
+    successful run is dropped. The match looks runs up by time slots that fit
+    their length, so its cost per task stays bounded for a job that runs every
+    few seconds as for one that runs for a day.
     """
     steps = _successful(log, outcome=False).select(
         "instance_id", "job_id", "step_id", "start_time", "end_time",
         "duration_seconds", "run_status", "retries_attempted",
     )
-    pairs = match_steps(steps, runs, match_seconds=match_seconds)
+    pairs = match_steps(steps, runs, match_widths=match_widths)
     return pairs.select(
         "job_id", "job_instance", "step_id", "start_time", "end_time",
         "duration_seconds", "run_status", "retries_attempted",
@@ -244,11 +212,11 @@ class HistoryFrames:
     """
 
     def __init__(self, jobs: DataFrame, job_steps: DataFrame, job_history: DataFrame, *,
-                 bucket_seconds: int = DEFAULT_BUCKET_SECONDS, match_seconds: int | None = None,
+                 bucket_seconds: int = DEFAULT_BUCKET_SECONDS, match_widths: Sequence[int] = INTERVAL_WIDTHS,
                  materialize=None):
         self._jobs, self._steps, self._history = jobs, job_steps, job_history
         self._bucket = bucket_seconds
-        self._match = match_seconds
+        self._match = match_widths
         self._materialize = materialize or (lambda df: df)
         self._built: dict[str, DataFrame] = {}
 
@@ -273,7 +241,7 @@ class HistoryFrames:
     @property
     def step_runs(self) -> DataFrame:
         return self._get("step_runs", lambda: self._materialize(
-            step_runs(self.log, self.job_runs, match_seconds=self._match)))
+            step_runs(self.log, self.job_runs, match_widths=self._match)))
 
     @property
     def complete_runs(self) -> DataFrame:
@@ -297,13 +265,13 @@ def history_tables(
     job_history: DataFrame,
     *,
     bucket_seconds: int = DEFAULT_BUCKET_SECONDS,
-    match_seconds: int | None = None,
+    match_widths: Sequence[int] = INTERVAL_WIDTHS,
     materialize=None,
 ) -> HistoryFrames:
     """The six history tables as lazy frames over the landed inputs.
 
-    ``bucket_seconds`` is the time slot used to number runs; ``match_seconds``
-    fixes the slot used to match steps to runs, per job by default.
+    ``bucket_seconds`` is the time slot used to number runs, ``match_widths`` are
+    those used to match steps to runs.
     """
     return HistoryFrames(jobs, job_steps, job_history, bucket_seconds=bucket_seconds,
-                         match_seconds=match_seconds, materialize=materialize)
+                         match_widths=match_widths, materialize=materialize)

@@ -3,7 +3,7 @@
 A scheduler's log is skewed by nature: one dispatch job that runs every few
 minutes can own a large share of all rows. Partitioning work by job alone
 would put that job in a single task. Both operators here therefore partition
-by ``(key, time bucket)``, where the bucket is a fixed-width slot of wall-clock
+by ``(key, time bucket)``, where the bucket is a slot of wall-clock
 time. The number of buckets per key is bounded by the time span covered, not
 by the volume of data, so a hot key is spread over many tasks.
 
@@ -19,21 +19,21 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from runlens.functions.timecodec import time_bucket
+from runlens.functions.timecodec import epoch_seconds, time_bucket
 
 DEFAULT_BUCKET_SECONDS = 3600
 BUCKET = "_bucket"
+LEVEL = "_level"
+# Slots of ten minutes and a day. Runs of one job rarely overlap, so a slot holds at most a few hundred of them.
+INTERVAL_WIDTHS = (600, 86400)
 
 
 def _cols(names: Sequence[str | Column]) -> list[Column]:
     return [F.col(n) if isinstance(n, str) else n for n in names]
 
 
-def bucketed(df: DataFrame, key: str, time_col: str, bucket_seconds: int | Column, *, distinct: bool) -> DataFrame:
-    """Hash-partition ``df`` by ``(key, bucket of time_col)``, optionally dropping copies.
-
-    ``bucket_seconds`` is a fixed width or a column holding each row's width.
-    """
+def bucketed(df: DataFrame, key: str, time_col: str, bucket_seconds: int, *, distinct: bool) -> DataFrame:
+    """Hash-partition ``df`` by ``(key, bucket of time_col)``, optionally dropping copies."""
     # Rows with a NULL key or time can match nothing; dropping them here, not
     # only where the joins infer it, keeps every consumer's subplan identical,
     # so Spark reuses one shuffle for all of them.
@@ -102,47 +102,60 @@ def point_in_interval_join(
     start_col: str,
     end_col: str,
     *,
-    bucket_seconds: int = DEFAULT_BUCKET_SECONDS,
-    width_col: str | None = None,
+    widths: Sequence[int] = INTERVAL_WIDTHS,
     distinct_points: bool = False,
     how: str = "inner",
 ) -> DataFrame:
     """Pair each point with every interval of the same key that holds it.
 
     The condition is ``start <= point <= end`` with both ends inclusive, so a
-    point on the boundary of two touching intervals pairs with both. Each
-    interval is exploded into the buckets it touches and each point gets the
-    bucket it lies in; the equi-join on ``(key, bucket)`` keeps the exact range
-    test as a residual. A point has exactly one bucket, so no pair is found
-    twice, and the comparisons per task are bounded by one slot of one key
-    instead of all points times all intervals of a key.
-
-    The bucket width is ``bucket_seconds`` for every key, or, with
-    ``width_col``, a per-key width that both frames carry in that column; any
-    width gives the same pairs, only the work per task changes. With
-    ``how="left_anti"`` the result is the points no interval holds.
+    point on the boundary of two touching intervals pairs with both. The join
+    works like an index with one level for each of ``widths`` (seconds, rising):
+    an interval is listed at the smallest width that holds its length, in the one
+    or two slots it touches, and a point looks into its slot at every level. Only
+    intervals longer than the largest width touch more slots. So a slot holds few
+    intervals of a key, whether they last seconds or days, no pair is found twice,
+    and the points are shuffled once. Any widths give the same pairs.
+
+    With ``how="left_anti"`` the result is the points no interval holds, each
+    once; that takes another, pre-aggregated shuffle if there are several widths.
 
     ``points`` and ``intervals`` must not share column names other than
-    ``key`` and ``width_col``; the result has the columns of both, those
-    once. With ``distinct_points`` repeated copies of a point count once.
+    ``key``; the result has the columns of both. With ``distinct_points``
+    repeated copies of a pair count once.
     """
-    width = F.col(width_col) if width_col else bucket_seconds
-    p = bucketed(points, key, point_col, width, distinct=distinct_points)
-    first = time_bucket(start_col, width)
-    last = time_bucket(end_col, width)
+    slot = F.explode(F.array(*[
+        F.struct(F.lit(level).alias("level"), time_bucket(point_col, width).alias("slot")) for level, width in enumerate(widths)
+    ]))
+    p = points.where(F.col(key).isNotNull() & F.col(point_col).isNotNull()).withColumn(BUCKET, slot)
+    p = p.select(*points.columns, F.col(f"{BUCKET}.level").alias(LEVEL), F.col(f"{BUCKET}.slot").alias(BUCKET)).repartition(key, LEVEL, BUCKET)
+    if how == "left_anti":
+        p = p.distinct()
+
+    length = epoch_seconds(end_col) - epoch_seconds(start_col)
+    level = F.lit(len(widths) - 1)
+    for smaller in reversed(range(len(widths) - 1)):
+        level = F.when(length <= widths[smaller], smaller).otherwise(level)
+    width = F.element_at(F.array(*map(F.lit, widths)), F.col("_ilevel") + 1)
+    first, last = time_bucket(start_col, width), time_bucket(end_col, width)
     i = (
-        intervals.withColumn("_ibucket", F.explode(F.sequence(first, F.greatest(first, last))))
+        intervals.withColumn("_ilevel", level)
+        .withColumn("_ibucket", F.explode(F.sequence(first, F.greatest(first, last))))
         .withColumnRenamed(key, "_ikey")
-        .drop(*([width_col] if width_col else []))
     )
     cond = (
         (F.col(key) == F.col("_ikey"))
+        & (F.col(LEVEL) == F.col("_ilevel"))
         & (F.col(BUCKET) == F.col("_ibucket"))
         & F.col(point_col).between(F.col(start_col), F.col(end_col))
     )
-    helpers = [BUCKET, *([width_col] if width_col else [])]
     if how == "left_anti":
-        return p.join(i, cond, "left_anti").drop(*helpers)
+        missed = p.join(i, cond, "left_anti")
+        if len(widths) > 1:
+            missed = missed.groupBy(*points.columns).agg(F.count("*").alias("_missed")).where(F.col("_missed") == len(widths))
+        return missed.select(*points.columns)
     if how != "inner":
         raise ValueError(f"unsupported join type {how!r}")
-    return p.join(i, cond).drop("_ikey", "_ibucket", *helpers)
+    pairs = p.join(i, cond).drop("_ikey", "_ilevel", "_ibucket")
+    # Copies of a point lie in one partition, and fewer rows are left than before the join.
+    return (pairs.distinct() if distinct_points else pairs).drop(LEVEL, BUCKET)

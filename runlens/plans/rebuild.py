@@ -9,10 +9,12 @@ here that also bounds what a lost executor costs to one stage.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
 from runlens.operators import history as H
-from runlens.operators.intervals import DEFAULT_BUCKET_SECONDS
+from runlens.operators.intervals import DEFAULT_BUCKET_SECONDS, INTERVAL_WIDTHS
 from runlens.plans.store import HistoryStore
 
 
@@ -23,15 +25,13 @@ def rebuild_run_history(
     job_history: DataFrame,
     *,
     bucket_seconds: int = DEFAULT_BUCKET_SECONDS,
-    match_seconds: int | None = None,
+    match_widths: Sequence[int] = INTERVAL_WIDTHS,
 ) -> DataFrame:
     """Recompute and publish the six history tables; return their row counts.
 
-    ``bucket_seconds`` is the time slot used to number runs and
-    ``match_seconds`` fixes the one used to match steps to runs (by default
-    each job's own, about one mean run long). The result has one row per
-    table, ``table_name`` and ``row_count``, read
-    back from the written files. Readers of the store keep seeing the previous
+    ``bucket_seconds`` is the time slot used to number runs, and ``match_widths``
+    are those used to match steps to runs. The result has one row per table,
+    ``table_name`` and ``row_count``, read back from the written files. Readers of the store keep seeing the previous
     version until the new one is complete; a failed run publishes nothing.
     """
     log = H.decode_history(job_history)
@@ -39,7 +39,7 @@ def rebuild_run_history(
     def build(put):
         catalog = put("job_catalog", H.job_catalog(jobs, job_steps))
         runs = put("job_runs", H.job_runs(log, catalog, bucket_seconds=bucket_seconds))
-        steps = put("step_runs", H.step_runs(log, runs, match_seconds=match_seconds))
+        steps = put("step_runs", H.step_runs(log, runs, match_widths=match_widths))
         complete = put("complete_runs", H.complete_runs(steps, catalog))
         put("step_baselines", H.step_baselines(steps, complete))
         put("job_baselines", H.job_baselines(runs, complete))

@@ -22,7 +22,7 @@ def src(spark):
 @pytest.fixture(scope="module")
 def mart(src):
     # A one-minute bucket makes the interval join span many buckets here.
-    return H.history_tables(src["jobs"], src["job_steps"], src["job_history"], bucket_seconds=60, match_seconds=60)
+    return H.history_tables(src["jobs"], src["job_steps"], src["job_history"], bucket_seconds=60, match_widths=(60,))
 
 
 @pytest.fixture(scope="module")
@@ -131,7 +131,7 @@ def test_incomplete_and_unmatched(src, mart):
     unmatched = rows(D.unmatched_steps(log, mart["job_catalog"], mart["job_runs"]),
                      "job_id", "step_id", "start_time")
     assert unmatched == [("J1", 1, dt.datetime(2024, 1, 2, 1, 0, 0))]
-    shared = rows(D.shared_step_starts(log, mart["job_runs"], match_seconds=60),
+    shared = rows(D.shared_step_starts(log, mart["job_runs"], match_widths=(60,)),
                   "job_id", "runs", "first_instance", "last_instance")
     assert shared == [("J2", 2, 1, 2)]
 
@@ -142,15 +142,9 @@ def test_orphans(src, mart):
     assert got == [("J9", 2, False)]
 
 
-@pytest.mark.parametrize("numbering, matching", [(1, 1), (86400, 86400), (3600, None), (7, None)])
+@pytest.mark.parametrize("numbering, matching", [(1, (1,)), (86400, (86400,)), (3600, (60, 3600, 86400)), (7, (1, 200))])
 def test_bucket_widths_do_not_change_results(src, mart, numbering, matching):
     other = H.history_tables(src["jobs"], src["job_steps"], src["job_history"],
-                             bucket_seconds=numbering, match_seconds=matching)
+                             bucket_seconds=numbering, match_widths=matching)
     for name in ("job_runs", "step_runs", "step_baselines", "job_baselines"):
         assert sorted(map(tuple, other[name].collect())) == sorted(map(tuple, mart[name].collect())), name
-
-
-def test_per_job_match_widths(mart):
-    widths = dict(map(tuple, H.match_widths(mart["job_runs"]).collect()))
-    # J1's runs last 180, 130 and 252 s; J2's 91,800 and 10 s (capped at a day).
-    assert widths == {"J1": 188, "J2": 45905}

@@ -57,3 +57,16 @@ def test_log_scan_reads_only_needed_columns(lazy):
 def test_the_run_numbering_shuffle_runs_once(lazy):
     plan = _executed(lazy.job_runs)
     assert plan.count("job_history.parquet") == 1 or "ReusedExchange" in plan
+
+
+def test_steps_are_shuffled_once_for_the_match(spark, lazy):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        runs = lazy.job_runs.checkpoint()
+        plan = H.step_runs(lazy.log, runs)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    assert "SortMergeJoin" in plan and "BroadcastHashJoin" not in plan
+    assert plan.count("Exchange hashpartitioning") == 2, "one for the steps and one for the runs"

@@ -23,7 +23,7 @@ SETTINGS = settings(max_examples=12, deadline=None, suppress_health_check=[Healt
 
 
 @SETTINGS
-@given(intervals=intervals, points=points, width=widths)
+@given(intervals=intervals, points=points, width=st.sampled_from([(1,), (7,), (3600,), (60, 3600), (1, 60, 600), (60, 3600, 86400)]))
 def test_interval_join_equals_brute_force(spark, intervals, points, width):
     ivs = [(k, i, BASE + dt.timedelta(seconds=s), BASE + dt.timedelta(seconds=s + n))
            for i, (k, s, n) in enumerate(intervals)]
@@ -31,11 +31,11 @@ def test_interval_join_equals_brute_force(spark, intervals, points, width):
     idf = spark.createDataFrame(ivs, "key string, iid int, lo timestamp_ntz, hi timestamp_ntz")
     pdf = spark.createDataFrame(pts, "key string, pid int, t timestamp_ntz")
     got = sorted((r["pid"], r["iid"]) for r in
-                 point_in_interval_join(pdf, idf, "key", "t", "lo", "hi", bucket_seconds=width).collect())
+                 point_in_interval_join(pdf, idf, "key", "t", "lo", "hi", widths=width).collect())
     want = sorted((p[1], i[1]) for p in pts for i in ivs if p[0] == i[0] and i[2] <= p[2] <= i[3])
     assert got == want
     unmatched = sorted(r["pid"] for r in point_in_interval_join(
-        pdf, idf, "key", "t", "lo", "hi", bucket_seconds=width, how="left_anti").collect())
+        pdf, idf, "key", "t", "lo", "hi", widths=width, how="left_anti").collect())
     assert unmatched == sorted({p[1] for p in pts} - {pid for pid, _ in want})
 
 

@@ -21,7 +21,7 @@ def stores(spark):
     src = FX.tables(spark)
     history, live = history_and_snapshots(spark, shared_scratch(spark, "store-test"))
     counts = dict(map(tuple, rebuild.rebuild_run_history(history, src["jobs"], src["job_steps"],
-                                                         src["job_history"], bucket_seconds=60, match_seconds=60).collect()))
+                                                         src["job_history"], bucket_seconds=60, match_widths=(60,)).collect()))
     assert counts == {"job_catalog": 4, "job_runs": 5, "step_runs": 12, "complete_runs": 4,
                       "step_baselines": 4, "job_baselines": 2}
     return src, history, live
