@@ -12,10 +12,11 @@ persistent one, such as a Hive metastore; Spark's built-in catalog ends with the
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 DAY = "day"
@@ -50,19 +51,31 @@ class DayTable:
 
     def append(self, rows: DataFrame, days: Iterable[date | None]) -> None:
         """Add rows, which must lie on one of ``days``."""
-        for day in set(days) - set(self.days()):
-            self.spark.sql(f"ALTER TABLE {self.name} ADD {_partition(day)} LOCATION '{self._new_folder()}'")
+        self.place({day: self._new_folder() for day in set(days) - set(self.days())})
         # Rebalancing gives one file for a small refresh and several tasks for a large one.
         self._in_order(rows).hint("rebalance").write.mode("append").insertInto(self.name)
 
     def replace(self, rows: DataFrame, days: Iterable[date | None]) -> None:
         """Let ``rows`` take the place of all rows of ``days``; ``rows`` may come from these days."""
-        folder, known = self._new_folder(), set(self.days())
+        folder = self._new_folder()
         self._in_order(rows).hint("rebalance").write.partitionBy(DAY).parquet(folder)
-        for day in days:  # a day without rows gets an empty folder
-            place = f"LOCATION '{folder}/{DAY}={day or _NO_DAY}'"
-            change = f"{_partition(day)} SET {place}" if day in known else f"ADD {_partition(day)} {place}"
-            self.spark.sql(f"ALTER TABLE {self.name} {change}")
+        # A day without rows gets an empty folder.
+        self.place({day: f"{folder}/{DAY}={day or _NO_DAY}" for day in days})
+
+    def place(self, folders: Mapping[date | None, str]) -> None:
+        """Let each day be what its folder holds."""
+        known = set(self.days())
+        if new := " ".join(f"{_partition(day)} LOCATION '{folder}'" for day, folder in folders.items() if day not in known):
+            self.spark.sql(f"ALTER TABLE {self.name} ADD {new}")
+        for day in known & set(folders):
+            self.spark.sql(f"ALTER TABLE {self.name} {_partition(day)} SET LOCATION '{folders[day]}'")
+
+    def folders(self) -> dict[date | None, str]:
+        """Where the rows of each day lie; days without rows are left out."""
+        path = F.substring_index("_metadata.file_path", "/", -1)
+        folder = F.expr("left(_metadata.file_path, length(_metadata.file_path) - length(file) - 1)")
+        files = self.read().select(DAY, "_metadata", path.alias("file")).select(DAY, folder.alias("folder")).distinct()
+        return {row[DAY]: row["folder"] for row in files.collect()}
 
     def drop(self, days: Iterable[date | None]) -> None:
         """Remove all rows of these days."""

@@ -46,7 +46,7 @@ def read_or_empty(spark: SparkSession, path: str, schema: StructType | str) -> D
         return spark.createDataFrame([], schema)
 
 
-def _append_small(df: DataFrame, path: str) -> None:
+def append_small(df: DataFrame, path: str) -> None:
     """Append a handful of rows as one file, so they appear together."""
     df.coalesce(1).write.mode("append").parquet(path)
 
@@ -73,7 +73,7 @@ class VersionedTable:
     def replace(self, rows: DataFrame) -> str:
         version = new_version_id()
         rows.write.mode("errorifexists").parquet(f"{self.root}/v={version}")
-        _append_small(self.spark.createDataFrame([(version,)], "version string"), f"{self.root}/commits")
+        append_small(self.spark.createDataFrame([(version,)], "version string"), f"{self.root}/commits")
         return version
 
     def read(self) -> DataFrame:
@@ -146,7 +146,7 @@ class HistoryStore:
         now = F.current_timestamp().cast("timestamp_ntz")
         rows = self.spark.createDataFrame([(version, t, written[t]) for t in HISTORY_TABLES],
                                           "version string, table_name string, row_count bigint")
-        _append_small(rows.select("version", now.alias("committed_at"), "table_name", "row_count"),
+        append_small(rows.select("version", now.alias("committed_at"), "table_name", "row_count"),
                       self.commits_path)
         self.spark.sql(f"ALTER TABLE {self.catalog_table} SET LOCATION '{self.table_path(version, 'job_catalog')}'")
         return version
