@@ -252,6 +252,15 @@ def poll_arrival_audit(polls: DataFrame) -> DataFrame:
     )
 
 
+def seen_stops(polls: DataFrame) -> DataFrame:
+    """Per run, by job, session and start, the earliest stop that polls of its own session report."""
+    return (
+        polls.where(F.col("stop_execution_date").isNotNull() & (F.col("session_id") == F.col("current_session_id")))
+        .groupBy(canon_id("job_id").alias("job_id"), "session_id", "start_execution_date")
+        .agg(F.min("stop_execution_date").alias("actual_stop"))
+    )
+
+
 def estimate_backtest(snapshots: DataFrame, polls: DataFrame, excluded: DataFrame) -> DataFrame:
     """Each stored estimate next to the stop later seen for the same run.
 
@@ -262,14 +271,9 @@ def estimate_backtest(snapshots: DataFrame, polls: DataFrame, excluded: DataFram
     from runlens.operators.activity import running_from_polls
 
     running = running_from_polls(polls, excluded).select("refresh_key", "job_id", "session_id", "start_execution_date")
-    stops = (
-        polls.where(F.col("stop_execution_date").isNotNull() & (F.col("session_id") == F.col("current_session_id")))
-        .groupBy(canon_id("job_id").alias("job_id"), "session_id", "start_execution_date")
-        .agg(F.min("stop_execution_date").alias("actual_stop"))
-    )
     return (
         snapshots.join(running, ["refresh_key", "job_id"], "left")
-        .join(stops, ["job_id", "session_id", "start_execution_date"], "left")
+        .join(seen_stops(polls), ["job_id", "session_id", "start_execution_date"], "left")
         .select(
             "refresh_key", "job_id", "estimated_completion", "actual_stop",
             second_boundaries("estimated_completion", "actual_stop").alias("error_seconds"),

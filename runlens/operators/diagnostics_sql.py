@@ -161,7 +161,7 @@ FROM checked"""
 POLL_CTES = """
 poll_running AS (
     SELECT DISTINCT p.refresh_key, p.polled_at AS as_of, p.session_id, upper(p.job_id) AS job_id,
-           p.start_execution_date, p.last_executed_step_id
+           p.start_execution_date, p.last_executed_step_id, p.last_executed_step_date
     FROM polls p
     WHERE p.session_id = p.current_session_id
       AND p.start_execution_date IS NOT NULL AND p.stop_execution_date IS NULL

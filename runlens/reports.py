@@ -23,7 +23,7 @@ from runlens.operators import accuracy
 from runlens.operators import activity as A
 from runlens.operators import diagnostics as D
 from runlens.operators import history as H
-from runlens.operators import incidents, load
+from runlens.operators import breaks, completion, incidents, load, schedule
 from runlens.operators import quality as Q
 from runlens.plans import board_view, ingest, rebuild, refresh
 from runlens.plans.store import HistoryStore, SnapshotStore, VersionedTable, history_and_snapshots
@@ -187,6 +187,22 @@ def step_failure_hotspots(spark: SparkSession, source_dir: str) -> DataFrame:
     return D.step_failure_hotspots(_normalized(spark, source_dir))
 
 
+def complete_runs_at_time(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Complete runs by the steps their job had at the time."""
+    t = _history(spark, source_dir)
+    return completion.complete_runs_at_time(_normalized(spark, source_dir), t["job_runs"], t["step_runs"])
+
+
+def run_duration_breaks(spark: SparkSession, source_dir: str, level: float = breaks.LEVEL) -> DataFrame:
+    """Lasting changes in how long the complete runs of a job take."""
+    return breaks.run_duration_breaks(complete_runs_at_time(spark, source_dir), level)
+
+
+def missed_runs(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Series of scheduled starts at which a job did not run."""
+    return schedule.missed_runs(read_source(spark, source_dir, "job_schedules"), _normalized(spark, source_dir))
+
+
 def job_timeline(spark: SparkSession, source_dir: str, name: str = TIMELINE_JOB_NAME) -> DataFrame:
     src = read_sources(spark, source_dir, ["job_history", "jobs"])
     return D.job_timeline(src["job_history"], src["jobs"], name)
@@ -264,6 +280,16 @@ def overdue_jobs(spark: SparkSession, source_dir: str, as_of: str = EXTRACT_AS_O
     return A.overdue_jobs(snapshot, t["job_baselines"], t["job_catalog"])
 
 
+def planned_load(spark: SparkSession, source_dir: str, as_of: str = EXTRACT_AS_OF) -> DataFrame:
+    """Runs due and expected running time for each hour of the coming day."""
+    src = read_sources(spark, source_dir, ["job_schedules", "jobs", "excluded_jobs"])
+    t = _history(spark, source_dir)
+    snapshot = A.active_snapshot(_running(spark, source_dir), t["step_baselines"], t["job_baselines"], as_of)
+    return schedule.planned_load(
+        src["job_schedules"], src["jobs"], t["job_catalog"], t["job_baselines"], snapshot, src["excluded_jobs"], as_of
+    )
+
+
 def service_status(spark: SparkSession, source_dir: str, prefix: str = SERVICE_PREFIX) -> DataFrame:
     return A.service_status(read_source(spark, source_dir, "services"), prefix)
 
@@ -380,5 +406,12 @@ def estimate_backtest(spark: SparkSession, source_dir: str, store_root: str | No
     return D.estimate_backtest(live.snapshots(), src["polls"], src["excluded_jobs"])
 
 
+def completion_ranges(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per poll and running job, the range in which it should finish, and whether it did."""
+    src = read_sources(spark, source_dir, ["polls", "excluded_jobs"])
+    t = _history(spark, source_dir)
+    return completion.completion_ranges(src["polls"], src["excluded_jobs"], t["step_runs"], t["complete_runs"])
+
+
 def poll_arrival_audit(spark: SparkSession, source_dir: str) -> DataFrame:
     return D.poll_arrival_audit(read_source(spark, source_dir, "polls"))

@@ -67,6 +67,11 @@ SERVICES = _struct(
 
 EXCLUDED_JOBS = _struct(("job_id", S))
 
+JOB_SCHEDULES = _struct(
+    ("schedule_id", L), ("job_id", S), ("enabled", I), ("freq_interval", I), ("freq_subday_interval", I),
+    ("active_start_date", I), ("active_end_date", I), ("active_start_time", I), ("active_end_time", I),
+)
+
 SOURCES: dict[str, StructType] = {
     "jobs": JOBS,
     "job_steps": JOB_STEPS,
@@ -76,6 +81,7 @@ SOURCES: dict[str, StructType] = {
     "polls": POLLS,
     "services": SERVICES,
     "excluded_jobs": EXCLUDED_JOBS,
+    "job_schedules": JOB_SCHEDULES,
 }
 
 # Natural keys of the landed inputs (text keys compare ignoring case).
