@@ -1,14 +1,17 @@
-"""Repeated passages, found through content-selected places over the whole corpus.
-
-A place is selected where the hash of :data:`SEED_WORDS` words, its seed, is the smallest
-in a window of such hashes. Every passage of :data:`LEAST_WORDS` words belongs to one such
-place, and every copy of it to one with the same seed, so only passages at places whose
-seed occurs again are compared.
-
-Places with the same passages around them are first grouped into one context, which
-takes exact copies out of the way. Then the contexts are opened, and equal passages are
-grouped to find where each stands first. Both groupings combine rows before they are
-shuffled, so a passage that a large part of the corpus shares does not fill one task.
+"""Repeated passages, found with a sparse suffix array over the whole corpus.
+
+A suffix is kept only where the hash of :data:`SEED_WORDS` words, its seed, is the smallest
+in a window of such hashes. Every passage of :data:`LEAST_WORDS` words holds one such seed at
+a selected place, and so does every copy of it, at the same one. Sorting the kept suffixes
+brings equal seeds together; a match is then extended from the seed to the left and to the
+right as far as the passages around it are equal.
+
+Suffixes with the same passages around them are first joined into one context, which takes
+exact copies out of the way. Most seeds then have one or two contexts. Two are neighbours in
+the array, and comparing them finds all they share. Of three or more, some may share a
+passage without being neighbours, so these contexts are opened and their equal passages
+grouped. All groupings combine rows before they are shuffled, so a passage that a large part
+of the corpus shares does not fill one task.
 """
 
 from __future__ import annotations
@@ -111,28 +114,74 @@ def _places(docs: DataFrame, least_words: int) -> DataFrame:
     return places.withColumn("context", F.xxhash64("passages"))
 
 
-def _shared_spans(places: DataFrame, least_words: int) -> DataFrame:
-    """For each place with repeated passages, the words they cover, and those that later copies cover.
+def _moved(name: str, by: Column) -> Column:
+    """The place ``by`` words after the place in this column."""
+    return F.struct(f"{name}.doc_id", f"{name}.text_key", (F.col(f"{name}.begin") + by).alias("begin"))
 
-    All passages of a place hold its seed, so what they cover has no gaps.
+
+def _matched_neighbours(seeds: DataFrame) -> DataFrame:
+    """What the contexts of a seed share, for seeds with one context or two neighbours, ``low`` and ``high``.
+
+    Both hold the seed, so the passages they share stand next to each other: from the first
+    to the last one is how far the match extends.
     """
-    place = F.struct("doc_id", "text_key", "begin")
-    contexts = places.groupBy("seed", "context").agg(
-        F.min(place).alias("first"), F.max(place).alias("last"), F.first("passages").alias("passages")
+    sides = F.explode(F.array(
+        F.struct(F.col("low").alias("own"), F.col("high").alias("other")), F.struct(F.col("high").alias("own"), F.col("low").alias("other"))
+    ))
+    pairs = seeds.select("seed", "contexts", sides.alias("pair")).select("seed", "contexts", "pair.own", "pair.other")
+    pairs = pairs.where("contexts = 2").unionByName(seeds.select("seed", "contexts", F.col("low").alias("own"), F.lit(None).alias("other")).where("contexts = 1"))
+    pairs = pairs.withColumn("shared", F.coalesce(F.array_intersect("own.passages", "other.passages"), F.array().cast("array<bigint>")))
+
+    def place(side: str, passage: Column) -> Column:
+        return (F.array_position(f"{side}.passages", passage) - 1).cast("int")
+
+    matches = F.size("shared") > 0
+    begin, end = F.get("shared", F.lit(0)), F.get("shared", F.size("shared") - 1)
+    copied = ~F.col("own.first").eqNullSafe(F.col("own.last"))
+    later = matches & (_moved("other.first", place("other", begin)) < _moved("own.first", place("own", begin)))
+    return pairs.where(copied | matches).select(
+        "seed", "own.context", "own.first",
+        F.when(copied, 0).otherwise(place("own", begin)).alias("low"),
+        F.when(copied, F.size("own.passages") - 1).otherwise(place("own", end)).alias("high"),
+        F.when(later, place("own", begin)).alias("copied_low"), F.when(later, place("own", end)).alias("copied_high"),
     )
-    contexts = stored(contexts, "contexts")
 
-    def moved(name: str) -> Column:
-        return F.struct(f"{name}.doc_id", f"{name}.text_key", (F.col(f"{name}.begin") + F.col("n")).alias("begin"))
 
+def _matched_passages(contexts: DataFrame) -> DataFrame:
+    """The same for contexts of any number, by grouping all their passages."""
     opened = contexts.select("seed", "context", "first", "last", F.posexplode("passages").alias("n", "passage"))
-    shared = opened.groupBy("seed", "passage").agg(F.min(moved("first")).alias("earliest"), F.max(moved("last")).alias("latest"))
+    shared = opened.groupBy("seed", "passage").agg(
+        F.min(_moved("first", F.col("n"))).alias("earliest"), F.max(_moved("last", F.col("n"))).alias("latest")
+    )
     shared = shared.where(~F.col("earliest").eqNullSafe(F.col("latest"))).drop("latest")
-    copied = F.when(~moved("first").eqNullSafe(F.col("earliest")), F.col("n"))
-    matched = opened.join(shared, ["seed", "passage"]).groupBy("seed", "context").agg(
+    copied = F.when(~_moved("first", F.col("n")).eqNullSafe(F.col("earliest")), F.col("n"))
+    return opened.join(shared, ["seed", "passage"]).groupBy("seed", "context").agg(
         F.min("first").alias("first"), F.min("n").alias("low"), F.max("n").alias("high"),
         F.min(copied).alias("copied_low"), F.max(copied).alias("copied_high"),
     )
+
+
+def _shared_spans(places: DataFrame, least_words: int) -> DataFrame:
+    """For each place with repeated passages, the words they cover, and those that later copies cover.
+
+    All passages of a place hold its seed, so what they cover has no gaps.
+    """
+    place = F.struct("doc_id", "text_key", "begin")
+    contexts = places.groupBy("seed", "context").agg(
+        F.min(place).alias("first"), F.max(place).alias("last"), F.first("passages").alias("passages")
+    )
+    contexts = stored(contexts, "contexts")
+    # The two ends of a seed's sorted contexts are all there are for most seeds. A context
+    # that holds a passage twice needs the grouping too.
+    context = F.struct("context", "passages", "first", "last")
+    repeats = F.max(F.size(F.array_distinct("passages")) < F.size("passages")).alias("repeats")
+    seeds = contexts.groupBy("seed").agg(F.count("*").alias("contexts"), repeats, F.min(context).alias("low"), F.max(context).alias("high"))
+    few = (F.col("contexts") <= 2) & ~F.col("repeats")
+    ends = [F.when(F.col("few"), F.col(name)).alias(name) for name in ("low", "high")]
+    seeds = seeds.withColumn("few", few).where("not few or contexts = 2 or not (low.first <=> low.last)")
+    seeds = stored(seeds.select("seed", "contexts", "few", *ends), "seeds")
+    many = contexts.join(seeds.where("not few").select("seed"), "seed", "left_semi")
+    matched = _matched_neighbours(seeds.where("few")).unionByName(_matched_passages(many))
     # Outside the context's first place, every repeated passage is a later copy.
     is_first = place.eqNullSafe(F.col("first"))
     return places.drop("passages").join(matched, ["seed", "context"]).select(
