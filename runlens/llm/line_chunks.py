@@ -26,6 +26,7 @@ from runlens.llm.filters import bit_map, may_hold
 _FACTOR = 0x9E3779B97F4A7C15
 # One pair of lines in four is a boundary.
 _BOUNDARY = 3
+_FIRST, _NO_KEYS = np.zeros(1, np.int64), np.zeros(0, np.int64)
 # Copies of one chunk are gathered in this many groups before they meet.
 COPY_GROUPS = 256
 _CHUNKS = "doc_id long, text_key long, begin int, end int, chunk binary"
@@ -47,16 +48,11 @@ class TextLines:
         hashes = np.fromiter((xxh64_intdigest(self.lines[at]) for at in self.worded), np.uint64, len(self.worded))
         keys = hashes[:-1] * np.uint64(_FACTOR) + hashes[1:]
         self.pairs = (keys ^ (keys >> np.uint64(32))).view(np.int64)
-        boundaries = np.flatnonzero((self.pairs & _BOUNDARY) == 0) + 1
-        self.starts = np.concatenate([[0], boundaries, [len(self.worded)]]).astype(np.int64)
-        # A chunk's key comes from its lines' hashes; a chunk of one line has none.
-        self.long = np.flatnonzero(np.diff(self.starts) > 1)
-        powers = np.cumprod(np.full(len(hashes), _FACTOR, np.uint64))
-        sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(hashes * powers)])
-        first, last = self.starts[self.long], self.starts[self.long + 1]
-        inverse = np.cumprod(np.full(len(hashes), pow(_FACTOR, -1, 2**64), np.uint64))
-        mixed = (sums[last] - sums[first]) * inverse[first] * np.uint64(_FACTOR) if len(first) else np.zeros(0, np.uint64)
-        self.keys = (mixed ^ (mixed >> np.uint64(29))).view(np.int64)
+        boundary = (self.pairs & _BOUNDARY) == 0
+        self.starts = np.concatenate([_FIRST, np.flatnonzero(boundary) + 1, [len(self.worded)]])
+        # A chunk's key is the sum of its pairs; a chunk of one line has none.
+        self.long = np.flatnonzero(self.starts[1:] - self.starts[:-1] > 1)
+        self.keys = np.add.reduceat(np.where(boundary, 0, self.pairs), self.starts[self.long]) if len(self.long) else _NO_KEYS
 
     def span(self, first: int, last: int) -> tuple[int, int, bytes]:
         """Begin, end and bytes of the lines from one line with words to another, both by number."""
