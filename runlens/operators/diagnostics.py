@@ -24,16 +24,19 @@ FAILED, SUCCEEDED, RETRY, CANCELLED = 0, 1, 2, 3
 # --------------------------------------------------------------- per job
 
 
-def job_timeline(job_history: DataFrame, jobs: DataFrame, name: str) -> DataFrame:
+def job_timeline(log: DataFrame, jobs: DataFrame, name: str) -> DataFrame:
     """Every log row of the job named exactly ``name``, newest first.
 
-    Failures, retries and step names are included, with the stored message;
-    repeated copies show once. No rows if no job has that name.
+    ``log`` is a decoded log with messages; one from
+    :func:`runlens.plans.timeline.read_timeline_log` is read only where the job occurs.
+    Failures, retries and step names are included; repeated copies show once. No rows if
+    no job has that name.
     """
-    wanted = jobs.where(F.col("name") == F.lit(name)).select(canon_id("job_id").alias("job_id"))
-    log = H.decode_history(job_history).join(wanted, "job_id", "left_semi")
+    # The ids go into the scan as values; jobs that share a name are few.
+    ids = [row["job_id"] for row in jobs.where(F.col("name") == F.lit(name)).select(canon_id("job_id").alias("job_id")).distinct().collect()]
     return (
-        log.select(
+        log.where(F.col("job_id").isin(ids))
+        .select(
             "instance_id", "step_id", "step_name", "start_time", "end_time",
             "duration_seconds", "run_status", "retries_attempted", "message",
         )

@@ -24,7 +24,7 @@ from runlens.schemas import MART_KEYS, SOURCE_KEYS
 RESULT_COLUMNS = ("table_name", "rule", "violations")
 
 
-def _any_null(cols: Sequence[str]) -> Column:
+def any_null(cols: Sequence[str]) -> Column:
     return reduce(lambda a, b: a | b, [F.col(c).isNull() for c in cols])
 
 
@@ -38,25 +38,32 @@ def _duplicates(df: DataFrame, keys: Sequence[Column]) -> DataFrame:
 
 
 def _nulls(df: DataFrame, cols: Sequence[str]) -> DataFrame:
-    return df.agg(F.count_if(_any_null(cols)).cast("bigint").alias("violations"))
+    return df.agg(F.count_if(any_null(cols)).cast("bigint").alias("violations"))
 
 
 def _labelled(df: DataFrame, table: str, rule: str) -> DataFrame:
     return df.select(F.lit(table).alias("table_name"), F.lit(rule).alias("rule"), "violations")
 
 
-def key_violations(tables: Mapping[str, DataFrame]) -> DataFrame:
+def key_violations(tables: Mapping[str, DataFrame], null_rows: Mapping[str, int] | None = None) -> DataFrame:
     """Duplicate keys and NULLs in the six history tables, twelve rows.
 
     ``duplicate_key`` is rows minus distinct key values; ``null_required``
     counts rows with a NULL in any column, since every column is required.
+    ``null_rows`` has these counts if they are known already, for instance
+    because they were taken while the tables were written.
     """
     parts = []
     for name, keys in MART_KEYS.items():
         df = tables[name]
         parts.append(_labelled(_duplicates(df, [F.col(k) for k in keys]), name, "duplicate_key"))
-        parts.append(_labelled(_nulls(df, df.columns), name, "null_required"))
-    return reduce(DataFrame.unionByName, parts)
+        if null_rows is None:
+            parts.append(_labelled(_nulls(df, df.columns), name, "null_required"))
+    found = reduce(DataFrame.unionByName, parts)
+    if null_rows is None:
+        return found
+    known = [(name, "null_required", null_rows[name]) for name in MART_KEYS]
+    return found.unionByName(found.sparkSession.createDataFrame(known, "table_name string, rule string, violations bigint"))
 
 
 def source_key_violations(sources: Mapping[str, DataFrame]) -> DataFrame:

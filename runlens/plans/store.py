@@ -5,7 +5,7 @@ ones and then publishes all with one small append, so a reader sees the old set
 new set, never a mix; a failed run leaves a folder that no reader looks at:
 
     sets/<version>/<table>/part-*.parquet
-    commits/part-*.parquet          (version, committed_at, table_name, row_count)
+    commits/part-*.parquet          (version, committed_at, table_name, row_count, null_rows)
 
 Snapshots and the refresh log are tables in Spark's catalog, partitioned by the day of
 the refresh (:mod:`runlens.plans.day_table`), and any SQL client can read them by name.
@@ -21,14 +21,15 @@ from datetime import date
 from hashlib import sha256
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, LongType, StructField, StructType
 
+from runlens.operators.quality import any_null
 from runlens.plans.day_table import DAY, DayTable, column_list, create_database
 from runlens.schemas import HISTORY_TABLES, JOB_CATALOG, MART_SCHEMAS, POLLS, REFRESH_LOG, SNAPSHOTS
 
-COMMITS_SCHEMA = "version string, committed_at timestamp_ntz, table_name string, row_count bigint"
+COMMITS_SCHEMA = "version string, committed_at timestamp_ntz, table_name string, row_count bigint, null_rows bigint"
 
 
 def new_version_id() -> str:
@@ -127,16 +128,19 @@ class HistoryStore:
         table into the new version and returns it read back from storage, so
         each later table is computed from the stored earlier ones: lineage is
         cut at every table, and a lost executor costs one stage, not the run.
-        Row counts are read back from the written files before publishing.
+        Row counts are read back from the written files before publishing; rows
+        with a NULL, which no column may have, are counted as they are written.
         """
         version = new_version_id()
-        written: dict[str, int] = {}
+        written: dict[str, tuple[int, int]] = {}
 
         def put(name: str, frame: DataFrame) -> DataFrame:
             path = self.table_path(version, name)
-            frame.select(*MART_SCHEMAS[name].fieldNames()).write.mode("errorifexists").parquet(path)
+            columns, seen = MART_SCHEMAS[name].fieldNames(), Observation()
+            rows = frame.select(*columns).observe(seen, F.count_if(any_null(columns)).alias("null_rows"))
+            rows.write.mode("errorifexists").parquet(path)
             stored = self.spark.read.schema(MART_SCHEMAS[name]).parquet(path)
-            written[name] = stored.count()
+            written[name] = stored.count(), seen.get["null_rows"]
             return stored
 
         build(put)
@@ -144,10 +148,9 @@ class HistoryStore:
         if missing:
             raise RuntimeError(f"history set {version} lacks {missing}; not published")
         now = F.current_timestamp().cast("timestamp_ntz")
-        rows = self.spark.createDataFrame([(version, t, written[t]) for t in HISTORY_TABLES],
-                                          "version string, table_name string, row_count bigint")
-        append_small(rows.select("version", now.alias("committed_at"), "table_name", "row_count"),
-                      self.commits_path)
+        rows = self.spark.createDataFrame([(version, t, *written[t]) for t in HISTORY_TABLES],
+                                          "version string, table_name string, row_count bigint, null_rows bigint")
+        append_small(rows.select("version", now.alias("committed_at"), "table_name", "row_count", "null_rows"), self.commits_path)
         self.spark.sql(f"ALTER TABLE {self.catalog_table} SET LOCATION '{self.table_path(version, 'job_catalog')}'")
         return version
 
@@ -157,6 +160,12 @@ class HistoryStore:
         return self.commits().where(F.col("version") == version).select("table_name", "row_count")
 
 
+    def null_rows(self) -> dict[str, int]:
+        """For each table of the newest version, its rows with a NULL in any column."""
+        rows = self.commits().where(F.col("version") == self.current_version()).collect()
+        return {row["table_name"]: row["null_rows"] for row in rows}
+
+
 # ---------------------------------------------------------------- snapshots
 
 

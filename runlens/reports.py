@@ -26,7 +26,8 @@ from runlens.operators import history as H
 from runlens.operators import breaks, completion, incidents, load, schedule
 from runlens.operators import quality as Q
 from runlens.plans import board_view, ingest, rebuild, refresh
-from runlens.plans.store import HistoryStore, SnapshotStore, VersionedTable, history_and_snapshots
+from runlens.plans.store import HistoryStore, SnapshotStore, VersionedTable, history_and_snapshots, table_frames
+from runlens.plans.timeline import read_timeline_log
 from runlens.schemas import EXCLUDED_JOBS, POLLS
 from runlens.session import shared_scratch
 from runlens.sources.landing import land_poll
@@ -203,13 +204,20 @@ def missed_runs(spark: SparkSession, source_dir: str) -> DataFrame:
     return schedule.missed_runs(read_source(spark, source_dir, "job_schedules"), _normalized(spark, source_dir))
 
 
-def job_timeline(spark: SparkSession, source_dir: str, name: str = TIMELINE_JOB_NAME) -> DataFrame:
-    src = read_sources(spark, source_dir, ["job_history", "jobs"])
-    return D.job_timeline(src["job_history"], src["jobs"], name)
+def job_timeline(spark: SparkSession, source_dir: str, name: str = TIMELINE_JOB_NAME, log_path: str | None = None) -> DataFrame:
+    """Every log row of one job, newest first.
 
+    ``log_path`` names a log that :func:`runlens.plans.timeline.write_timeline_log` stored,
+    of which only a small part is read; without it the whole landed log is.
+    """
+    log = read_timeline_log(spark, log_path) if log_path else H.decode_history(read_source(spark, source_dir, "job_history"))
+    return D.job_timeline(log, read_source(spark, source_dir, "jobs"), name)
 
-def key_violations(spark: SparkSession, source_dir: str) -> DataFrame:
-    return Q.key_violations(_history(spark, source_dir))
+
+def key_violations(spark: SparkSession, source_dir: str, store_root: str | None = None) -> DataFrame:
+    """Duplicate keys and NULLs in the history tables after a rebuild, which counts the NULLs as it writes."""
+    history, _ = rebuilt_stores(spark, source_dir, store_root)
+    return Q.key_violations(table_frames(history), history.null_rows())
 
 
 def source_key_violations(spark: SparkSession, source_dir: str) -> DataFrame:

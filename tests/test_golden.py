@@ -12,6 +12,9 @@ from runlens.operators import activity as A
 from runlens.operators import diagnostics as D
 from runlens.operators import history as H
 from runlens.operators import quality as Q
+from runlens.plans.store import history_and_snapshots, table_frames
+from runlens.plans.timeline import read_timeline_log, write_timeline_log
+from runlens.schemas import MART_KEYS
 
 
 @pytest.fixture(scope="module")
@@ -109,7 +112,7 @@ def test_excluded_job_ids_ignore_case(src):
 
 
 def test_job_timeline(src):
-    got = D.job_timeline(src["job_history"], src["jobs"], "nightly_load").collect()
+    got = D.job_timeline(H.decode_history(src["job_history"]), src["jobs"], "nightly_load").collect()
     assert len(got) == 16
     assert (got[0]["step_id"], got[0]["start_time"]) == (3, dt.datetime(2024, 1, 4, 0, 3, 7))
 
@@ -123,6 +126,48 @@ def test_no_key_violations(mart):
     assert {r["violations"] for r in Q.key_violations(mart).collect()} == {0}
 
 
+def test_planted_key_violations(spark, src, mart, scratch):
+    planted = {name: mart[name] for name in MART_KEYS}
+    runs = mart["job_runs"]
+    planted["job_runs"] = runs.unionByName(runs.where("job_id = 'J2'")).unionByName(runs.limit(1).withColumn("run_status", F.lit(None).cast("int")))
+    planted["job_baselines"] = mart["job_baselines"].withColumn("average_retries_attempted", F.lit(None).cast("bigint"))
+    expected = {("job_runs", "duplicate_key"): 3, ("job_runs", "null_required"): 1, ("job_baselines", "null_required"): 2}
+
+    def found(violations) -> dict:
+        rows = violations.collect()
+        assert len(rows) == 12
+        return {(r["table_name"], r["rule"]): r["violations"] for r in rows if r["violations"]}
+
+    assert found(Q.key_violations(planted)) == expected
+    history, _ = history_and_snapshots(spark, scratch)
+    history.write_set(lambda put: [put(name, frame) for name, frame in planted.items()])
+    assert found(Q.key_violations(table_frames(history), history.null_rows())) == expected
+
+
+def test_timeline_reads_little_of_the_stored_log(spark, scratch):
+    # Made-up log rows of 4,000 jobs with unlike ids; one of them has three rows.
+    rows = spark.range(200_000).selectExpr(
+        "id AS instance_id", "md5(string(id % 4000)) AS job_id", "1 AS step_id", "'s' AS step_name", "0 AS sql_message_id", "0 AS sql_severity",
+        "md5(string(id)) AS message", "1 AS run_status", "20240101 + int(id % 2) * 100 AS run_date", "int(id % 60) AS run_time", "1 AS run_duration",
+        "0 AS retries_attempted",
+    )
+    rare = rows.where("instance_id < 3").withColumn("job_id", F.lit("rare")).withColumn("instance_id", F.col("instance_id") + 1_000_000)
+    write_timeline_log(rows.unionByName(rare), scratch, row_group_bytes=64 << 10)
+    jobs = spark.createDataFrame([("rare", "Rare job"), ("gone", "No rows")], "job_id string, name string")
+    log = read_timeline_log(spark, scratch)
+    assert [r["instance_id"] for r in D.job_timeline(log, jobs, "Rare job").collect()] == [1_000_001, 1_000_002, 1_000_000]
+    assert D.job_timeline(log, jobs, "No rows").count() == D.job_timeline(log, jobs, "Unknown").count() == 0
+
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        plan = log.where(F.col("job_id").isin(["RARE"]))._jdf.queryExecution().executedPlan()
+        plan.executeCollect()
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    read = plan.collectLeaves().head().metrics().get("numOutputRows").get().value()
+    assert 3 <= read <= 20_000, "of 200,003 rows, only row groups that may hold the job"
+
+
 def test_incomplete_and_unmatched(src, mart):
     inc = rows(D.incomplete_runs(mart["job_runs"], mart["step_runs"], mart["complete_runs"]),
                "job_id", "job_instance", "distinct_steps", "first_step")
