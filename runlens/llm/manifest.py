@@ -318,7 +318,8 @@ def verify_documents(docs: DataFrame, manifest: Manifest) -> DataFrame:
     schema = "tree long, doc_id long, leaf binary, proof_sha256 string, folded_root string"
     proven = map_batches(blocks.select("tree", "leaves", "height", "nodes", "path", "found"), _prove, schema)
     root = F.lit(manifest.root())
-    return proven.join(_tops(manifest.document_blocks), "tree").select(
+    # One row for each language; stored, so that its size is known and rows of a common language stay where they are.
+    return proven.join(stored(_tops(manifest.document_blocks), "subroots"), "tree").select(
         "doc_id", F.lower(F.hex("leaf")).alias("leaf"), F.lower(F.hex("root")).alias("subroot"), root.alias("root"),
         "proof_sha256", "folded_root", F.coalesce(F.col("folded_root") == root, F.lit(False)).alias("verified"),
     )
