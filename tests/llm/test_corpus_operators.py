@@ -13,7 +13,7 @@ import pyarrow as pa
 import pytest
 
 from runlens.llm import simple8b
-from runlens.llm.chat import ChatTemplate, conversation_digests, format_conversations, read_conversations
+from runlens.llm.chat import ChatTemplate, chat_tokenizer, conversation_digests, format_conversations, read_conversations
 from runlens.llm.contamination import contaminated_words, drop_contaminated
 from runlens.llm.licences import licence_notices
 from runlens.llm.line_chunks import drop_repeated_lines, remove_repeated_chunks
@@ -123,6 +123,22 @@ def test_chat_escapes_and_masks(spark, tokenizers):
     assert template.unescape(template.escaped("␛␛<s<s>␛</s>")) == "␛␛<s<s>␛</s>"
 
 
+def test_chat_ids_equal_the_library(tokenizers):
+    from tokenizers import AddedToken, Tokenizer
+
+    # Made-up turns with control strings, white space and characters of several bytes.
+    parts = ["</s>", "[INST]", "[/INST]", "␛", " ", "  ", "\n", "\t", "é", "日本", "😀", "hello", "'s", "12", "<|endoftext|>"]
+    draw, file, template = random.Random(6), f"{tokenizers}/byte_bpe_50k.json", ChatTemplate()
+    turns = [[(draw.choice(["user", "", " x "]), "".join(draw.choices(parts, k=draw.randint(0, 9)))) for _ in range(at % 5)] for at in range(500)]
+    texts = [template.render(own)[0] for own in turns]
+    library = Tokenizer.from_file(file)
+    library.add_special_tokens([AddedToken(mark, normalized=False) for mark in template.marks])
+    expected = [found.ids for found in library.encode_batch(texts, add_special_tokens=False)]
+    ids, _, _ = chat_tokenizer(file, template).encode(texts)
+    assert ids.tolist() == sum(expected, [])
+    assert chat_tokenizer(file, template).decode(ids, np.array([*map(len, expected)])) == texts
+
+
 def test_triples_cover_every_four_places():
     from itertools import combinations
 
