@@ -2,8 +2,9 @@
 
 Every notice template is known by its rarest words over the whole corpus. Where a
 document holds such a word, the template's postings say where the notice would
-begin; places that agree on the beginning are intersected, the template's words are
-compared there, and a label is given only if all its key phrases stand in the notice.
+begin; places that agree on the beginning, give or take a few words, are intersected,
+the template's words are compared there in order, and a label is given only if all its
+key phrases stand in the notice.
 """
 
 from __future__ import annotations
@@ -11,6 +12,7 @@ from __future__ import annotations
 from collections import Counter
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
+from difflib import SequenceMatcher
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -40,7 +42,7 @@ NOTICES = (
         "mit",
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
         "documentation files",
-        ("permission is hereby granted", "free of charge"),
+        ("permission is hereby granted", "free of charge", "this software"),
     ),
     Notice(
         "bsd",
@@ -48,6 +50,12 @@ NOTICES = (
         "the following conditions are met",
         ("redistribution and use", "source and binary forms"),
     ),
+    # Only the three-clause form has this sentence; both forms get the label above.
+    Notice(
+        "bsd-3-clause",
+        "may be used to endorse or promote products derived from this software without specific prior written permission",
+        ("endorse or promote products", "prior written permission"),
+    ),
     Notice("gpl-3.0", "This work is licensed under the GNU General Public License, version 3", ("gnu general public license", "version 3")),
     Notice("gpl-2.0", "This work is licensed under the GNU General Public License, version 2", ("gnu general public license", "version 2")),
     Notice(
@@ -69,15 +77,60 @@ NOTICES = (
         ("gnu general public license", "version 1"),
     ),
     Notice("lgpl", "licensed under the GNU Lesser General Public License", ("lesser general public license",)),
+    Notice(
+        "lgpl",
+        "under the terms of the GNU Lesser General Public License as published by the Free Software Foundation",
+        ("lesser general public license",),
+    ),
+    Notice(
+        "agpl-3.0",
+        "under the terms of the GNU Affero General Public License as published by the Free Software "
+        "Foundation, either version 3 of the License",
+        ("affero general public license", "version 3"),
+    ),
+    Notice(
+        "isc",
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted",
+        ("permission to use copy modify", "with or without fee"),
+    ),
+    Notice(
+        "epl-1.0",
+        "made available under the terms of the Eclipse Public License v1.0 which accompanies this distribution",
+        ("eclipse public license v1 0",),
+    ),
+    Notice(
+        "epl-2.0",
+        "made available under the terms of the Eclipse Public License 2.0 which is available at",
+        ("eclipse public license 2 0",),
+    ),
+    Notice(
+        "bsl-1.0",
+        "Permission is hereby granted, free of charge, to any person or organization obtaining a copy of the software and "
+        "accompanying documentation covered by this license",
+        ("person or organization", "accompanying documentation"),
+    ),
+    Notice(
+        "zlib",
+        "Permission is granted to anyone to use this software for any purpose, including commercial applications, "
+        "and to alter it and redistribute it freely",
+        ("permission is granted to anyone", "alter it and redistribute it freely"),
+    ),
+    Notice(
+        "unlicense",
+        "This is free and unencumbered software released into the public domain",
+        ("unencumbered software", "public domain"),
+    ),
     Notice("mpl-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0", ("mozilla public license",)),
     Notice("cc-by-nc-4.0", "Licensed under CC BY-NC 4.0", ("cc by nc", "4 0")),
     Notice("cc-by-sa-4.0", "Licensed under CC BY-SA 4.0", ("cc by sa", "4 0")),
     Notice("cc-by-4.0", "Licensed under CC BY 4.0", ("cc by 4 0",)),
     Notice("cc0-1.0", "dedicated to the public domain under CC0 1.0", ("cc0", "public domain")),
 )
-# Rare words looked up for each notice, and the share of its words that must stand at their places.
+# Rare words looked up for each notice, and the share of its words that must be found in its order.
 RARE_WORDS = 3
 LEAST_SHARE = 0.6
+# Words that may be put into a notice, or left out of it, between two of its rare words.
+MOST_SHIFT = 3
 
 
 def _places(words: list[bytes], joined: bytes, phrase: bytes) -> list[int]:
@@ -101,21 +154,25 @@ class NoticeIndex:
                     self.postings.setdefault(word, []).append((number, place))
 
     def find(self, words: list[bytes]) -> tuple[set[str], float]:
-        """Labels of the notices in a text, and the largest share of a notice's words found at their places."""
+        """Labels of the notices in a text, and the largest share of a notice's words found in its order."""
         begins: Counter[tuple[int, int]] = Counter()
         for at, word in enumerate(words):
             for number, place in self.postings.get(word, ()):
                 begins[number, at - place] += 1
         labels, best = set(), 0.0
-        for (number, begin), votes in begins.items():
+        for number, begin in begins:
             label, wording, phrases = self.notices[number]
+            # A word more or less inside the notice moves where its later words say that it begins.
+            votes = sum(begins.get((number, begin + shift), 0) for shift in range(MOST_SHIFT + 1))
             if votes < min(2, len(wording)):
                 continue
-            found = words[max(0, begin):begin + len(wording)]
-            own = wording[max(0, -begin):]
-            share = sum(a == b for a, b in zip(own, found)) / len(wording)
+            found = words[max(0, begin):begin + len(wording) + MOST_SHIFT]
             text = b" " + b" ".join(found) + b" "
-            if share >= LEAST_SHARE and all(b" " + phrase + b" " in text for phrase in phrases):
+            if not all(b" " + phrase + b" " in text for phrase in phrases):
+                continue
+            blocks = SequenceMatcher(None, wording, found, autojunk=False).get_matching_blocks()
+            share = sum(block.size for block in blocks) / len(wording)
+            if share >= LEAST_SHARE:
                 labels.add(label)
                 best = max(best, share)
         return labels, best
@@ -130,7 +187,7 @@ def licence_notices(
     input row: doc_id, n_words, n_base (places of phrases), first_word and
     last_word (their smallest and largest start; null without any), base_labels
     (of phrases), labels (of phrases and notices), both sorted, and score: the
-    largest share of a notice's words that stand at their places, 0 without a
+    largest share of a notice's words that are found in its order, 0 without a
     notice. A null or empty text has no words and no labels.
     """
     spark = docs.sparkSession

@@ -282,6 +282,45 @@ def test_standard_gpl_notices(spark):
     assert found == {0: ["gpl", "gpl-3.0"], 1: ["gpl", "gpl-2.0"], 2: ["gpl", "gpl-1.0"], 3: ["gpl", "lgpl"]}
 
 
+def test_other_standard_notices(spark):
+    affero = (
+        "it under the terms of the GNU Affero General Public License as published by the Free Software Foundation, "
+        "either version 3 of the License, or (at your option) any later version."
+    )
+    granted = "Permission is hereby granted, free of charge, to any person"
+    bsd = (
+        "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the "
+        "following conditions are met: 1. Redistributions of source code must retain the above copyright notice."
+    )
+    endorse = (
+        "Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products "
+        "derived from this software without specific prior written permission."
+    )
+    cases = {
+        affero: ["agpl-3.0", "gpl"],
+        f"{granted} obtaining a copy of this software and associated documentation files (the Software), to deal in it": ["mit"],
+        f"{granted} or organization obtaining a copy of the software and accompanying documentation covered by this license": ["bsl-1.0"],
+        bsd: ["bsd"],
+        f"{bsd} {endorse}": ["bsd", "bsd-3-clause"],
+        "Permission to use, copy, modify, and distribute this software for any purpose with or without fee is hereby granted": ["isc"],
+        "This is free and unencumbered software released into the public domain.": ["unlicense"],
+        "which are made available under the terms of the Eclipse Public License v1.0\nwhich accompanies this distribution": ["epl-1.0"],
+        "are made available under the\nterms of the Eclipse Public License 2.0 which is available at the address below": ["epl-2.0"],
+        "Permission is granted to anyone to use this software for any purpose,\nincluding commercial applications, and to alter it "
+        "and redistribute it\nfreely, subject to the following restrictions": ["zlib"],
+        # Words put into a notice and left out of it.
+        "Licensed, where so marked, under the Apache License, Version 2.0": ["apache-2.0"],
+        "Redistribution and use in source and binary forms, with or without any modification, are permitted provided that "
+        "following conditions are met": ["bsd"],
+        # Single words of notices, and many of them, are no notice.
+        "permission to alter software in the public domain by a person or organization": [],
+        "license " * 5000: [],
+    }
+    frame = spark.createDataFrame([*enumerate(cases)], "doc_id long, text string")
+    found = {r.doc_id: r.labels for r in licence_notices(frame).collect()}
+    assert found == dict(enumerate(cases.values()))
+
+
 def test_shards_balance_bytes_and_number_rows(spark, docs):
     many = spark.range(4000).selectExpr("id as doc_id", "repeat('x', int(id % 97)) as text", "if(id % 3 = 0, 'en', 'de') as lang")
     rows = assign_shards(many, 7).collect()
