@@ -77,6 +77,19 @@ class DayTable:
         files = self.read().select(DAY, "_metadata", path.alias("file")).select(DAY, folder.alias("folder")).distinct()
         return {row[DAY]: row["folder"] for row in files.collect()}
 
+    def scattered_days(self, before: date, small: int) -> set[date]:
+        """Days earlier than ``before`` kept in several files of less than ``small`` bytes on average."""
+        files = self.read().where(F.col(DAY) < F.lit(before)).select(DAY, "_metadata.file_path", "_metadata.file_size").distinct()
+        sizes = files.groupBy(DAY).agg(F.count("*").alias("files"), F.avg("file_size").alias("size"))
+        return {row[DAY] for row in sizes.where((F.col("files") > 1) & (F.col("size") < small)).collect()}
+
+    def compact(self, before: date, small: int) -> set[date]:
+        """Write the rows of each such day again in as few files as fit; the days that changed."""
+        days = self.scattered_days(before, small)
+        if days:
+            self.replace(self.read().where(F.col(DAY).isin(*days)), days)
+        return days
+
     def drop(self, days: Iterable[date | None]) -> None:
         """Remove all rows of these days."""
         if partitions := ", ".join(map(_partition, days)):

@@ -29,6 +29,8 @@ from runlens.operators.quality import any_null
 from runlens.plans.day_table import DAY, DayTable, column_list, create_database
 from runlens.schemas import HISTORY_TABLES, JOB_CATALOG, MART_SCHEMAS, POLLS, REFRESH_LOG, SNAPSHOTS
 
+# Files below this size, on average over a day, are worth putting together.
+SMALL_FILE_BYTES = 4 << 20
 COMMITS_SCHEMA = "version string, committed_at timestamp_ntz, table_name string, row_count bigint, null_rows bigint"
 
 
@@ -159,7 +161,6 @@ class HistoryStore:
         version = version or self.current_version()
         return self.commits().where(F.col("version") == version).select("table_name", "row_count")
 
-
     def null_rows(self) -> dict[str, int]:
         """For each table of the newest version, its rows with a NULL in any column."""
         rows = self.commits().where(F.col("version") == self.current_version()).collect()
@@ -248,6 +249,15 @@ class SnapshotStore:
             self.snapshot_table.append(unlogged, [None])
         self.snapshot_table.drop(expired)
 
+    def compact_before(self, day: date, small: int = SMALL_FILE_BYTES) -> dict[str, set[date]]:
+        """Put the small files of finished days together; the days changed in each table.
+
+        Each refresh adds a file to its day, which slows down whoever reads many days.
+        Only days before ``day`` are touched, so refreshes may go on meanwhile, and
+        readers find a day's old files or its new ones.
+        """
+        return {table.name: table.compact(day, small) for table in (self.snapshot_table, self.log_table)}
+
     def replace_all(self, snapshots: DataFrame, refresh_log: DataFrame) -> None:
         """Let these refreshes take the place of everything stored."""
         log = refresh_log.withColumn(DAY, F.to_date("refresh_date"))

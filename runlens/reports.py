@@ -7,6 +7,10 @@ exclusion list, a poll) write under ``store_root``, or under a fresh folder in
 the cluster's shared checkpoint location when none is given, and return what
 they read back.
 
+Reports on live activity need the baselines of past runs. Given a ``mart_root``,
+they read them from the mart that :func:`rebuild_run_history` published there;
+otherwise they compute them from the whole log, which takes far longer.
+
 The keyword defaults describe the sample extract the package is tested on,
 whose live state was taken at :data:`EXTRACT_AS_OF`; production callers pass
 their own moment, names and prefixes.
@@ -56,7 +60,10 @@ def _checkpointed(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def _history(spark: SparkSession, source_dir: str) -> H.HistoryFrames:
+def _history(spark: SparkSession, source_dir: str, mart_root: str | None = None) -> H.HistoryFrames:
+    """The history tables: as last published under ``mart_root``, or computed from the landed log."""
+    if mart_root:
+        return table_frames(_stores(spark, mart_root)[0])
     src = read_sources(spark, source_dir, ["jobs", "job_steps", "job_history"])
     return H.history_tables(src["jobs"], src["job_steps"], src["job_history"], materialize=_checkpointed)
 
@@ -258,40 +265,40 @@ def stale_activity(spark: SparkSession, source_dir: str) -> DataFrame:
     return A.stale_activity(src["job_activity"], src["sessions"])
 
 
-def remaining_work(spark: SparkSession, source_dir: str) -> DataFrame:
-    return A.remaining_work(_running(spark, source_dir), _history(spark, source_dir)["step_baselines"])
+def remaining_work(spark: SparkSession, source_dir: str, mart_root: str | None = None) -> DataFrame:
+    return A.remaining_work(_running(spark, source_dir), _history(spark, source_dir, mart_root)["step_baselines"])
 
 
-def running_job_steps(spark: SparkSession, source_dir: str) -> DataFrame:
-    return A.running_job_steps(_running(spark, source_dir), _history(spark, source_dir)["step_baselines"])
+def running_job_steps(spark: SparkSession, source_dir: str, mart_root: str | None = None) -> DataFrame:
+    return A.running_job_steps(_running(spark, source_dir), _history(spark, source_dir, mart_root)["step_baselines"])
 
 
-def active_snapshot(spark: SparkSession, source_dir: str, as_of: str = EXTRACT_AS_OF) -> DataFrame:
-    t = _history(spark, source_dir)
+def active_snapshot(spark: SparkSession, source_dir: str, as_of: str = EXTRACT_AS_OF, mart_root: str | None = None) -> DataFrame:
+    t = _history(spark, source_dir, mart_root)
     return A.active_snapshot(_running(spark, source_dir), t["step_baselines"], t["job_baselines"], as_of)
 
 
-def eta_from_job_average(spark: SparkSession, source_dir: str) -> DataFrame:
-    return A.eta_from_job_average(_running(spark, source_dir), _history(spark, source_dir)["job_baselines"])
+def eta_from_job_average(spark: SparkSession, source_dir: str, mart_root: str | None = None) -> DataFrame:
+    return A.eta_from_job_average(_running(spark, source_dir), _history(spark, source_dir, mart_root)["job_baselines"])
 
 
-def eta_comparison(spark: SparkSession, source_dir: str, as_of: str = EXTRACT_AS_OF) -> DataFrame:
-    t = _history(spark, source_dir)
+def eta_comparison(spark: SparkSession, source_dir: str, as_of: str = EXTRACT_AS_OF, mart_root: str | None = None) -> DataFrame:
+    t = _history(spark, source_dir, mart_root)
     running = _running(spark, source_dir)
     snapshot = A.active_snapshot(running, t["step_baselines"], t["job_baselines"], as_of)
     return A.eta_comparison(snapshot, A.eta_from_job_average(running, t["job_baselines"]), t["job_catalog"])
 
 
-def overdue_jobs(spark: SparkSession, source_dir: str, as_of: str = EXTRACT_AS_OF) -> DataFrame:
-    t = _history(spark, source_dir)
+def overdue_jobs(spark: SparkSession, source_dir: str, as_of: str = EXTRACT_AS_OF, mart_root: str | None = None) -> DataFrame:
+    t = _history(spark, source_dir, mart_root)
     snapshot = A.active_snapshot(_running(spark, source_dir), t["step_baselines"], t["job_baselines"], as_of)
     return A.overdue_jobs(snapshot, t["job_baselines"], t["job_catalog"])
 
 
-def planned_load(spark: SparkSession, source_dir: str, as_of: str = EXTRACT_AS_OF) -> DataFrame:
+def planned_load(spark: SparkSession, source_dir: str, as_of: str = EXTRACT_AS_OF, mart_root: str | None = None) -> DataFrame:
     """Runs due and expected running time for each hour of the coming day."""
     src = read_sources(spark, source_dir, ["job_schedules", "jobs", "excluded_jobs"])
-    t = _history(spark, source_dir)
+    t = _history(spark, source_dir, mart_root)
     snapshot = A.active_snapshot(_running(spark, source_dir), t["step_baselines"], t["job_baselines"], as_of)
     return schedule.planned_load(
         src["job_schedules"], src["jobs"], t["job_catalog"], t["job_baselines"], snapshot, src["excluded_jobs"], as_of
@@ -314,7 +321,8 @@ def capture_activity_poll(
     landing = landing_dir or shared_scratch(spark, "landing")
     land_poll(A.capture_activity_poll(src["job_activity"], src["sessions"], as_of, refresh_key), landing)
     landed = spark.read.schema(POLLS).parquet(landing).where(F.col("refresh_key") == refresh_key)
-    return landed.drop("landed_at")
+    # A poll that was landed before is there twice.
+    return landed.drop("landed_at").distinct()
 
 
 def _activity_inputs(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:

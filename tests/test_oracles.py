@@ -76,6 +76,20 @@ def test_store_backed_reports_match_reference(spark, small_dir, con):
                      AS.at(AS.CAPTURE_ACTIVITY_POLL, refresh_key=R.SAMPLE_POLL_KEY, **LIVE))
 
 
+def test_live_reports_read_a_published_mart(spark, small_dir, con, scratch):
+    R.rebuild_run_history(spark, small_dir, scratch)
+    for name in ("remaining_work", "active_snapshot", "overdue_jobs", "eta_comparison"):
+        found = getattr(R, name)(spark, small_dir, mart_root=scratch)
+        assert_same_rows(found, con, AS.at(getattr(AS, name.upper()), **LIVE))
+        assert not any("job_history" in file for file in found.inputFiles())
+
+
+def test_a_poll_landed_twice_counts_once(spark, small_dir, con, scratch):
+    R.capture_activity_poll(spark, small_dir, landing_dir=scratch)
+    assert_same_rows(R.capture_activity_poll(spark, small_dir, landing_dir=scratch), con,
+                     AS.at(AS.CAPTURE_ACTIVITY_POLL, refresh_key=R.SAMPLE_POLL_KEY, **LIVE))
+
+
 def test_quantiles_are_values_near_the_exact_rank(spark, small_dir):
     """Each quantile is a value of its group within max(1, n/100) ranks of ceil(q*n)."""
     import math

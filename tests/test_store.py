@@ -84,6 +84,31 @@ def test_purge_drops_the_days_from_the_stored_table(spark, stores):
         refresh.refresh_activity_snapshot(history, live, *args, "2024-01-03 12:00:00")
 
 
+def test_compaction_keeps_rows_and_joins_files_of_finished_days(spark, stores):
+    src, history, _ = stores
+    live = history_and_snapshots(spark, f"{history.root}-compact")[1]
+    args = (src["job_activity"], src["sessions"], src["excluded_jobs"])
+    times = ["2024-01-03 12:00:00", "2024-01-04 12:00:00", "2024-01-04 12:01:00", "2024-01-04 12:02:00", "2024-01-05 12:00:00", "2024-01-05 12:01:00"]
+    refresh.record_refresh(history, live, *args, times)
+    live.write_snapshots(live.snapshots().where("refresh_key = 1").withColumn("refresh_key", F.lit(9).cast("bigint")), live.refresh_log().limit(0))
+
+    def rows() -> list[str]:
+        return sorted(map(str, live.snapshots().collect() + live.refresh_log().collect()))
+
+    def files(day: str) -> int:
+        return live.snapshot_table.read().where(F.col("day") == day).select("_metadata.file_path").distinct().count()
+
+    before = rows()
+    assert (files("2024-01-04"), files("2024-01-05")) == (3, 2)
+    changed = live.compact_before(dt.date(2024, 1, 5))
+    assert changed == {live.snapshot_table.name: {dt.date(2024, 1, 4)}, live.log_table.name: {dt.date(2024, 1, 4)}}
+    assert (files("2024-01-04"), files("2024-01-05")) == (1, 2) and rows() == before
+    assert not any(live.compact_before(dt.date(2024, 1, 5)).values()), "a second compaction finds nothing to do"
+    refresh.purge_snapshots(live, "2024-01-05")
+    assert {row["refresh_key"] for row in live.snapshots().collect()} == {5, 6, 9}, "a compacted day can be purged"
+    assert not any(live.compact_before(dt.date(2024, 1, 5)).values())
+
+
 def test_board_view_of_an_empty_store_and_an_idle_scheduler(spark, stores):
     src, history, _ = stores
     empty, live = history_and_snapshots(spark, f"{history.root}-idle")
