@@ -6,7 +6,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from runlens.llm.batches import map_text
@@ -57,13 +57,21 @@ def fingerprints(texts: list[bytes | None], words_per_shingle: int) -> np.ndarra
     return out
 
 
+def text_key(text: Column) -> Column:
+    """A hash that tells texts apart, null and empty ones included."""
+    return F.xxhash64(text, text.isNull())
+
+
 def with_fingerprints(docs: DataFrame, words_per_shingle: int) -> DataFrame:
-    """doc_id and fingerprint (a signed 64-bit integer) of every row of ``docs`` (doc_id, text)."""
+    """doc_id, text_key and fingerprint (a signed 64-bit integer) of every row of ``docs`` (doc_id, text)."""
 
     def compute(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = fingerprints(batch.column("text").to_pylist(), words_per_shingle)
-            yield pa.record_batch({"doc_id": batch.column("doc_id"), "fingerprint": found.view(np.int64)})
+            columns = {name: batch.column(name) for name in ("doc_id", "text_key")}
+            yield pa.record_batch(columns | {"fingerprint": found.view(np.int64)})
 
-    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("binary").alias("text"))
-    return map_text(texts, "text", compute, "doc_id long, fingerprint long")
+    texts = docs.select(
+        F.col("doc_id").cast("long").alias("doc_id"), text_key(F.col("text")).alias("text_key"), F.col("text").cast("binary").alias("text")
+    )
+    return map_text(texts, "text", compute, "doc_id long, text_key long, fingerprint long")

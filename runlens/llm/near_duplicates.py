@@ -1,10 +1,10 @@
 """Near-duplicate documents by SimHash, found through an index of positional bytes.
 
 Two 64-bit fingerprints that differ in at most four bits have at least four of
-their eight bytes in common, each at its place. Every choice of four places holds
-one of the 20 triples in :data:`TRIPLES`, so the index keys each distinct
-fingerprint by the bytes at these triples. Pairs that meet there are tallied:
-those with four equal bytes or more stay, and their differing bits are counted.
+their eight bytes in common, each at its place. The index keys each distinct
+fingerprint by its bytes at every four places, so that even among billions of
+fingerprints only few share a key. Pairs that meet there are tallied: those with
+enough equal bytes stay, and their differing bits are counted.
 
 Documents with equal fingerprints form one class beforehand, so copies are never
 paired with each other.
@@ -19,25 +19,18 @@ from pyspark.sql import functions as F
 
 from runlens.llm.batches import sample_table, stored
 from runlens.llm.components import connected_components
-from runlens.llm.fingerprints import with_fingerprints
+from runlens.llm.fingerprints import text_key, with_fingerprints
 
 WORDS_PER_SHINGLE = 4
 MAX_BITS = 4
 
-# Three groups of byte places; a triple lies in one group, or has two places in
-# one and the third in the next. Any four places contain such a triple.
-_GROUPS = ((0, 1, 2), (3, 4, 5), (6, 7))
-TRIPLES = [group for group in _GROUPS if len(group) == 3] + [
-    (*pair, third)
-    for group, following in zip(_GROUPS, _GROUPS[1:] + _GROUPS[:1])
-    for pair in combinations(group, 2)
-    for third in following
-]
+# Every choice of four of the eight byte places.
+PLACES = [*combinations(range(8), 4)]
 
 
-def _first_triple(equal_bytes: int) -> int:
-    """The first triple whose places are all set in this mask; -1 if there is none."""
-    return next((i for i, triple in enumerate(TRIPLES) if all(equal_bytes >> place & 1 for place in triple)), -1)
+def _first_choice(equal_bytes: int) -> int:
+    """The first choice of places that are all set in this mask; -1 if there is none."""
+    return next((i for i, places in enumerate(PLACES) if all(equal_bytes >> place & 1 for place in places)), -1)
 
 
 def linked_fingerprints(distinct: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
@@ -50,8 +43,8 @@ def linked_fingerprints(distinct: DataFrame, max_bits: int = MAX_BITS) -> DataFr
 
     value = F.col("fingerprint")
     keys = F.array(*[
-        F.lit(i << 24) + byte(value, x) * 65536 + byte(value, y) * 256 + byte(value, z)
-        for i, (x, y, z) in enumerate(TRIPLES)
+        sum((byte(value, place) * (1 << 8 * at) for at, place in enumerate(places)), F.lit(i << 32))
+        for i, places in enumerate(PLACES)
     ])
     index = distinct.select("fingerprint", F.explode(keys).alias("key"))
     left, right = index.alias("left"), index.alias("right")
@@ -60,15 +53,15 @@ def linked_fingerprints(distinct: DataFrame, max_bits: int = MAX_BITS) -> DataFr
     equal = [F.when(byte(differing, place) == 0, 1).otherwise(0) for place in range(8)]
     tally = sum(equal[1:], equal[0])
     mask = sum((bit * (1 << place) for place, bit in enumerate(equal) if place), equal[0])
-    first_triple = F.array(*[F.lit(_first_triple(m)) for m in range(256)])
+    first_choice = F.array(*[F.lit(_first_choice(m)) for m in range(256)])
     return left.join(
         right,
         (F.col("left.key") == F.col("right.key"))
         & (a < b)
         & (tally >= 8 - max_bits)
         & (F.bit_count(differing) <= max_bits)
-        # A pair meets under every triple it shares; it counts under the first.
-        & (F.get(first_triple, mask) == F.shiftright(F.col("left.key"), 24)),
+        # A pair meets under every four bytes it shares; it counts under the first.
+        & (F.get(first_choice, mask) == F.shiftright(F.col("left.key"), 32)),
     ).select(a.alias("a"), b.alias("b"))
 
 
@@ -78,8 +71,9 @@ def near_duplicates(
     """Group ``docs`` (doc_id, text; other columns are ignored) by chains of near-equal fingerprints.
 
     Returns one row per input row: doc_id, fingerprint (a signed integer) and
-    component_id, the smallest doc_id reachable over links, itself included.
-    Null, empty and blank texts have fingerprint 0 and are linked like any
+    component_id, the smallest doc_id reachable over links, itself included;
+    then text_key (tells rows with a repeated doc_id apart) and group_key, the
+    same for all rows of a group and for no others. Null, empty and blank texts have fingerprint 0 and are linked like any
     other. A null doc_id joins its group but never names it, unless the group
     has no other; then component_id is null.
     """
@@ -90,19 +84,24 @@ def near_duplicates(
     members = roots.unionByName(roots.select(F.col("root").alias("node"), "root")).distinct()
     members = members.join(classes, members["node"] == classes["fingerprint"]).select("node", "root", "first_doc")
     smallest = members.groupBy("root").agg(F.min("first_doc").alias("smallest"))
-    linked = members.join(smallest, "root").select(F.col("node").alias("fingerprint"), "smallest")
+    linked = members.join(smallest, "root").select(F.col("node").alias("fingerprint"), "root", "smallest")
     named = classes.join(linked, "fingerprint", "left").select(
-        "fingerprint", F.coalesce("smallest", "first_doc").alias("component_id")
+        "fingerprint", F.coalesce("smallest", "first_doc").alias("component_id"), F.coalesce("root", "fingerprint").alias("group_key")
     )
-    return marked.join(named, "fingerprint").select("doc_id", "fingerprint", "component_id")
+    return marked.join(named, "fingerprint").select("doc_id", "fingerprint", "component_id", "text_key", "group_key")
 
 
 def keep_one_per_group(docs: DataFrame) -> DataFrame:
-    """The documents that name their near-duplicate group, with all their columns; repeated rows once."""
-    kept = near_duplicates(docs).where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select("doc_id").distinct()
-    kept = kept.withColumnRenamed("doc_id", "kept_doc")
-    survivors = docs.join(kept, docs["doc_id"].eqNullSafe(kept["kept_doc"]), "left_semi")
-    return survivors.dropDuplicates(["doc_id", "text"])
+    """One document of each near-duplicate group, with all its columns.
+
+    It is the one with the smallest doc_id, a null doc_id last; of different texts under
+    that doc_id one stays, and repeated rows count once.
+    """
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "text_key")).alias("first")
+    kept = near_duplicates(docs).groupBy("group_key").agg(first).select("first.doc_id", "first.text_key")
+    kept = kept.toDF("kept_doc", "kept_text")
+    same_row = docs["doc_id"].eqNullSafe(kept["kept_doc"]) & (text_key(docs["text"]) == kept["kept_text"])
+    return docs.join(kept, same_row, "left_semi").dropDuplicates(["doc_id", "text"])
 
 
 def near_duplicate_groups(spark: SparkSession, source_dir: str) -> DataFrame:

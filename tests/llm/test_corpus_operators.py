@@ -17,7 +17,7 @@ from runlens.llm.chat import ChatTemplate, chat_tokenizer, conversation_digests,
 from runlens.llm.contamination import contaminated_words, drop_contaminated
 from runlens.llm.licences import licence_notices
 from runlens.llm.line_chunks import drop_repeated_lines, remove_repeated_chunks
-from runlens.llm.near_duplicates import TRIPLES, keep_one_per_group, near_duplicates
+from runlens.llm.near_duplicates import keep_one_per_group, near_duplicates
 from runlens.llm.pieces import decode_pieces, encode_and_decode, encode_pieces
 from runlens.llm.quality import binomial_tail, drop_low_quality, quality_verdicts
 from runlens.llm.repeated_passages import repeated_passages
@@ -139,13 +139,6 @@ def test_chat_ids_equal_the_library(tokenizers):
     assert chat_tokenizer(file, template).decode(ids, np.array([*map(len, expected)])) == texts
 
 
-def test_triples_cover_every_four_places():
-    from itertools import combinations
-
-    assert len(TRIPLES) == 20
-    assert all(any(set(t) <= set(four) for t in TRIPLES) for four in combinations(range(8), 4))
-
-
 def test_near_duplicates_against_all_pairs(spark, docs):
     rows = near_duplicates(docs).collect()
     assert len(rows) == len(TEXTS)
@@ -164,6 +157,13 @@ def test_near_duplicates_against_all_pairs(spark, docs):
     assert sorted(r.doc_id for r in kept.collect() if r.doc_id is not None) == [0, 1, 5, 6, 7, 8, 9, 10, 11]
 
 
+def test_texts_under_a_repeated_id_are_kept_apart(spark):
+    copied, own, near = prose(20, 80), prose(21, 80), prose(22, 400)
+    rows = [(1, copied), (2, copied), (2, own), (3, near), (3, f"{near} x"), (None, own), (None, prose(23, 80))]
+    kept = keep_one_per_group(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert len(kept) == 4 and {tuple(row) for row in kept} - {rows[3], rows[4]} == {rows[0], rows[2], rows[6]}
+
+
 def test_repeated_passages_against_all_windows(docs):
     words = {(i, t): (t or "").encode().split() for i, t in TEXTS}
     windows = Counter(tuple(w[at:at + 50]) for w in words.values() for at in range(len(w) - 49))
