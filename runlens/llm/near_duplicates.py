@@ -46,7 +46,9 @@ def linked_fingerprints(distinct: DataFrame, max_bits: int = MAX_BITS) -> DataFr
         sum((byte(value, place) * (1 << 8 * at) for at, place in enumerate(places)), F.lit(i << 32))
         for i, places in enumerate(PLACES)
     ])
-    index = distinct.select("fingerprint", F.explode(keys).alias("key"))
+    # Fingerprints are small but have 70 keys each: spread them, or a few tasks would write the whole index.
+    parts = int(distinct.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    index = distinct.repartition(parts, "fingerprint").select("fingerprint", F.explode(keys).alias("key"))
     left, right = index.alias("left"), index.alias("right")
     a, b = F.col("left.fingerprint"), F.col("right.fingerprint")
     differing = a.bitwiseXOR(b)
