@@ -48,7 +48,8 @@ def linked_fingerprints(distinct: DataFrame, max_bits: int = MAX_BITS) -> DataFr
     ])
     # Fingerprints are small but have 70 keys each: spread them, or a few tasks would write the whole index.
     parts = int(distinct.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    index = distinct.repartition(parts, "fingerprint").select("fingerprint", F.explode(keys).alias("key"))
+    # Spark would skip a repartition by the fingerprint itself, by which they lie together already.
+    index = distinct.repartition(parts, F.xxhash64("fingerprint")).select("fingerprint", F.explode(keys).alias("key"))
     left, right = index.alias("left"), index.alias("right")
     a, b = F.col("left.fingerprint"), F.col("right.fingerprint")
     differing = a.bitwiseXOR(b)
