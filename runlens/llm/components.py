@@ -11,8 +11,8 @@ from runlens.llm.batches import stored
 def _towards_minimum(edges: DataFrame) -> DataFrame:
     """Link every node's neighbours (u, v) to the smallest node among u and its neighbours."""
     least = edges.groupBy("u").agg(F.min("v").alias("least"))
-    joined = edges.join(least, "u").withColumn("least", F.least("u", "least"))
-    return joined
+    # There are as many rows as nodes: too many for the driver to send to every executor.
+    return edges.join(least.hint("merge"), "u").withColumn("least", F.least("u", "least"))
 
 
 def connected_components(links: DataFrame) -> DataFrame:

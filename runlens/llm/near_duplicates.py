@@ -8,6 +8,10 @@ enough equal bytes stay, and their differing bits are counted.
 
 Documents with equal fingerprints form one class beforehand, so copies are never
 paired with each other.
+
+Tables with a row per fingerprint or document grow with the corpus, so their joins
+ask for a merge: sent to every executor, they would first have to fit into the
+driver's memory.
 """
 
 from __future__ import annotations
@@ -58,7 +62,7 @@ def linked_fingerprints(distinct: DataFrame, max_bits: int = MAX_BITS) -> DataFr
     mask = sum((bit * (1 << place) for place, bit in enumerate(equal) if place), equal[0])
     first_choice = F.array(*[F.lit(_first_choice(m)) for m in range(256)])
     return left.join(
-        right,
+        right.hint("merge"),
         (F.col("left.key") == F.col("right.key"))
         & (a < b)
         & (tally >= 8 - max_bits)
@@ -85,13 +89,13 @@ def near_duplicates(
     roots = connected_components(linked_fingerprints(classes.select("fingerprint"), max_bits))
     # Every member of a component, its root included, with the class's first document.
     members = roots.unionByName(roots.select(F.col("root").alias("node"), "root")).distinct()
-    members = members.join(classes, members["node"] == classes["fingerprint"]).select("node", "root", "first_doc")
+    members = members.join(classes.hint("merge"), members["node"] == classes["fingerprint"]).select("node", "root", "first_doc")
     smallest = members.groupBy("root").agg(F.min("first_doc").alias("smallest"))
-    linked = members.join(smallest, "root").select(F.col("node").alias("fingerprint"), "root", "smallest")
-    named = classes.join(linked, "fingerprint", "left").select(
+    linked = members.join(smallest.hint("merge"), "root").select(F.col("node").alias("fingerprint"), "root", "smallest")
+    named = classes.join(linked.hint("merge"), "fingerprint", "left").select(
         "fingerprint", F.coalesce("smallest", "first_doc").alias("component_id"), F.coalesce("root", "fingerprint").alias("group_key")
     )
-    return marked.join(named, "fingerprint").select("doc_id", "fingerprint", "component_id", "text_key", "group_key")
+    return marked.join(named.hint("merge"), "fingerprint").select("doc_id", "fingerprint", "component_id", "text_key", "group_key")
 
 
 def keep_one_per_group(docs: DataFrame) -> DataFrame:
@@ -104,7 +108,7 @@ def keep_one_per_group(docs: DataFrame) -> DataFrame:
     kept = near_duplicates(docs).groupBy("group_key").agg(first).select("first.doc_id", "first.text_key")
     kept = kept.toDF("kept_doc", "kept_text")
     same_row = docs["doc_id"].eqNullSafe(kept["kept_doc"]) & (text_key(docs["text"]) == kept["kept_text"])
-    return docs.join(kept, same_row, "left_semi").dropDuplicates(["doc_id", "text"])
+    return docs.join(kept.hint("merge"), same_row, "left_semi").dropDuplicates(["doc_id", "text"])
 
 
 def near_duplicate_groups(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -14,10 +14,11 @@ import pytest
 
 from runlens.llm import simple8b
 from runlens.llm.chat import ChatTemplate, chat_tokenizer, conversation_digests, format_conversations, read_conversations
+from runlens.llm.components import _towards_minimum
 from runlens.llm.contamination import contaminated_words, drop_contaminated
 from runlens.llm.licences import licence_notices
 from runlens.llm.line_chunks import drop_repeated_lines, remove_repeated_chunks
-from runlens.llm.near_duplicates import keep_one_per_group, near_duplicates
+from runlens.llm.near_duplicates import keep_one_per_group, linked_fingerprints, near_duplicates
 from runlens.llm.pieces import decode_pieces, encode_and_decode, encode_pieces
 from runlens.llm.quality import binomial_tail, drop_low_quality, quality_verdicts
 from runlens.llm.repeated_passages import repeated_passages
@@ -157,6 +158,14 @@ def test_near_duplicates_against_all_pairs(spark, docs):
     assert sorted(r.doc_id for r in kept.collect() if r.doc_id is not None) == [0, 1, 5, 6, 7, 8, 9, 10, 11]
 
 
+def test_near_duplicates_send_no_table_to_every_executor(spark, docs, capsys):
+    links = spark.createDataFrame([(1, 2), (2, 3)], "u long, v long")
+    for found in (linked_fingerprints(spark.range(3).toDF("fingerprint")), _towards_minimum(links), near_duplicates(docs), keep_one_per_group(docs)):
+        found.explain()
+        plan = capsys.readouterr().out
+        assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_texts_under_a_repeated_id_are_kept_apart(spark):
     copied, own, near = prose(20, 80), prose(21, 80), prose(22, 400)
     rows = [(1, copied), (2, copied), (2, own), (3, near), (3, f"{near} x"), (None, own), (None, prose(23, 80))]
