@@ -9,7 +9,7 @@ their min/max statistics.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
@@ -94,27 +94,25 @@ class TypedLog:
 
         A known id keeps its stored row. Copies of one log row share their
         start, so only stored months inside the increment's time range can
-        hold a known id; only those months are read. Returns the number of
-        rows inserted; merging the same increment again inserts none.
+        hold a known id; only those months are read. The increment may hold
+        such copies, too, which are inserted once. Nothing is kept in memory
+        between the steps: a log extract can be larger than that. Returns the
+        number of rows inserted; merging the same increment again inserts none.
         """
         version = self.current_version()
         if version is None:
             raise LookupError(f"no typed log under {self.root} to merge into")
-        inc = self._prepared(increment).cache()
+        inc = self._prepared(increment)
         bounds = inc.agg(F.min(MONTH).alias("lo"), F.max(MONTH).alias("hi")).first()
         if bounds["lo"] is None:
-            inc.unpersist()
             return 0
         stored = self._read_months(version, bounds["lo"], bounds["hi"]).select(MONTH, "instance_id")
-        new_rows = inc.join(stored, [MONTH, "instance_id"], "left_anti").cache()
-        inserted = new_rows.count()
-        if inserted:
-            # Few files per month, in time order.
-            ordered = new_rows.select(*TYPED_COLUMNS, MONTH).repartitionByRange(MONTH, "start_time", "instance_id")
-            ordered.write.mode("append").partitionBy(MONTH).parquet(self._path(version))
-        new_rows.unpersist()
-        inc.unpersist()
-        return inserted
+        new_rows = inc.join(stored, [MONTH, "instance_id"], "left_anti").select(*TYPED_COLUMNS, MONTH)
+        # Few files per month, in time order; copies of a row lie together.
+        ordered, inserted = new_rows.repartitionByRange(MONTH, "start_time", "instance_id").distinct(), Observation()
+        counted = ordered.observe(inserted, F.count(F.lit(1)).alias("rows"))
+        counted.write.mode("append").partitionBy(MONTH).parquet(self._path(version))
+        return inserted.get["rows"]
 
 
 def normalized_for_storage(raw: DataFrame) -> DataFrame:
@@ -182,5 +180,5 @@ def merge_history_increment(spark: SparkSession, typed_root: str, increment_raw:
     nothing. Returns the merged log as stored.
     """
     log = TypedLog(spark, typed_root)
-    log.merge(normalized_for_storage(increment_raw))
+    log.merge(H.decode_history(increment_raw).select(*TYPED_COLUMNS))
     return log.read()

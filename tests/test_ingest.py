@@ -54,3 +54,12 @@ def test_merge_overlapping_extracts(spark, scratch):
     assert sorted(map(tuple, merged.collect())) == expected
     again = ingest.merge_history_increment(spark, f"{scratch}/typed", increment)
     assert sorted(map(tuple, again.collect())) == expected
+
+
+def test_merge_inserts_a_repeated_row_once(spark, scratch):
+    typed = H.decode_history(FX.tables(spark)["job_history"]).select(*ingest.TYPED_COLUMNS)
+    log = ingest.TypedLog(spark, f"{scratch}/typed")
+    log.replace(typed.where("start_time < '2024-01-03'").distinct())
+    assert log.merge(typed.unionByName(typed)) == typed.where("start_time >= '2024-01-03'").distinct().count()
+    assert sorted(log.read().collect()) == sorted(typed.distinct().collect())
+    assert log.merge(typed) == 0
