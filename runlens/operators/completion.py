@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from runlens.functions.timecodec import add_seconds
 from runlens.operators.activity import running_from_polls
 from runlens.operators.diagnostics import seen_stops
+from runlens.operators.history import distinct_steps
 
 QUANTILES = (0.1, 0.9)
 
@@ -22,7 +23,7 @@ def complete_runs_at_time(log: DataFrame, runs: DataFrame, steps: DataFrame) ->
     """
     lifetimes = log.where("step_id > 0").groupBy("job_id", "step_id").agg(F.min("start_time").alias("first"), F.max("start_time").alias("last"))
     by_job = lifetimes.groupBy("job_id").agg(F.collect_list(F.struct("step_id", "first", "last")).alias("steps"))
-    had = steps.groupBy("job_id", "job_instance").agg(F.count_distinct("step_id").alias("had"))
+    had = distinct_steps(steps).withColumnRenamed("distinct_steps", "had")
     existed = F.filter("steps", lambda step: (step["first"] <= F.col("end_time")) & (step["last"] >= F.col("start_time")))
     steps_then = F.array_max(F.transform(existed, lambda step: step["step_id"]))
     return (

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from runlens.operators import diagnostics as D
 from runlens.operators import history as H
@@ -70,3 +71,14 @@ def test_steps_are_shuffled_once_for_the_match(spark, lazy):
         spark.conf.set("spark.sql.adaptive.enabled", "true")
     assert "SortMergeJoin" in plan and "BroadcastHashJoin" not in plan
     assert plan.count("Exchange hashpartitioning") == 2, "one for the steps and one for the runs"
+
+
+def test_steps_are_shuffled_once_for_each_use(spark, capsys):
+    steps = spark.createDataFrame([], "job_id string, start_time timestamp_ntz, step_id int")
+    runs = spark.createDataFrame([], "job_id string, job_instance bigint, start_time timestamp_ntz, end_time timestamp_ntz")
+    H.match_steps(steps, runs.hint("merge")).explain()
+    plan = capsys.readouterr().out
+    # Only runs are listed in several slots; they and the steps have one shuffle each.
+    assert (plan.count("Generate explode("), plan.count("Exchange ")) == (1, 2)
+    H.distinct_steps(steps.withColumn("job_instance", F.lit(1) + F.col("step_id"))).explain()
+    assert capsys.readouterr().out.count("Exchange ") == 1
