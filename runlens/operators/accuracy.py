@@ -2,13 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from runlens.functions.timecodec import idiv, second_boundaries
 from runlens.operators import history_sql
+from runlens.operators.history import OUTCOME_STEP
 
 RUN = ["job_id", "job_instance"]
 # Runs of one job whose running sums are made in one task.
@@ -36,24 +35,24 @@ FROM remaining s JOIN averages a USING (job_id, job_instance) WHERE s.seconds IS
 """
 
 
-def _earlier_mean(rows: DataFrame, keys: Sequence[str], seconds: str, number: str) -> DataFrame:
-    """Add ``mean``: ``seconds`` by ``number`` over the smaller job_instances of the same keys, truncated.
+def _carried(rows: DataFrame) -> DataFrame:
+    """For each block of a job's runs and each step known by then: seconds and number of executions in earlier blocks."""
+    blocks = rows.groupBy("job_id", "block", "step_id").agg(F.sum("duration_seconds").alias("own_seconds"), F.count("*").alias("own_number"))
+    blocks = blocks.withColumn("last", F.max("block").over(Window.partitionBy("job_id")))
+    in_order = Window.partitionBy("job_id", "step_id").orderBy("block")
+    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
+    until = F.coalesce(F.lead("block").over(in_order) - 1, "last")
 
-    Sums run within blocks of consecutive runs; each block's total, one row, is
-    carried on to later blocks, so a job that runs all the time fills many tasks.
-    """
-    rows = rows.withColumn("block", idiv("job_instance", RUNS_PER_BLOCK))
-    earlier = Window.partitionBy(*keys).orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
-    blocks = rows.groupBy(*keys, "block").agg(F.sum(seconds).alias("s"), F.sum(number).alias("n")).select(
-        *keys, "block", F.sum("s").over(earlier).alias("s"), F.sum("n").over(earlier).alias("n")
-    )
-    within = Window.partitionBy(*keys, "block").orderBy("job_instance").rowsBetween(Window.unboundedPreceding, -1)
+    def total(own: str) -> Column:
+        # A step's totals also hold for the blocks up to the next one in which it ran.
+        return F.coalesce(f"before_{own}", F.lit(0)) + F.when(F.col("at") > F.col("block"), F.col(own)).otherwise(0)
 
-    def total(own: str, carried: str) -> Column:
-        return F.coalesce(F.sum(own).over(within), F.lit(0)) + F.coalesce(carried, F.lit(0))
-
-    summed = rows.join(blocks, [*keys, "block"]).withColumns({"s": total(seconds, "s"), "n": total(number, "n")})
-    return summed.withColumn("mean", idiv("s", F.nullif("n", F.lit(0)))).drop("block", "s", "n")
+    blocks = blocks.withColumns({f"before_{own}": F.sum(own).over(earlier) for own in ("own_seconds", "own_number")} | {"until": until})
+    blocks = blocks.withColumn("at", F.explode(F.sequence("block", "until")))
+    return blocks.select(
+        "job_id", F.col("at").alias("block"), F.col("step_id").alias("known_step"),
+        total("own_seconds").alias("seconds"), total("own_number").alias("number"),
+    )
 
 
 def estimator_accuracy(runs: DataFrame, steps: DataFrame, complete: DataFrame) -> DataFrame:
@@ -64,26 +63,42 @@ def estimator_accuracy(runs: DataFrame, steps: DataFrame, complete: DataFrame) -
     steps, once by the mean run duration. Steps without earlier history are left
     out. ``runs``, ``steps`` and ``complete`` are the history tables job_runs,
     step_runs and complete_runs.
-    """
-    runs = runs.join(complete, RUN, "left_semi").select(*RUN, "start_time", "end_time", "duration_seconds")
-    steps = steps.join(complete, RUN, "left_semi").select(*RUN, "step_id", "start_time", "duration_seconds")
-    averages = _earlier_mean(runs.withColumn("one", F.lit(1)), ["job_id"], "duration_seconds", "one").select(
-        *RUN, "end_time", F.abs(second_boundaries("start_time", "end_time") - F.col("mean")).alias("average_error")
-    )
 
-    # Every run gets a row for every step its job ever had: a step it skipped still has earlier durations.
-    done = steps.groupBy(*RUN, "step_id").agg(F.sum("duration_seconds").alias("seconds"), F.count("*").alias("number"))
-    every = complete.select(*RUN).join(steps.select("job_id", "step_id").distinct(), "job_id")
-    every = every.join(done, [*RUN, "step_id"], "left").fillna(0, ["seconds", "number"])
-    later = Window.partitionBy(*RUN).orderBy(F.desc("step_id"))
-    remaining = _earlier_mean(every, ["job_id", "step_id"], "seconds", "number").select(
-        *RUN, "step_id", F.sum("mean").over(later).alias("remaining")
-    )
-
-    checkpoints = steps.join(remaining.where("remaining is not null"), [*RUN, "step_id"]).join(averages, RUN)
-    step_error = F.abs(second_boundaries("start_time", "end_time") - F.col("remaining"))
-    per_run = checkpoints.groupBy(*RUN).agg(
-        F.count("*").alias("checkpoints"), F.sum(step_error).alias("step"), F.sum("average_error").alias("average")
+    Runs and steps are shuffled once, by job and block of consecutive runs, and all sums
+    run within a block. Only each block's totals, a row per step, are carried on to
+    later blocks, so a job that runs all the time fills many tasks.
+    """
+    # A run counts as its own step 0, as in the log, and a row without a step marks it as complete.
+    rows = steps.select(*RUN, "step_id", "start_time", "duration_seconds").unionByName(
+        runs.select(*RUN, F.lit(OUTCOME_STEP).alias("step_id"), "start_time", "end_time", "duration_seconds"), allowMissingColumns=True
+    ).unionByName(complete.select(*RUN), allowMissingColumns=True)
+    rows = rows.withColumn("block", idiv("job_instance", RUNS_PER_BLOCK)).where("job_id is not null and block is not null")
+    rows = rows.repartition("job_id", "block")
+    same_run = Window.partitionBy("job_id", "block", "job_instance")
+    is_run = F.col("step_id") == OUTCOME_STEP
+    rows = rows.withColumns({
+        "run": F.max(F.when(is_run, F.struct("start_time", "end_time"))).over(same_run),
+        "complete": F.max(F.col("step_id").isNull()).over(same_run),
+    }).where("complete and run is not null and step_id is not null")
+
+    # Every run meets every step its job has had: a step it skipped still has earlier durations.
+    rows = rows.join(_carried(rows), ["job_id", "block"]).where(is_run | (F.col("step_id") == F.col("known_step")))
+    earlier = Window.partitionBy("job_id", "block", "known_step").orderBy("job_instance").rangeBetween(Window.unboundedPreceding, -1)
+    own = F.col("step_id") == F.col("known_step")
+    seconds = F.col("seconds") + F.coalesce(F.sum(F.when(own, F.col("duration_seconds"))).over(earlier), F.lit(0))
+    number = F.col("number") + F.count(F.when(own, F.lit(1))).over(earlier)
+    rows = rows.withColumns({"seconds": seconds, "number": number})
+    rows = rows.withColumn("mean", F.when(is_run, idiv("seconds", F.nullif("number", F.lit(0)))))
+    of_step = F.col("known_step") > OUTCOME_STEP
+    rows = rows.withColumns({
+        "remaining": F.sum(F.when(of_step, F.col("mean"))).over(same_run.orderBy(F.desc("known_step"))),
+        "average": F.max(F.when(~of_step, F.col("mean"))).over(same_run),
+    })
+
+    step_error = F.abs(second_boundaries("start_time", "run.end_time") - F.col("remaining"))
+    average_error = F.abs(second_boundaries("run.start_time", "run.end_time") - F.col("average"))
+    per_run = rows.where(~is_run & F.col("remaining").isNotNull()).groupBy("job_id", "block", "job_instance").agg(
+        F.count("*").alias("checkpoints"), F.sum(step_error).alias("step"), F.sum(average_error).alias("average")
     )
     number = F.sum("checkpoints")
     return per_run.groupBy("job_id").agg(

@@ -30,3 +30,15 @@ def test_a_run_is_judged_by_earlier_runs_only(spark):
     rows = estimator_accuracy(run_frame, step_frame, run_frame.select("job_id", "job_instance")).collect()
     # Run 2: means 10 and 20 against 11 and 30; run 1500: 10 (of 10.5) and 25 against 40 and 50. Average: 30 of 41, 35 of 90.
     assert [tuple(row) for row in rows] == [("J", 2, 4, (11 + 10 + 55 + 25) / 4, (11 * 2 + 55 * 2) / 4)]
+
+
+def test_steps_and_runs_are_shuffled_once(spark):
+    runs = spark.createDataFrame([], "job_id string, job_instance long, start_time timestamp_ntz, end_time timestamp_ntz, duration_seconds long")
+    steps = spark.createDataFrame([], "job_id string, job_instance long, step_id int, start_time timestamp_ntz, duration_seconds long")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        found = estimator_accuracy(runs, steps, runs.select("job_id", "job_instance"))
+        plan = found._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    assert plan.count("Scan ExistingRDD") == 3 and "ReusedExchange" in plan
