@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from runlens.functions.timecodec import add_seconds
+from runlens.functions.timecodec import add_seconds, idiv
+from runlens.operators.accuracy import RUNS_PER_BLOCK
 from runlens.operators.activity import running_from_polls
 from runlens.operators.diagnostics import seen_stops
 from runlens.operators.history import distinct_steps
@@ -44,8 +45,16 @@ def completion_ranges(
     """
     running = running_from_polls(polls, excluded).withColumn("after", F.coalesce("last_executed_step_id", F.lit(0)))
     wanted = running.select("job_id", "after").distinct()
-    left = steps.join(complete, ["job_id", "job_instance"], "left_semi").join(wanted, "job_id").where("step_id > after")
-    left = left.groupBy("job_id", "after", "job_instance").agg(F.sum("duration_seconds").alias("seconds"))
+    # A job that runs all the time would fill one task with all its steps, so it is split into blocks of runs.
+    block = idiv("job_instance", RUNS_PER_BLOCK).alias("block")
+    wanted = wanted.join(steps.select("job_id", block).distinct(), "job_id")
+    rows = steps.select("job_id", block, "job_instance", "step_id", "duration_seconds").unionByName(
+        complete.select("job_id", block, "job_instance"), allowMissingColumns=True
+    )
+    left = rows.join(wanted, ["job_id", "block"]).where("step_id is null or step_id > after")
+    left = left.groupBy("job_id", "block", "after", "job_instance").agg(
+        F.sum("duration_seconds").alias("seconds"), F.max(F.col("step_id").isNull()).alias("complete")
+    ).where("complete and seconds is not null")
     bounds = left.groupBy("job_id", "after").agg(
         F.count("*").alias("past_runs"), F.percentile_approx("seconds", list(quantiles), accuracy).alias("seconds")
     )

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import re
 
 import pytest
 
@@ -10,9 +11,9 @@ from compare import assert_same_rows, duckdb_over
 from runlens import reports as R
 from runlens.operators import activity_sql as AS
 from runlens.operators import schedule_sql as SS
-from runlens.operators.completion import complete_runs_at_time
+from runlens.operators.completion import complete_runs_at_time, completion_ranges
 from runlens.operators.schedule import missed_runs, planned_load
-from runlens.schemas import EXCLUDED_JOBS, JOB_BASELINES, JOB_CATALOG, JOB_RUNS, JOB_SCHEDULES, SNAPSHOTS, STEP_RUNS, TYPED_HISTORY
+from runlens.schemas import COMPLETE_RUNS, EXCLUDED_JOBS, JOB_BASELINES, JOB_CATALOG, JOB_RUNS, JOB_SCHEDULES, POLLS, SNAPSHOTS, STEP_RUNS, TYPED_HISTORY
 
 CASES = {
     "missed_runs": SS.MISSED_RUNS,
@@ -77,3 +78,17 @@ def test_a_new_step_keeps_older_complete_runs(spark):
     attempts = log(spark, [(j, s, f"0{n} 00:00:10") for j, n, s in steps] + [("J1", 2, "04 00:00:30")])  # the last attempt fails
     found = complete_runs_at_time(attempts, spark.createDataFrame(runs, JOB_RUNS), spark.createDataFrame(matched, STEP_RUNS))
     assert sorted((row["job_instance"], row["steps_then"]) for row in found.collect()) == [(1, 1), (2, 1), (3, 2)]
+
+
+def test_steps_of_one_job_are_spread_over_tasks(spark):
+    polls, excluded, steps, complete = (spark.createDataFrame([], schema) for schema in (POLLS, EXCLUDED_JOBS, STEP_RUNS, COMPLETE_RUNS))
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        plan = completion_ranges(polls, excluded, steps, complete)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    # The only rows dealt out by job alone are the wanted steps and the blocks of runs.
+    assert re.search(r"SortMergeJoin \[job_id#\d+, block#\d+L\]", plan)
+    assert not re.search(r"Exchange hashpartitioning\(job_id#\d+, job_instance", plan)
