@@ -144,7 +144,7 @@ def incomplete_runs(runs: DataFrame, steps: DataFrame, complete: DataFrame) -> D
     ``first_step`` above 1 marks a restart from a later step; a run with no
     matched step at all has ``distinct_steps`` 0 and ``first_step`` NULL.
     """
-    per_run = steps.groupBy("job_id", "job_instance").agg(
+    per_run = H.steps_by_run(steps).groupBy("job_id", "job_instance").agg(
         F.count_distinct("step_id").alias("distinct_steps"),
         F.min("step_id").alias("first_step"),
     )

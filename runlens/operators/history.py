@@ -148,14 +148,18 @@ def step_runs(log: DataFrame, runs: DataFrame, *, match_widths: Sequence[int] =
     )
 
 
-def distinct_steps(steps: DataFrame) -> DataFrame:
-    """How many different steps each run had: job_id, job_instance and distinct_steps.
+def steps_by_run(steps: DataFrame) -> DataFrame:
+    """job_id, job_instance and step_id of all steps, with those of a run brought together.
 
-    The steps of a run are brought together first; left to itself, Spark would shuffle
-    them by run and step, and then once more by run.
+    Counts of a run's distinct steps start from this; left to itself, Spark would shuffle
+    the steps by run and step, and then once more by run.
     """
-    together = steps.select("job_id", "job_instance", "step_id").repartition("job_id", "job_instance")
-    return together.groupBy("job_id", "job_instance").agg(F.count_distinct("step_id").alias("distinct_steps"))
+    return steps.select("job_id", "job_instance", "step_id").repartition("job_id", "job_instance")
+
+
+def distinct_steps(steps: DataFrame) -> DataFrame:
+    """How many different steps each run had: job_id, job_instance and distinct_steps."""
+    return steps_by_run(steps).groupBy("job_id", "job_instance").agg(F.count_distinct("step_id").alias("distinct_steps"))
 
 
 def complete_runs(steps: DataFrame, catalog: DataFrame) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from runlens.operators import diagnostics as D
 from runlens.operators import history as H
+from runlens.schemas import COMPLETE_RUNS, JOB_RUNS, STEP_RUNS
 from runlens.sources.tables import read_sources
 
 
@@ -82,3 +83,8 @@ def test_steps_are_shuffled_once_for_each_use(spark, capsys):
     assert (plan.count("Generate explode("), plan.count("Exchange ")) == (1, 2)
     H.distinct_steps(steps.withColumn("job_instance", F.lit(1) + F.col("step_id"))).explain()
     assert capsys.readouterr().out.count("Exchange ") == 1
+    D.incomplete_runs(
+        *(spark.createDataFrame([], schema).hint("merge") for schema in (JOB_RUNS, STEP_RUNS, COMPLETE_RUNS))
+    ).explain()
+    # One for each table: what the joins and the counts of steps need is the same.
+    assert capsys.readouterr().out.count("Exchange ") == 3
