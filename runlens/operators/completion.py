@@ -17,7 +17,7 @@ QUANTILES = (0.1, 0.9)
 def complete_runs_at_time(log: DataFrame, runs: DataFrame, steps: DataFrame) -> DataFrame:
     """Runs that had every step their job had at the time, whatever it has today.
 
-    ``log`` is the normalized log. A step exists from its first logged attempt to its last
+    ``log`` is the typed log; copies of its rows change nothing. A step exists from its first logged attempt to its last
     one, so defining another step changes nothing until it first runs. A run should have as
     many distinct steps as the largest step that existed while it ran. The lifetimes of a
     job's steps are gathered into one short row per job before they meet its runs.

@@ -198,7 +198,7 @@ def step_failure_hotspots(spark: SparkSession, source_dir: str) -> DataFrame:
 def complete_runs_at_time(spark: SparkSession, source_dir: str) -> DataFrame:
     """Complete runs by the steps their job had at the time."""
     t = _history(spark, source_dir)
-    return completion.complete_runs_at_time(_normalized(spark, source_dir), t["job_runs"], t["step_runs"])
+    return completion.complete_runs_at_time(t.log, t["job_runs"], t["step_runs"])
 
 
 def run_duration_breaks(spark: SparkSession, source_dir: str, level: float = breaks.LEVEL) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
+from runlens import reports as R
 from runlens.operators import diagnostics as D
 from runlens.operators import history as H
 from runlens.schemas import COMPLETE_RUNS, JOB_RUNS, STEP_RUNS
@@ -88,3 +89,9 @@ def test_steps_are_shuffled_once_for_each_use(spark, capsys):
     ).explain()
     # One for each table: what the joins and the counts of steps need is the same.
     assert capsys.readouterr().out.count("Exchange ") == 3
+
+
+def test_lifetimes_of_steps_need_no_log_without_copies(spark, small_dir, capsys):
+    R.complete_runs_at_time(spark, small_dir).explain()
+    scans = [line for line in capsys.readouterr().out.splitlines() if "job_history.parquet" in line]
+    assert scans and all("step_name" not in line and "instance_id" not in line for line in scans)
