@@ -81,6 +81,13 @@ def _successful(log: DataFrame, outcome: bool) -> DataFrame:
     return log.where(step & (F.col("run_status") == SUCCEEDED))
 
 
+def _with_end_and_status(successful: DataFrame) -> DataFrame:
+    """Give successful rows the columns that follow from the others, which need not be shuffled."""
+    return successful.withColumns({
+        "end_time": add_seconds("start_time", "duration_seconds"), "run_status": F.lit(SUCCEEDED),
+    })
+
+
 def job_runs(log: DataFrame, catalog: DataFrame, *, bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
     """Successful runs of catalogued jobs, numbered 1, 2, ... per job by start.
 
@@ -89,9 +96,7 @@ def job_runs(log: DataFrame, catalog: DataFrame, *, bucket_seconds: int = DEFAUL
     id: it shifts when older log rows are gone. ``log`` is a typed log as
     :func:`decode_history` or :func:`normalize_history` give it.
     """
-    outcomes = _successful(log, outcome=True).select(
-        "instance_id", "job_id", "start_time", "end_time", "duration_seconds", "run_status", "retries_attempted",
-    )
+    outcomes = _successful(log, outcome=True).select("instance_id", "job_id", "start_time", "duration_seconds", "retries_attempted")
     numbered = number_by_time(
         outcomes,
         "job_id",
@@ -102,7 +107,7 @@ def job_runs(log: DataFrame, catalog: DataFrame, *, bucket_seconds: int = DEFAUL
         dimension=catalog.select("job_id", "step_count"),
         distinct=True,
     )
-    return numbered.select(
+    return _with_end_and_status(numbered).select(
         "job_id", "job_instance", "start_time", "end_time", "duration_seconds",
         "run_status", "retries_attempted", "step_count",
     )
@@ -138,10 +143,9 @@ def step_runs(log: DataFrame, runs: DataFrame, *, match_widths: Sequence[int] =
     one that runs for a day.
     """
     steps = _successful(log, outcome=False).select(
-        "instance_id", "job_id", "step_id", "start_time", "end_time",
-        "duration_seconds", "run_status", "retries_attempted",
+        "instance_id", "job_id", "step_id", "start_time", "duration_seconds", "retries_attempted",
     )
-    pairs = match_steps(steps, runs, match_widths=match_widths)
+    pairs = _with_end_and_status(match_steps(steps, runs, match_widths=match_widths))
     return pairs.select(
         "job_id", "job_instance", "step_id", "start_time", "end_time",
         "duration_seconds", "run_status", "retries_attempted",

@@ -91,6 +91,14 @@ def test_steps_are_shuffled_once_for_each_use(spark, capsys):
     assert capsys.readouterr().out.count("Exchange ") == 3
 
 
+def test_ends_are_computed_after_the_shuffles(spark, lazy, capsys):
+    runs = spark.createDataFrame([], JOB_RUNS)
+    for frame in (H.job_runs(lazy.log, lazy.job_catalog), H.step_runs(lazy.log, runs.hint("merge"))):
+        frame.explain()
+        plan = capsys.readouterr().out
+        assert " AS end_time#" not in plan.split("Exchange ", 1)[1]
+
+
 def test_lifetimes_of_steps_need_no_log_without_copies(spark, small_dir, capsys):
     R.complete_runs_at_time(spark, small_dir).explain()
     scans = [line for line in capsys.readouterr().out.splitlines() if "job_history.parquet" in line]
