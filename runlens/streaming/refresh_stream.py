@@ -39,6 +39,20 @@ from runlens.schemas import POLLS
 from runlens.sources.landing import stream_landed_polls
 
 
+def polls_to_refresh(journal: DataFrame, batch_id: int) -> DataFrame:
+    """All journaled rows of the polls to which a batch adds rows.
+
+    A batch holds few polls, so their keys go to every task, and what is journaled for
+    other polls is left out before anything is compared.
+    """
+    content = [name for name in POLLS.fieldNames() if name != "landed_at"]
+    own = journal.where(F.col("batch_id") == batch_id)
+    keys = F.broadcast(own.select("refresh_key").distinct())
+    earlier = journal.where(F.col("batch_id") < batch_id).join(keys, "refresh_key", "left_semi")
+    added = own.select(*content).subtract(earlier.select(*content)).select("refresh_key").distinct()
+    return journal.join(F.broadcast(added), "refresh_key", "left_semi").select(*POLLS.fieldNames())
+
+
 def refresh_batch(history: HistoryStore, live: SnapshotStore, excluded: DataFrame):
     """The ``foreachBatch`` function: store the snapshots and log rows of one batch.
 
@@ -46,7 +60,6 @@ def refresh_batch(history: HistoryStore, live: SnapshotStore, excluded: DataFram
     then recomputed from everything journaled for them; only the days of those
     polls are read.
     """
-    content = [name for name in POLLS.fieldNames() if name != "landed_at"]
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         live.write_received(batch, batch_id)
@@ -55,10 +68,7 @@ def refresh_batch(history: HistoryStore, live: SnapshotStore, excluded: DataFram
         days = [row["day"] for row in journal.where(F.col("batch_id") == batch_id).select("day").distinct().collect()]
         if not days:
             return
-        journal = journal.where(F.col("day").isin(days))
-        own, earlier = journal.where(F.col("batch_id") == batch_id), journal.where(F.col("batch_id") < batch_id)
-        added = own.select(*content).subtract(earlier.select(*content)).select("refresh_key").distinct()
-        polls = journal.join(added, "refresh_key", "left_semi").select(*POLLS.fieldNames()).persist()
+        polls = polls_to_refresh(journal.where(F.col("day").isin(days)), batch_id).persist()
         try:
             version = history.current_version()
             step_b, job_b = history.read("step_baselines", version), history.read("job_baselines", version)

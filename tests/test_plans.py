@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from runlens import reports as R
 from runlens.operators import diagnostics as D
 from runlens.operators import history as H
-from runlens.schemas import COMPLETE_RUNS, JOB_RUNS, STEP_RUNS
+from runlens.schemas import COMPLETE_RUNS, JOB_RUNS, POLLS, STEP_RUNS
 from runlens.sources.tables import read_sources
+from runlens.streaming.refresh_stream import polls_to_refresh
 
 
 @pytest.fixture(scope="module")
@@ -103,3 +104,20 @@ def test_lifetimes_of_steps_need_no_log_without_copies(spark, small_dir, capsys)
     R.complete_runs_at_time(spark, small_dir).explain()
     scans = [line for line in capsys.readouterr().out.splitlines() if "job_history.parquet" in line]
     assert scans and all("step_name" not in line and "instance_id" not in line for line in scans)
+
+
+def test_a_batch_does_not_shuffle_the_journal_of_other_polls(spark):
+    # Made-up polls: batch 2 repeats poll 1, adds a job to poll 2 and brings poll 3.
+    rows = [(1, "J1", 1), (2, "J1", 1), (9, "J1", 1), (1, "J1", 2), (2, "J2", 2), (3, "J1", 2)]
+    schema = "refresh_key bigint, job_id string, batch_id bigint"
+    journal = spark.createDataFrame(rows, schema).withColumns({
+        field.name: F.lit(None).cast(field.dataType) for field in POLLS if field.name not in ("refresh_key", "job_id")
+    })
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        polls = polls_to_refresh(journal, 2)
+        plan = polls._jdf.queryExecution().executedPlan().toString()
+        assert sorted((r["refresh_key"], r["job_id"]) for r in polls.collect()) == [(2, "J1"), (2, "J2"), (3, "J1")]
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert plan.count("BroadcastHashJoin [refresh_key") == 2
