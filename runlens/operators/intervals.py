@@ -21,7 +21,8 @@ from pyspark.sql import functions as F
 
 from runlens.functions.timecodec import epoch_seconds, time_bucket
 
-DEFAULT_BUCKET_SECONDS = 3600
+# Slots of a day. Most jobs run a few times a day, so shorter slots would make as many counts as there are runs.
+DEFAULT_BUCKET_SECONDS = 86400
 BUCKET = "_bucket"
 LEVEL = "_level"
 # Slots of an hour. Runs of one job rarely overlap, so a slot holds at most a few hundred of them, and a run that
