@@ -18,7 +18,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from runlens.functions.ids import canon_id
+from runlens.functions.ids import canon_id, pack_id, unpack_id
 from runlens.functions.timecodec import add_seconds, idiv, packed_duration_seconds, packed_start
 from runlens.operators.intervals import DEFAULT_BUCKET_SECONDS, INTERVAL_WIDTHS, number_by_time, point_in_interval_join
 from runlens.schemas import TYPED_HISTORY
@@ -81,6 +81,11 @@ def _successful(log: DataFrame, outcome: bool) -> DataFrame:
     return log.where(step & (F.col("run_status") == SUCCEEDED))
 
 
+def _packed(df: DataFrame) -> DataFrame:
+    """The same rows with short job ids, which make up most of a row that is shuffled."""
+    return df.withColumn("job_id", pack_id())
+
+
 def _with_end_and_status(successful: DataFrame) -> DataFrame:
     """Give successful rows the columns that follow from the others, which need not be shuffled."""
     return successful.withColumns({
@@ -98,17 +103,17 @@ def job_runs(log: DataFrame, catalog: DataFrame, *, bucket_seconds: int = DEFAUL
     """
     outcomes = _successful(log, outcome=True).select("instance_id", "job_id", "start_time", "duration_seconds", "retries_attempted")
     numbered = number_by_time(
-        outcomes,
+        _packed(outcomes),
         "job_id",
         "start_time",
         ["duration_seconds", "retries_attempted"],
         "job_instance",
         bucket_seconds=bucket_seconds,
-        dimension=catalog.select("job_id", "step_count"),
+        dimension=_packed(catalog.select("job_id", "step_count")),
         distinct=True,
     )
     return _with_end_and_status(numbered).select(
-        "job_id", "job_instance", "start_time", "end_time", "duration_seconds",
+        unpack_id().alias("job_id"), "job_instance", "start_time", "end_time", "duration_seconds",
         "run_status", "retries_attempted", "step_count",
     )
 
@@ -145,9 +150,9 @@ def step_runs(log: DataFrame, runs: DataFrame, *, match_widths: Sequence[int] =
     steps = _successful(log, outcome=False).select(
         "instance_id", "job_id", "step_id", "start_time", "duration_seconds", "retries_attempted",
     )
-    pairs = _with_end_and_status(match_steps(steps, runs, match_widths=match_widths))
+    pairs = _with_end_and_status(match_steps(_packed(steps), _packed(runs), match_widths=match_widths))
     return pairs.select(
-        "job_id", "job_instance", "step_id", "start_time", "end_time",
+        unpack_id().alias("job_id"), "job_instance", "step_id", "start_time", "end_time",
         "duration_seconds", "run_status", "retries_attempted",
     )
 
@@ -184,19 +189,27 @@ def _truncated_mean(col: str) -> Column:
     return idiv(F.sum(col), F.count(col))
 
 
+def _mean_steps(steps: DataFrame) -> DataFrame:
+    return steps.groupBy("job_id", "step_id").agg(
+        F.count(F.lit(1)).alias("execution_count"),
+        _truncated_mean("duration_seconds").alias("avg_duration_seconds"),
+    )
+
+
+def _mean_runs(runs: DataFrame) -> DataFrame:
+    return runs.groupBy("job_id").agg(
+        F.count(F.lit(1)).alias("execution_count"),
+        _truncated_mean("duration_seconds").alias("average_duration_seconds"),
+        _truncated_mean("retries_attempted").alias("average_retries_attempted"),
+    )
+
+
 def step_baselines(steps: DataFrame, complete: DataFrame) -> DataFrame:
     """Per job step: executions over complete runs and their truncated mean.
 
     A step that succeeded twice in one run counts twice. 60 and 61 average 60.
     """
-    return (
-        steps.join(complete, ["job_id", "job_instance"], "left_semi")
-        .groupBy("job_id", "step_id")
-        .agg(
-            F.count(F.lit(1)).alias("execution_count"),
-            _truncated_mean("duration_seconds").alias("avg_duration_seconds"),
-        )
-    )
+    return _mean_steps(steps.join(complete, ["job_id", "job_instance"], "left_semi"))
 
 
 def job_baselines(runs: DataFrame, complete: DataFrame) -> DataFrame:
@@ -205,15 +218,7 @@ def job_baselines(runs: DataFrame, complete: DataFrame) -> DataFrame:
     Durations and retries come from the runs' outcome rows. Jobs without a
     complete run have no row.
     """
-    return (
-        runs.join(complete, ["job_id", "job_instance"], "left_semi")
-        .groupBy("job_id")
-        .agg(
-            F.count(F.lit(1)).alias("execution_count"),
-            _truncated_mean("duration_seconds").alias("average_duration_seconds"),
-            _truncated_mean("retries_attempted").alias("average_retries_attempted"),
-        )
-    )
+    return _mean_runs(runs.join(complete, ["job_id", "job_instance"], "left_semi"))
 
 
 class HistoryFrames:

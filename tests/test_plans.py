@@ -92,6 +92,13 @@ def test_steps_are_shuffled_once_for_each_use(spark, capsys):
     assert capsys.readouterr().out.count("Exchange ") == 3
 
 
+def test_job_ids_are_shuffled_in_their_short_form(spark, lazy, capsys):
+    for frame in (H.job_runs(lazy.log, lazy.job_catalog), H.step_runs(lazy.log, spark.createDataFrame([], JOB_RUNS).hint("merge"))):
+        frame.explain()
+        below_shuffle = capsys.readouterr().out.split("REPARTITION_BY_COL", 1)[1]
+        assert "unhex(" in below_shuffle
+
+
 def test_ends_are_computed_after_the_shuffles(spark, lazy, capsys):
     runs = spark.createDataFrame([], JOB_RUNS)
     for frame in (H.job_runs(lazy.log, lazy.job_catalog), H.step_runs(lazy.log, runs.hint("merge"))):
