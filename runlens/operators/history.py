@@ -15,7 +15,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from runlens.functions.ids import canon_id, pack_id, unpack_id
@@ -221,6 +221,49 @@ def job_baselines(runs: DataFrame, complete: DataFrame) -> DataFrame:
     return _mean_runs(runs.join(complete, ["job_id", "job_instance"], "left_semi"))
 
 
+class CompleteSteps:
+    """Complete runs and both baselines from one table, which :meth:`find` gives and the caller stores.
+
+    Finding the complete runs brings the steps of a run together with its outcome. Keeping
+    the rows that it finds saves two more joins of all steps and all runs.
+    """
+
+    def __init__(self, rows: DataFrame):
+        self._steps = rows
+        self._runs = rows.where("last_of_run").select(
+            "job_id", "job_instance", F.col("run_seconds").alias("duration_seconds"), "retries_attempted"
+        )
+
+    @staticmethod
+    def find(steps: DataFrame, runs: DataFrame) -> DataFrame:
+        """The steps of complete runs, with packed job ids; one row of each run is marked as its last.
+
+        Each row also has the duration and retries of the run's outcome.
+        """
+        run = ["job_id", "job_instance"]
+        together = _packed(steps.select(*run, "step_id", "duration_seconds")).repartition(*run)
+        in_order = Window.partitionBy(*run).orderBy("step_id")
+        ranked = together.withColumns({"nth_step": F.dense_rank().over(in_order), "nth_row": F.row_number().over(in_order)})
+        whole = Window.partitionBy(*run)
+        counted = ranked.withColumns({"distinct_steps": F.max("nth_step").over(whole), "rows": F.max("nth_row").over(whole)})
+        outcomes = _packed(runs.select(*run, "step_count", F.col("duration_seconds").alias("run_seconds"), "retries_attempted"))
+        # Written as an equation of the two columns, Spark would join by them too and shuffle all steps again.
+        complete = F.col("distinct_steps") - F.col("step_count") == 0
+        return counted.join(outcomes, run).where(complete).select(
+            *run, "step_id", "duration_seconds", "run_seconds", "retries_attempted",
+            (F.col("nth_row") == F.col("rows")).alias("last_of_run"),
+        )
+
+    def complete_runs(self) -> DataFrame:
+        return self._runs.select(unpack_id().alias("job_id"), "job_instance")
+
+    def step_baselines(self) -> DataFrame:
+        return _mean_steps(self._steps).withColumn("job_id", unpack_id())
+
+    def job_baselines(self) -> DataFrame:
+        return _mean_runs(self._runs).withColumn("job_id", unpack_id())
+
+
 class HistoryFrames:
     """The six history tables over the landed inputs, each built on first use.
 

@@ -40,9 +40,10 @@ def rebuild_run_history(
         catalog = put("job_catalog", H.job_catalog(jobs, job_steps))
         runs = put("job_runs", H.job_runs(log, catalog, bucket_seconds=bucket_seconds))
         steps = put("step_runs", H.step_runs(log, runs, match_widths=match_widths))
-        complete = put("complete_runs", H.complete_runs(steps, catalog))
-        put("step_baselines", H.step_baselines(steps, complete))
-        put("job_baselines", H.job_baselines(runs, complete))
+        complete = H.CompleteSteps(put("complete_steps", H.CompleteSteps.find(steps, runs)))
+        put("complete_runs", complete.complete_runs())
+        put("step_baselines", complete.step_baselines())
+        put("job_baselines", complete.job_baselines())
 
     version = store.write_set(build)
     return store.row_counts(version)

@@ -130,6 +130,7 @@ class HistoryStore:
         table into the new version and returns it read back from storage, so
         each later table is computed from the stored earlier ones: lineage is
         cut at every table, and a lost executor costs one stage, not the run.
+        ``put`` takes intermediate tables too, which lie beside the six but are not published.
         Row counts are read back from the written files before publishing; rows
         with a NULL, which no column may have, are counted as they are written.
         """
@@ -137,11 +138,14 @@ class HistoryStore:
         written: dict[str, tuple[int, int]] = {}
 
         def put(name: str, frame: DataFrame) -> DataFrame:
-            path = self.table_path(version, name)
-            columns, seen = MART_SCHEMAS[name].fieldNames(), Observation()
+            path, schema = self.table_path(version, name), MART_SCHEMAS.get(name, frame.schema)
+            if name not in MART_SCHEMAS:
+                frame.write.mode("errorifexists").parquet(path)
+                return self.spark.read.schema(schema).parquet(path)
+            columns, seen = schema.fieldNames(), Observation()
             rows = frame.select(*columns).observe(seen, F.count_if(any_null(columns)).alias("null_rows"))
             rows.write.mode("errorifexists").parquet(path)
-            stored = self.spark.read.schema(MART_SCHEMAS[name]).parquet(path)
+            stored = self.spark.read.schema(schema).parquet(path)
             written[name] = stored.count(), seen.get["null_rows"]
             return stored
 

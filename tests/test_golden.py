@@ -41,6 +41,13 @@ def at(hms):
     return dt.datetime.fromisoformat(f"2024-01-05 {hms}")
 
 
+def test_stored_steps_of_complete_runs_give_the_same_tables(mart):
+    complete = H.CompleteSteps(H.CompleteSteps.find(mart["step_runs"], mart["job_runs"]))
+    for name in ("complete_runs", "step_baselines", "job_baselines"):
+        expected = rows(mart[name], "*")
+        assert expected and rows(getattr(complete, name)(), *mart[name].columns) == expected, name
+
+
 def test_catalog(mart):
     assert rows(mart["job_catalog"], "job_id", "step_count") == [("J1", 3), ("J2", 1), ("J4", 2), ("J5", 1)]
 

@@ -92,6 +92,12 @@ def test_steps_are_shuffled_once_for_each_use(spark, capsys):
     assert capsys.readouterr().out.count("Exchange ") == 3
 
 
+def test_complete_runs_and_baselines_share_one_shuffle_of_steps_and_runs(spark, capsys):
+    steps, runs = (spark.createDataFrame([], schema).hint("merge") for schema in (STEP_RUNS, JOB_RUNS))
+    H.CompleteSteps.find(steps, runs).explain()
+    assert capsys.readouterr().out.count("Exchange ") == 2
+
+
 def test_job_ids_are_shuffled_in_their_short_form(spark, lazy, capsys):
     for frame in (H.job_runs(lazy.log, lazy.job_catalog), H.step_runs(lazy.log, spark.createDataFrame([], JOB_RUNS).hint("merge"))):
         frame.explain()
